@@ -194,18 +194,18 @@ def plan_attachments(bids: DataFrame) -> DataFrame:
     """The attachment files to fetch: ``(bid_id, seq, url, file_name, key)``.
 
     ``seq`` is the 1-based position among attachments that have a URL;
-    ``file_name`` is ``NNN_<safe description, 100 chars><ext>`` or
-    ``attachment_NNN``; ``key`` = ``<bid_id>:<url>`` is the resume key.
+    ``file_name`` is ``NNN_<safe description, 100 chars><ext>``, with
+    ``attachment_NNN`` standing in for a missing description; ``key`` =
+    ``<bid_id>:<url>`` is the resume key.
     """
     exploded = bids.select("bid_id", F.posexplode("attachments").alias("pos", "a"))
     seq = (F.col("pos") + 1).cast("int")
     desc = F.col("a.description")
     url = F.col("a.url")
-    name = F.when(
+    base = F.when(
         desc.isNull() | (desc == ""), F.concat(F.lit("attachment_"), seq_prefix(seq))
-    ).otherwise(
-        F.concat(seq_prefix(seq), F.lit("_"), safe_name(desc, 100), url_extension(url, ATTACHMENT_EXTENSIONS))
-    )
+    ).otherwise(safe_name(desc, 100))
+    name = F.concat(seq_prefix(seq), F.lit("_"), base, url_extension(url, ATTACHMENT_EXTENSIONS))
     return exploded.select(
         "bid_id",
         seq.alias("seq"),
