@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 ID_KEYS = ["BidID", "bidID", "Id", "id"]
 
 
-# JSON texts of values that are not truthy: null, '', false and numeric zero.
-_FALSY_JSON = r'^(null|""|false|-?0+(\.0*)?([eE][+-]?\d+)?)$'
+# JSON texts of values that are not truthy: null, '', false, numeric zero and empty containers.
+_FALSY_JSON = r'^(null|""|false|-?0+(\.0*)?([eE][+-]?\d+)?|\[\]|\{\})$'
 # A whole number written as a JSON number or as numeric text.
 _WHOLE_JSON = r'^"?\s*([+-]?\d+)(\.0*)?\s*"?$'
 
