@@ -21,6 +21,7 @@ from noticeflow.operators.merge import (
 )
 from noticeflow.operators.ordering import number_rows
 from noticeflow.operators.uniqueness import insert_if_absent
+from noticeflow.runtime import cut_lineage
 
 # Notice columns a reload overwrites on a match (NULL included).
 NOTICE_RELOAD_COLUMNS = [
@@ -260,3 +261,42 @@ def upsert_notices_by_url(target: DataFrame, batch: DataFrame, now: datetime) ->
         insert_values={"created_on": _ts(now), "modified_on": _ts(now)},
         with_action=True,
     )
+
+
+def upsert_null_safe_folders(
+    target: DataFrame, batch: DataFrame, now: datetime, id_col: str = "id"
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert folder entries keyed on ``(rfp_number, bid_id)``, two NULL bid ids counting as equal.
+
+    Matches take the three URL columns and ``updated_at = now`` and keep
+    their id; new entries get ids above the current maximum, in order of
+    ``(rfp_number, bid_id NULL last)``.  ``batch`` must be unique on the key.
+    Returns the new table and one row per batch row: ``rfp_number, bid_id,
+    id, inserted`` (the smallest id when several table rows match).
+    """
+    keys = ["rfp_number", "bid_id"]
+    merged = merge(
+        target,
+        batch,
+        keys,
+        policies={c: OVERWRITE for c in FOLDER_URL_COLUMNS},
+        stamps={"updated_at": _ts(now)},
+        null_safe=True,
+        with_action=True,
+    )
+    max_id = target.agg(F.max(id_col)).collect()[0][0] or 0
+    inserted = merged.filter(F.col(ACTION) == "insert")
+    numbered = number_rows(
+        inserted.drop(id_col),
+        [F.col("rfp_number").asc(), F.col("bid_id").asc_nulls_last()],
+        start=max_id + 1,
+        name=id_col,
+    )
+    table = cut_lineage(merged.filter(F.col(ACTION) != "insert").unionByName(numbered.select(*merged.columns)))
+    touched = table.filter(F.col(ACTION) != "keep").groupBy(*keys).agg(
+        F.min(id_col).alias(id_col), F.max(F.col(ACTION) == "insert").alias("inserted")
+    )
+    b = batch.select(*keys)
+    cond = (b["rfp_number"].eqNullSafe(touched["rfp_number"])) & (b["bid_id"].eqNullSafe(touched["bid_id"]))
+    result = b.join(touched, cond, "left").select(b["rfp_number"], b["bid_id"], touched[id_col], touched["inserted"])
+    return table.drop(ACTION), result
