@@ -14,7 +14,7 @@ from noticeflow.operators.normalize import (
     attachments_to_docs,
     bid_urls,
     latest_fetch,
-    normalize_bids,
+    normalize_bids as normalize_op,
     plan_attachments,
     to_notices,
 )
@@ -23,7 +23,7 @@ from noticeflow.operators.ordering import number_rows
 
 def latest_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised bids from the latest fetch of each bid."""
-    return normalize_bids(latest_fetch(table(spark, data_dir, "portal_bids")), DEFAULT_SOURCE)
+    return normalize_op(latest_fetch(table(spark, data_dir, "portal_bids")), DEFAULT_SOURCE)
 
 
 def latest_bid_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,9 @@ def latest_bid_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def normalize_bid_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload normalised (repeats kept), summarised to its scalar fields and array sizes."""
-    bids = normalize_bids(table(spark, data_dir, "portal_bids"), DEFAULT_SOURCE)
+    bids = normalize_op(table(spark, data_dir, "portal_bids"), DEFAULT_SOURCE)
     return bids.select(
         "bid_id",
         "smart_number",
