@@ -33,19 +33,19 @@ REAL_DOCUMENT_PHRASES = [
 
 # Labels that prefix an RFP number, in priority order.
 RFP_NUMBER_PATTERNS = [
-    r"(?i)\bGeneral\s+RFP\s+No\.?\s*(\d+)\b",
-    r"(?i)\bGeneral\s+RFP\s*(\d+)\b",
-    r"(?i)\bRFP\s+No\.?\s*(\d+)\b",
-    r"(?i)\bRFP\s*(\d+)\b",
-    r"(?i)\bSole\s+Source\s+No\.?\s*(\d+)\b",
-    r"(?i)\bSole\s+Source\s*(\d+)\b",
+    r"(?iU)\bGeneral\s+RFP\s+No\.?\s*(\d+)\b",
+    r"(?iU)\bGeneral\s+RFP\s*(\d+)\b",
+    r"(?iU)\bRFP\s+No\.?\s*(\d+)\b",
+    r"(?iU)\bRFP\s*(\d+)\b",
+    r"(?iU)\bSole\s+Source\s+No\.?\s*(\d+)\b",
+    r"(?iU)\bSole\s+Source\s*(\d+)\b",
 ]
 # Fallback: the first run of three or more digits.
-ANY_NUMBER_PATTERN = r"(\d{3,})"
+ANY_NUMBER_PATTERN = r"(?U)(\d{3,})"
 # Bid ids written after "bidid" or "bid", with an optional separator.
 BID_NUMBER_PATTERNS = [r"(?i)bidid[_\-]?(\d+)", r"(?i)bid[_\-]?(\d+)"]
 # Whole 4-6 digit tokens used to index records.
-NUMBER_TOKEN_PATTERN = r"\b\d{4,6}\b"
+NUMBER_TOKEN_PATTERN = r"(?U)\b\d{4,6}\b"
 
 
 def is_blank(text: Column) -> Column:

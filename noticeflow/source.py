@@ -40,3 +40,31 @@ STATE_FINANCE = Source(
     store_prefix="notices",
     upstream_marker="srm.buy.example.gov",
 )
+
+
+# The state IT bureau's RFP portal: RFP-number folders are collected from its listings.
+STATE_IT_BUREAU = Source(
+    name="State IT Bureau",
+    key="rfps_itb_example_gov",
+    state_code="ZS",
+    base_url="https://rfps.itb.example.gov",
+    detail_path="/its/Admin/Rfp?rfpNumber=",
+    detail_query="",
+    store_prefix="notices",
+    upstream_marker="srm.buy.example.gov",
+)
+
+
+@dataclass(frozen=True)
+class BlobStore:
+    """Where stored files live: the account URL and the container holding the store paths."""
+
+    account_url: str
+    container: str
+
+    def url_prefix(self) -> str:
+        return f"{self.account_url}/{self.container}/"
+
+
+# The document store the loaders write to.
+DOCUMENT_STORE = BlobStore(account_url="https://store0.blob.example.net", container="notices")
