@@ -38,6 +38,7 @@ from noticeflow.functions.urls import (
     path_ext,
     pdf_urls,
     percent_decode,
+    quote_path,
     resolver_urls,
     scan_urls,
     url_name,
@@ -69,6 +70,7 @@ __all__ = [
     "percent_decode",
     "pointer_columns",
     "portal_date",
+    "quote_path",
     "resolver_urls",
     "rfp_number",
     "safe_name",

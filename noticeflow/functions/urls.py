@@ -75,3 +75,11 @@ def pdf_urls(text: Column) -> Column:
 def scan_urls(text: Column) -> Column:
     """URLs of the scan profile (extensions, queries and ports are lost), first-seen order."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(SCAN_URL), 0))
+
+
+def quote_path(path: Column) -> Column:
+    """Percent-encode a store path for a URL: ``/`` kept, space as ``%20``, unreserved characters kept."""
+    encoded = F.url_encode(path)
+    for raw, fixed in [("+", "%20"), ("%2F", "/"), ("*", "%2A"), ("%7E", "~")]:
+        encoded = F.replace(encoded, F.lit(raw), F.lit(fixed))
+    return encoded

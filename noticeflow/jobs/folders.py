@@ -11,6 +11,8 @@ shared by many bids never fans out.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,13 @@ from noticeflow.jobs.common import table
 from noticeflow.jobs.payload_urls import payload_urls
 from noticeflow.operators import pages as ops
 from noticeflow.operators.normalize import bid_urls, latest_fetch
-from noticeflow.source import STATE_IT_BUREAU
+from noticeflow.functions import file_ext, mime_type, quote_path
+from noticeflow.jobs.common import run_now
+from noticeflow.operators.folders import resolve_notices
+from noticeflow.operators.uniqueness import insert_if_absent
+from noticeflow.runtime import work_path
+from noticeflow.source import DOCUMENT_STORE, STATE_IT_BUREAU
+from noticeflow.sources.tables import write_table
 
 # The collected folder tree of the RFP portal.
 RFP_TREE_MARKER = "/itb_rfps/"
@@ -224,3 +232,79 @@ def flatten_report(report: DataFrame, store_prefix: str) -> DataFrame:
 def flatten_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder report flattened to one row per downloaded file with its store path."""
     return flatten_report(download_mapping_report(spark, data_dir), STATE_IT_BUREAU.store_prefix)
+
+
+# Unique keys of the staged document table, checked in this order on insert.
+STAGED_DOC_UNIQUE_KEYS = [["global_notice_id", "file_name"], ["notice_id", "attachment_id"], ["blob_url"]]
+
+
+def folder_entries(files: DataFrame, notices: DataFrame) -> DataFrame:
+    """One entry per RFP folder: its number, the bid id already recorded for it, and its URLs."""
+    src = STATE_IT_BUREAU
+    known = notices.filter(F.col("rfp_number").isNotNull() & F.col("bid_id").isNotNull()).groupBy(
+        F.col("rfp_number").alias("_num")
+    ).agg(F.min("bid_id").alias("bid_id"))
+    folders = files.select(F.col("folder").alias("rfp_number")).distinct()
+    return folders.join(known, F.col("rfp_number") == F.col("_num"), "left").select(
+        "rfp_number",
+        "bid_id",
+        F.concat(F.lit(src.detail_url_prefix()), F.col("rfp_number")).alias("detail_page_url"),
+        F.lit(src.base_url).alias("scraped_from_website"),
+        F.concat(F.lit(DOCUMENT_STORE.url_prefix()), F.lit(f"{src.store_prefix}/rfp_"), F.col("rfp_number"), F.lit("/")).alias(
+            "blob_folder_url"
+        ),
+    )
+
+
+def folder_documents(files: DataFrame, resolved: DataFrame, now: datetime) -> DataFrame:
+    """Document rows for the files of resolved folders, stored under ``notices/rfp_<number>/``."""
+    src = STATE_IT_BUREAU
+    ts = F.lit(now).cast("timestamp")
+    joined = files.join(resolved.select(F.col("rfp_number").alias("folder"), "global_notice_id"), "folder")
+    store_path = F.concat(F.lit(f"{src.store_prefix}/rfp_"), F.col("folder"), F.lit("/"), F.col("file_name"))
+    return joined.select(
+        "path",
+        F.col("folder").alias("notice_id"),
+        "global_notice_id",
+        F.lit(src.name).alias("source_name"),
+        F.lit(src.state_code).alias("state_code"),
+        "file_name",
+        store_path.alias("file_path"),
+        F.concat(F.lit(DOCUMENT_STORE.url_prefix()), quote_path(store_path)).alias("blob_url"),
+        F.lit("").alias("source_url"),
+        F.col("length").alias("file_size_bytes"),
+        mime_type(file_ext(F.col("file_name")), with_images=True).alias("mime_type"),
+        F.concat(F.lit("rfp_"), F.col("folder"), F.lit("_"), F.substring(F.sha2(F.col("file_name"), 256), 1, 8)).alias(
+            "attachment_id"
+        ),
+        F.col("file_name").alias("attachment_description"),
+        *[F.lit(False).alias(c) for c in ["is_text_extracted", "is_vector", "is_deleted", "is_analysed", "requires_login"]],
+        ts.alias("created_at"),
+        ts.alias("updated_at"),
+    )
+
+
+def upload_rfp_folders_run(
+    spark: SparkSession, data_dir: str, now: datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Attach every RFP folder to a notice (creating stubs) and insert its files as documents.
+
+    Documents are inserted in path order unless they break a unique key of
+    the staged document table; both staged tables are written as new
+    versions.  Returns one row per file with its notice and insert outcome.
+    """
+    now = run_now(now)
+    files = rfp_files(spark, data_dir).join(table(spark, data_dir, "bid_files", "path", "length"), "path")
+    notices = table(spark, data_dir, "notices_staging")
+    resolved, new_notices = resolve_notices(folder_entries(files, notices), notices, STATE_IT_BUREAU, now)
+    docs = folder_documents(files, resolved, now)
+    staged = table(spark, data_dir, "notice_files_staging")
+    decided = insert_if_absent(staged, docs, STAGED_DOC_UNIQUE_KEYS, "path")
+    out = out_dir or work_path(spark, "rfp_folders")
+    write_table(new_notices, f"{out}/notices_staging")
+    accepted = decided.filter("accepted").drop("path", "accepted", "broken_key")
+    write_table(staged.unionByName(accepted, allowMissingColumns=True), f"{out}/notice_files_staging")
+    outcome = decided.select("path", "notice_id", "global_notice_id", "accepted", "broken_key")
+    return outcome.join(resolved.select(F.col("rfp_number").alias("notice_id"), "matched_by"), "notice_id").select(
+        "path", F.col("notice_id").alias("rfp_number"), "global_notice_id", "matched_by", "accepted", "broken_key"
+    )
