@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from noticeflow.operators.downloads import finished_keys, run_counters
 from noticeflow.operators.normalize import latest_fetch, normalize_bids, plan_attachments
-from noticeflow.runtime import work_path
+from noticeflow.runtime import cut_lineage, work_path
 from noticeflow.source import Source
 from noticeflow.sources.export import export_json
 from noticeflow.sources.listing import listing_ids
@@ -47,7 +47,8 @@ def collect_run(
     """Run the collection steps and return the per-bid summary with the written locations."""
     out_dir = out_dir or work_path(spark, "collect")
     listed = listing_ids(listing)
-    bids = normalize_bids(latest_fetch(raw_bids), source)
+    # The normalised bids feed four outputs; materialise them once.
+    bids = cut_lineage(normalize_bids(latest_fetch(raw_bids), source))
 
     records_path = f"{out_dir}/records"
     combined_path = f"{out_dir}/combined"

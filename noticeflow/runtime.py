@@ -18,7 +18,12 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 
 def get_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE, no UI)."""
+    """A session configured the way the jobs expect (UTC, AQE, no UI).
+
+    Output uses the version-2 file committer: task output is moved into
+    place once, which matters for the per-bid exports that write one folder
+    per bid.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName("noticeflow")
@@ -30,6 +35,7 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkS
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
