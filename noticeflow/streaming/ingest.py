@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from noticeflow.operators.normalize import latest_fetch, normalize_bids, to_notices
 from noticeflow.source import Source
+from noticeflow.sources.export import TIMESTAMP_FORMAT
 from noticeflow.sources.payloads import PAYLOAD_SCHEMA
 
 # Notice columns that a newer payload of an existing key replaces ('' for missing text).
@@ -137,8 +138,12 @@ def start_notice_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream from ``landing_dir`` (JSON-lines payload files) into ``target_dir``."""
-    reader = spark.readStream.schema(PAYLOAD_SCHEMA).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    """Start the stream from ``landing_dir`` (JSON-lines payload files, any depth) into ``target_dir``."""
+    reader = (
+        spark.readStream.schema(PAYLOAD_SCHEMA)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.json(landing_dir)
