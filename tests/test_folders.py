@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from noticeflow.operators.upserts import upsert_null_safe_folders
 
 NOW = dt.datetime(2026, 7, 1)
@@ -26,3 +28,46 @@ def test_null_safe_folder_upsert(spark):
     assert rows[1].blob_folder_url == "B" and rows[1].updated_at == NOW
     assert rows[2].blob_folder_url == "b" and rows[2].updated_at is None
     assert len(rows) == 6
+
+
+def test_match_file_links_by_page_name_then_bid_urls(spark, tmp_path):
+    """Made-up folder files, one detail page and one bid payload, written as a small table set."""
+    from noticeflow.jobs.folders import download_mapping_report, flatten_mapping_report, match_file_links
+    from noticeflow.sources.payloads import PAYLOAD_SCHEMA
+
+    d = str(tmp_path)
+    spark.createDataFrame(
+        [
+            ("file:/data/itb_rfps/run00/36967/36967Q&A 2.docx", 10),
+            ("file:/data/itb_rfps/run00/36967/36967rfp00.pdf", 10),
+            ("file:/data/itb_rfps/run00/11111/other.pdf", 10),
+        ],
+        "path string, length long",
+    ).withColumn("content", F.lit(b"x")).write.parquet(f"{d}/bid_files.parquet")
+    page = '<a href="/files/36967/36967Q%26A%202.DOCX">Q&amp;A</a><a href="/files/36967/36967Q%26A%202.DOCX">again</a>'
+    spark.createDataFrame([("https://rfps.example.gov/view/1", page)], "url string, html string").write.parquet(
+        f"{d}/web_pages.parquet"
+    )
+    bid = {f.name: None for f in PAYLOAD_SCHEMA.fields} | {
+        "BidID": 40952,
+        "BidDescription": "General RFP No. 36967 services",
+        "PDFUrl": " https://srm.example.gov/form.pdf ",
+        "Attachments": [(1, "Spec", "https://srm.example.gov/a1.pdf"), (2, "Dup", "https://srm.example.gov/form.pdf")],
+        "fetched_at": dt.datetime(2025, 1, 1),
+    }
+    spark.createDataFrame([bid], PAYLOAD_SCHEMA).write.parquet(f"{d}/portal_bids.parquet")
+
+    rows = sorted((r.file_name, r.matched_by, r.url, r.rank, r.bid_id) for r in match_file_links(spark, d).collect())
+    assert rows == [
+        ("36967Q&A 2.docx", "page_link", "https://rfps.example.gov/files/36967/36967Q%26A%202.DOCX", 1, 40952),
+        ("36967rfp00.pdf", "bid_url", "https://srm.example.gov/a1.pdf", 2, 40952),
+        ("36967rfp00.pdf", "bid_url", "https://srm.example.gov/form.pdf", 1, 40952),
+        ("other.pdf", None, None, 1, None),
+    ]
+    report = {r.subdirectory: r for r in download_mapping_report(spark, d).collect()}
+    assert report["36967"].scraped_from_website == "https://rfps.example.gov"
+    assert [f.file_name for f in report["36967"].downloaded_files] == ["36967Q&A 2.docx", "36967rfp00.pdf"]
+    flat = {r.file_name: r for r in flatten_mapping_report(spark, d).collect()}
+    assert flat["36967rfp00.pdf"].source_url == "https://srm.example.gov/form.pdf"
+    assert flat["36967rfp00.pdf"].target_path == "notices/40952/36967rfp00.pdf"
+    assert flat["other.pdf"].source_url is None and flat["other.pdf"].target_path == "notices/rfp_11111/other.pdf"
