@@ -5,13 +5,15 @@ Steps, each a DataFrame job over whole tables:
 1. purge staged notices and documents of the source whose ids are UUIDs;
 2. rewrite the old key prefix of the source's ids in both tables;
 3. upsert the notice rows of every bid that has a collected folder;
-4. store the collected files (existing objects are reused);
+4. store the collected files: new objects are appended to the store,
+   existing ones are reused and never rewritten;
 5. upsert their document rows keyed on store path and source (rows that
    would break a unique key are rejected);
 6. blank blob URLs that still point at the upstream host;
 7. audit: UUIDs left, and documents sharing a (notice id, source URL) key.
 
-The three tables are written as new versions in the shared work area and
+The two staged tables are written as new versions, and the appended store
+objects as their own part, in the shared work area;
 the run reports one count per metric.  Intermediate tables are checkpointed,
 so the counts describe exactly what was written.
 """
@@ -34,7 +36,7 @@ from noticeflow.operators.repair import clear_leaked_urls, purge, rewrite_keys,
 from noticeflow.operators.upserts import upsert_notices
 from noticeflow.runtime import cut_lineage, work_path
 from noticeflow.sources.files import bid_files_only, new_objects, scan_files, skipped_folders, store_files
-from noticeflow.sources.tables import write_table
+from noticeflow.sources.tables import append_table, write_table
 
 
 def _count(name: str, df: DataFrame, cond=None) -> DataFrame:
@@ -68,7 +70,7 @@ def load_staging_run(
     store = table(spark, data_dir, "blob_store")
     status, decided = store_files(collected, store, overwrite=False)
     status = cut_lineage(status)
-    new_store = store.unionByName(new_objects(decided, ts).select(*store.columns))
+    added_objects = new_objects(decided, ts).select(*store.columns)
 
     doc_rows = collected_docs(spark, data_dir, now).withColumn("batch_order", F.col("path")).drop("path")
     new_docs, rejected = upsert_docs_by_path(docs.drop("changed"), doc_rows, now)
@@ -78,7 +80,7 @@ def load_staging_run(
 
     write_table(new_notices, f"{out}/notices_staging")
     write_table(new_docs.drop("_leaked"), f"{out}/notice_files_staging")
-    write_table(new_store, f"{out}/blob_store")
+    append_table(added_objects, f"{out}/blob_store_added")
 
     written_notices = spark.read.parquet(f"{out}/notices_staging")
     written_docs = spark.read.parquet(f"{out}/notice_files_staging")

@@ -190,6 +190,8 @@ def upsert_docs(
     from noticeflow.operators.merge import last_per_key
 
     mk = list(match_keys)
+    # The batch feeds the match split, the update and the inserts: materialise it once.
+    batch = cut_lineage(batch)
     matched_cond = None
     for k in mk:
         c = F.col(f"b.{k}") == F.col(f"t.{k}")
@@ -199,12 +201,14 @@ def upsert_docs(
     no_match = batch.alias("b").join(tkeys.alias("t"), matched_cond, "left_anti")
 
     updates = last_per_key(has_match, mk, [order_col])
-    updated = merge(
-        target,
-        updates.drop(order_col),
-        mk,
-        policies={c: OVERWRITE for c in overwrite},
-        stamps={"updated_at": _ts(now)},
+    updated = cut_lineage(
+        merge(
+            target,
+            updates.drop(order_col),
+            mk,
+            policies={c: OVERWRITE for c in overwrite},
+            stamps={"updated_at": _ts(now)},
+        )
     )
     decided = insert_if_absent(updated, no_match, unique_keys, order_col)
     accepted = decided.filter("accepted").drop("accepted", "broken_key", order_col)

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -107,4 +108,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     iterative jobs (so plans do not grow with the number of rounds).
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without a cached copy the checkpoint write would compute the plan a second time.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

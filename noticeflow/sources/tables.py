@@ -50,3 +50,9 @@ def read_partitioned(
 ) -> DataFrame:
     """Read a table written partitioned by ``source_name``; the filter prunes partitions."""
     return read_source(spark.read.parquet(path), source_name)
+
+
+def append_table(df: DataFrame, path: str) -> None:
+    """Append rows to the table at ``path`` (append-only tables such as the blob store)."""
+    df.write.mode("append").parquet(path)
+
