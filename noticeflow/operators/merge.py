@@ -1,10 +1,17 @@
 """Schema-generic upserts of a batch into a table, under per-column policies.
 
 A merge returns the new table state as a DataFrame; writing it is the
-caller's job (to a new path, never over the one being read).  The plan is
-one full outer join on the key with presence markers on both sides, so a
-NULL key value never means "absent", followed by one ``select`` that picks
-each output column by its policy.
+caller's job (to a new path, never over the one being read).
+
+The table is usually large and the batch small, so the merge is three joins
+instead of one full outer join (which must shuffle the whole table and can
+never broadcast): matched rows (table inner join batch), untouched rows
+(table anti join batch keys) and inserted rows (batch anti join the matched
+keys).  Each join has the batch, or keys derived from it, on its build side,
+so adaptive execution broadcasts it when it is small and the table is only
+scanned; a large batch falls back to sort-merge joins.  Presence markers on
+both sides mean a NULL key value never counts as absent, and one ``select``
+then picks each output column by its policy.
 
 Policies per column, on a matched key:
 
@@ -74,7 +81,20 @@ def merge(
         tk, bk = F.col(f"_t_{k}"), F.col(f"_b_{k}")
         eq = tk.eqNullSafe(bk) if null_safe else tk == bk
         cond = eq if cond is None else cond & eq
-    joined = t.join(b, cond, "full_outer")
+    matched_rows = t.join(b, cond, "inner")
+    untouched = t.join(b.select(*[f"_b_{k}" for k in keys]), cond, "left_anti").select(
+        *t.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in b.schema.fields]
+    )
+    matched_keys = matched_rows.select(*[F.col(f"_b_{k}").alias(f"_m_{k}") for k in keys])
+    mcond = None
+    for k in keys:
+        bk, mk = F.col(f"_b_{k}"), F.col(f"_m_{k}")
+        eq = bk.eqNullSafe(mk) if null_safe else bk == mk
+        mcond = eq if mcond is None else mcond & eq
+    inserted_rows = b.join(matched_keys, mcond, "left_anti").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in t.schema.fields], *b.columns
+    )
+    joined = matched_rows.unionByName(untouched).unionByName(inserted_rows)
 
     in_t = F.col("_t_in").isNotNull()
     in_b = F.col("_b_in").isNotNull()

@@ -23,7 +23,7 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkS
 
     Output uses the version-2 file committer: task output is moved into
     place once, which matters for the per-bid exports that write one folder
-    per bid.
+    per bid.  Checkpoint files are removed once no DataFrame refers to them.
     """
     spark = (
         SparkSession.builder.master(master)
@@ -37,6 +37,7 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkS
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
