@@ -158,9 +158,19 @@ def read_source_partition(
     return read_partitioned(spark, out_dir, source_name)
 
 
-def clone_staging_table(spark: SparkSession, data_dir: str, with_data: bool = False) -> DataFrame:
-    """Schema rows of an empty staging copy of the production notices with loader columns added."""
+def clone_staging_table(
+    spark: SparkSession, data_dir: str, with_data: bool = False, out_dir: str | None = None
+) -> DataFrame:
+    """Create a staging copy of the production notices with the loader's columns added; its schema as rows.
+
+    The copy is written, then cloned again from what was written: adding a
+    column that is already there does nothing, so both copies have the same
+    schema, which is returned.
+    """
     adds = [("bid_id", LongType()), ("blob_folder_url", StringType())]
-    once = clone_table(spark, table(spark, data_dir, "notices_live"), with_data, adds)
-    twice = clone_table(spark, once, with_data, adds)
-    return schema_rows(spark, twice.schema).select("position", "column_name", "data_type")
+    out_dir = out_dir or work_path(spark, "notices_staging_clone")
+    write_table(clone_table(spark, table(spark, data_dir, "notices_live"), with_data, adds), f"{out_dir}/first")
+    first = spark.read.parquet(f"{out_dir}/first")
+    write_table(clone_table(spark, first, with_data, adds), f"{out_dir}/second")
+    second = spark.read.parquet(f"{out_dir}/second")
+    return schema_rows(spark, second.schema).select("position", "column_name", "data_type")

@@ -4,8 +4,8 @@ Steps: read bid ids from the listing responses; normalise the latest payload
 of every fetched bid and export the records (one file set per bid and a
 combined set); plan the attachment downloads and drop finished ones;
 validate fetched bodies and add finished download keys to the key set;
-report run counters.  Every step is a DataFrame job; nothing passes through
-the driver except the counter row.
+report run counters.  Every step is a DataFrame job and every output is
+written under the run's folder; nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -76,6 +76,11 @@ def collect_run(
         F.coalesce(F.col("_planned"), F.lit(0)).cast("int").alias("attachment_count"),
         F.coalesce(F.col("_pending"), F.lit(0)).cast("int").alias("pending_downloads"),
     )
-    processed = raw_bids.agg(F.count_distinct("BidID")).collect()[0][0]
-    counters = run_counters(plan, done_keys, fetches, F.lit(processed).cast("long"))
-    return CollectResult(summary, listed, counters, records_path, combined_path, manifest_path)
+    write_table(listed, f"{out_dir}/listed_ids")
+    processed = raw_bids.select("BidID").distinct().agg(F.count(F.lit(1)).alias("processed"))
+    counters = run_counters(plan, done_keys, fetches, F.lit(0)).drop("processed").crossJoin(processed)
+    write_table(counters, f"{out_dir}/run_counters")
+    return CollectResult(
+        summary, spark.read.parquet(f"{out_dir}/listed_ids"), spark.read.parquet(f"{out_dir}/run_counters"),
+        records_path, combined_path, manifest_path,
+    )
