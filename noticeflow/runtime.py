@@ -24,6 +24,8 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkS
     Output uses the version-2 file committer: task output is moved into
     place once, which matters for the per-bid exports that write one folder
     per bid.  Checkpoint files are removed once no DataFrame refers to them.
+    Arrow batches for the per-page and per-file helpers hold at most 1000
+    rows, so a batch of large pages stays well inside a Python worker.
     """
     spark = (
         SparkSession.builder.master(master)
@@ -36,6 +38,7 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkS
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()

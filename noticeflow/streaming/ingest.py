@@ -18,7 +18,8 @@ A micro-batch reads version ``batch id - 1`` and writes version ``batch id``,
 so rerunning a batch after a failure rewrites the same version from the same
 input: the sink is idempotent, and the file source's checkpoint makes a
 restart resume after the last committed batch.  Nothing is collected to the
-driver; each batch is one join of the batch's keys with the current version.
+driver; each batch is merged with the generic three-join ``merge``, so a
+small batch is broadcast and the current version is only scanned.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from noticeflow.operators.merge import OVERWRITE, merge
 from noticeflow.operators.normalize import latest_fetch, normalize_bids, to_notices
 from noticeflow.source import Source
 from noticeflow.sources.export import TIMESTAMP_FORMAT
@@ -99,25 +101,13 @@ def upsert_payload_batch(
     candidates = rows.join(order, "global_notice_id").join(applied, "global_notice_id", "left")
     newer = candidates.filter(F.col("_order").isNull() | (F.col("_new_order") > F.col("_order")))
 
-    ts = F.lit(now).cast("timestamp")
-    b = newer.select(*[F.col(c).alias(f"_b_{c}") for c in rows.columns], F.lit(True).alias("_b_in"))
-    t = table.withColumn("_t_in", F.lit(True))
-    joined = t.join(b, t["global_notice_id"] == b["_b_global_notice_id"], "full_outer")
-    in_t, in_b = F.col("_t_in").isNotNull(), F.col("_b_in").isNotNull()
-    out_cols = []
-    for field in table.schema.fields:
-        c = field.name
-        bv = F.col(f"_b_{c}") if c in rows.columns else F.lit(None)
-        if c == "global_notice_id":
-            value = F.coalesce(F.col(c), bv)
-        elif c in INGEST_UPDATE_COLUMNS:
-            value = F.when(in_b, bv).otherwise(F.col(c))
-        elif c == "modified_on":
-            value = F.when(in_b, ts).otherwise(F.col(c))
-        else:
-            value = F.when(in_t, F.col(c)).otherwise(bv)
-        out_cols.append(value.cast(field.dataType).alias(c))
-    merged = joined.select(*out_cols)
+    merged = merge(
+        table,
+        newer.select(*rows.columns),
+        ["global_notice_id"],
+        policies={c: OVERWRITE for c in INGEST_UPDATE_COLUMNS},
+        stamps={"modified_on": F.lit(now).cast("timestamp")},
+    )
 
     new_applied = applied.join(newer.select("global_notice_id"), "global_notice_id", "left_anti").unionByName(
         newer.select("global_notice_id", F.col("_new_order").alias("_order"))
