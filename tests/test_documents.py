@@ -62,3 +62,15 @@ def test_file_text_by_extension(spark):
         "h.pdf": ("", "ok"),
         "noext": ("", "unsupported"),
     }
+
+
+def test_plugged_extractor_handles_pdf(spark):
+    def fake_pdf(body: bytes) -> str:
+        if not body.startswith(b"%PDF"):
+            raise ValueError("not a pdf")
+        return body[5:].decode("ascii")
+
+    rows = [("file:/d/BidID_1/a.pdf", b"%PDF hello"), ("file:/d/BidID_1/b.PDF", b"junk"), ("file:/d/BidID_1/c.xls", b"x")]
+    df = spark.createDataFrame(rows, "path string, content binary")
+    got = {r.path.rsplit("/", 1)[1]: (r.text, r.status) for r in file_text(df, {"pdf": fake_pdf}).collect()}
+    assert got == {"a.pdf": ("hello", "ok"), "b.PDF": ("", "error"), "c.xls": ("", "needs_extractor")}
