@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from noticeflow.functions import http_url, last_segment, match_name, origin, parent_name, percent_decode, rfp_number, url_name
+from noticeflow.functions import last_segment, match_name, origin, parent_name, percent_decode, rfp_number, url_name
 from noticeflow.functions.text import NUMBER_TOKEN_PATTERN
 from noticeflow.jobs.bids import latest_bids
 from noticeflow.jobs.common import table

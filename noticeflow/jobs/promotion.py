@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from noticeflow.jobs.common import DEFAULT_SOURCE, run_now, table
 from noticeflow.operators.audit import verify_counts
-from noticeflow.operators.merge import ACTION
 from noticeflow.operators.upserts import (
     PRESERVED_NOTICE_COLUMNS,
     promote_docs as promote_docs_op,
@@ -123,5 +122,3 @@ def promote_to_production_run(
     )
     return result.verification
 
-
-__all__ = ["ACTION"]
