@@ -154,8 +154,10 @@ def read_source_partition(
     """Production notices of one source, read back from a copy partitioned by source."""
     source_name = source_name or DEFAULT_SOURCE.name
     out_dir = out_dir or work_path(spark, "notices_live_by_source")
-    write_table(table(spark, data_dir, "notices_live"), out_dir, partition_by=["source_name"])
-    return read_partitioned(spark, out_dir, source_name)
+    notices = table(spark, data_dir, "notices_live")
+    write_table(notices, out_dir, partition_by=["source_name"])
+    # The partition column comes back last; restore the table's column order.
+    return read_partitioned(spark, out_dir, source_name).select(*notices.columns)
 
 
 def clone_staging_table(
