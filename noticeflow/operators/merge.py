@@ -17,6 +17,7 @@ Policies per column, on a matched key:
 
 * ``overwrite`` - the batch value, NULL included;
 * ``coalesce``  - the batch value unless it is NULL, else the table's;
+* ``coalesce_nonblank`` - as ``coalesce``, with ``''`` treated like NULL;
 * ``keep``      - the table's value (the default for unlisted columns);
 * ``stamp``     - a given expression, such as the run's ``now``.
 
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 
 OVERWRITE = "overwrite"
 COALESCE = "coalesce"
+COALESCE_NONBLANK = "coalesce_nonblank"
 KEEP = "keep"
 
 ACTION = "merge_action"  # insert | update | keep
@@ -115,6 +117,9 @@ def merge(
                 on_match = bv
             elif policy == COALESCE and c in shared:
                 on_match = F.coalesce(bv, tv)
+            elif policy == COALESCE_NONBLANK and c in shared:
+                blank = bv.cast("string") == F.lit("")
+                on_match = F.when(bv.isNull() | F.coalesce(blank, F.lit(False)), tv).otherwise(bv)
             else:
                 on_match = tv
             value = F.when(matched, on_match).when(in_t, tv).otherwise(inserted)

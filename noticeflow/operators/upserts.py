@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from noticeflow.operators.merge import (
     ACTION,
     COALESCE,
+    COALESCE_NONBLANK,
     OVERWRITE,
     merge,
     require_unique,
@@ -100,6 +101,7 @@ def promote_notices(
     now: datetime,
     number_inserts: bool = True,
     with_action: bool = False,
+    blank_is_null: bool = False,
 ) -> DataFrame:
     """Merge staged notices of ``source`` (all when None) into production.
 
@@ -107,14 +109,17 @@ def promote_notices(
     value); the fourteen preserved columns keep production's; ``modified_on``
     becomes ``now``.  Inserted rows keep their staged timestamps and get ids
     above the current maximum, numbered in key order.  Duplicate staged keys
-    raise ``DuplicateKeyError``.
+    raise ``DuplicateKeyError``.  With ``blank_is_null`` a staged ``''`` does
+    not replace production's value either (a failed upload cannot blank a
+    good URL).
     """
     batch = staging if source is None else staging.filter(F.col("source_name") == source)
     shared = shared_notice_columns(staging, prod)
     batch = batch.select(*shared)
     require_unique(batch, ["global_notice_id"], "staged notices")
+    fill = COALESCE_NONBLANK if blank_is_null else COALESCE
     policies = {
-        c: COALESCE
+        c: fill
         for c in shared
         if c not in PRESERVED_NOTICE_COLUMNS and c not in ("global_notice_id", "modified_on")
     }
@@ -148,19 +153,22 @@ def promote_docs(
     source: str | None,
     now: datetime,
     with_action: bool = False,
+    blank_is_null: bool = False,
 ) -> DataFrame:
     """Merge staged documents into production on ``(global_notice_id, file_name)``.
 
     On a match ``notice_id`` is overwritten, six columns take the staged
     value unless NULL and ``updated_at`` becomes ``now``; everything else,
     ``file_path`` and extracted text included, stays.  New rows take the
-    shared columns; the two attachment columns are never copied.
+    shared columns; the two attachment columns are never copied.  With
+    ``blank_is_null`` a staged ``''`` keeps production's value too.
     """
     batch = staging if source is None else staging.filter(F.col("source_name") == source)
     shared = [c for c in prod.columns if c in staging.columns and c not in STAGING_ONLY_DOC_COLUMNS]
     batch = batch.select(*shared)
     require_unique(batch, ["global_notice_id", "file_name"], "staged documents")
-    policies = {"notice_id": OVERWRITE, **{c: COALESCE for c in PROMOTED_DOC_COALESCE}}
+    fill = COALESCE_NONBLANK if blank_is_null else COALESCE
+    policies = {"notice_id": OVERWRITE, **{c: fill for c in PROMOTED_DOC_COALESCE}}
     return merge(
         prod,
         batch,

@@ -55,3 +55,13 @@ def test_merge_null_keys_never_match_unless_null_safe(spark):
     safe = merge(target, batch, ["key"], {"v": OVERWRITE}, null_safe=True)
     assert sorted((r.key or "", r.v) for r in safe.collect()) == [("", "b"), ("k", "b"), ("n", "b")]
     assert safe.filter(F.col("key").isNull()).count() == 1
+
+
+def test_blank_staged_url_keeps_production_value_when_asked(spark):
+    schema = "global_notice_id string, file_name string, notice_id string, blob_url string, file_size_bytes long, updated_at timestamp"
+    prod = spark.createDataFrame([("g1", "a.pdf", "1", "https://store/a.pdf", 5, None)], schema)
+    staged = spark.createDataFrame([("g1", "a.pdf", "1", "", None, None)], schema)
+    plain = promote_docs(staged, prod, None, NOW).collect()[0]
+    assert plain.blob_url == "" and plain.file_size_bytes == 5
+    guarded = promote_docs(staged, prod, None, NOW, blank_is_null=True).collect()[0]
+    assert guarded.blob_url == "https://store/a.pdf" and guarded.file_size_bytes == 5
