@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.jobs.bids import latest_bids
@@ -30,18 +30,24 @@ from noticeflow.jobs.common import DEFAULT_SOURCE, run_now, table
 from noticeflow.jobs.files import collected_docs, target_path
 from noticeflow.jobs.staging import upsert_docs_by_path
 from noticeflow.jobs.tables import OLD_PREFIX
-from noticeflow.operators.audit import audit_ids, find_duplicates
+from noticeflow.functions import is_uuid
+from noticeflow.operators.audit import find_duplicates
 from noticeflow.operators.normalize import to_notices
-from noticeflow.operators.repair import clear_leaked_urls, purge, rewrite_keys, uuid_ids_of
+from noticeflow.operators.repair import clear_leaked_urls, mark_purge, rewrite_keys, uuid_ids_of
 from noticeflow.operators.upserts import upsert_notices
 from noticeflow.runtime import cut_lineage, work_path
 from noticeflow.sources.files import bid_files_only, new_objects, scan_files, skipped_folders, store_files
 from noticeflow.sources.tables import append_table, write_table
 
 
-def _count(name: str, df: DataFrame, cond=None) -> DataFrame:
-    agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
-    return df.agg(agg.cast("long").alias("value")).select(F.lit(name).alias("metric"), "value")
+def _metrics(df: DataFrame, counts: dict[str, Column | None]) -> DataFrame:
+    """Several counts over one DataFrame in a single aggregate, returned as ``(metric, value)`` rows."""
+    aggs = [
+        (F.count(F.lit(1)) if cond is None else F.count_if(cond)).cast("long").alias(f"_m{i}")
+        for i, cond in enumerate(counts.values())
+    ]
+    pairs = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(f"_m{i}").alias("value")) for i, n in enumerate(counts)])
+    return df.agg(*aggs).select(F.explode(pairs).alias("m")).select("m.metric", "m.value")
 
 
 def load_staging_run(
@@ -52,60 +58,65 @@ def load_staging_run(
     now = run_now(now)
     ts = F.lit(now).cast("timestamp")
     out = out_dir or work_path(spark, "staging_load")
-
-    notices = table(spark, data_dir, "notices_staging")
-    docs = table(spark, data_dir, "notice_files_staging")
-    kept_notices, purged_notices = purge(notices, uuid_ids_of(src.name))
-    kept_docs, purged_docs = purge(docs, uuid_ids_of(src.name))
     guard = src.key_prefix() + "%"
-    notices = cut_lineage(rewrite_keys(kept_notices, src.name, OLD_PREFIX, src.key_prefix(), guard, "modified_on", now))
-    docs = cut_lineage(rewrite_keys(kept_docs, src.name, OLD_PREFIX, src.key_prefix(), guard, "updated_at", now))
 
+    # Steps 1-2: purge and re-key, flagged on the whole tables so one aggregate counts both.
+    marked_notices = rewrite_keys(
+        mark_purge(table(spark, data_dir, "notices_staging"), uuid_ids_of(src.name)),
+        src.name, OLD_PREFIX, src.key_prefix(), guard, "modified_on", now,
+    )
+    marked_docs = rewrite_keys(
+        mark_purge(table(spark, data_dir, "notice_files_staging"), uuid_ids_of(src.name)),
+        src.name, OLD_PREFIX, src.key_prefix(), guard, "updated_at", now,
+    )
+    notices = marked_notices.filter(~F.col("removed")).drop("removed", "changed")
+    docs = marked_docs.filter(~F.col("removed")).drop("removed", "changed")
+
+    # Step 3: notice rows of every bid with a collected folder.
     files = table(spark, data_dir, "bid_files", "path", "length", "content")
     bid_folders = bid_files_only(files.select("path")).select("bid_id").distinct()
     batch = to_notices(latest_bids(spark, data_dir).join(bid_folders, "bid_id", "left_semi"), src, now)
-    new_notices = cut_lineage(upsert_notices(notices.drop("changed"), batch, now))
+    new_notices = upsert_notices(notices, batch, now)
 
+    # Step 4: store the collected files; only new objects are written.
     collected = bid_files_only(files).withColumn("target_path", target_path(src.store_prefix))
     store = table(spark, data_dir, "blob_store")
     status, decided = store_files(collected, store, overwrite=False)
     status = cut_lineage(status)
     added_objects = new_objects(decided, ts).select(*store.columns)
 
+    # Steps 5-6: document rows upserted on store path; leaked upstream URLs flagged, then blanked.
     doc_rows = collected_docs(spark, data_dir, now).withColumn("batch_order", F.col("path")).drop("path")
-    new_docs, rejected = upsert_docs_by_path(docs.drop("changed"), doc_rows, now)
-    new_docs = cut_lineage(clear_leaked_urls(new_docs, src.name, src.upstream_marker, now).withColumn(
-        "_leaked", F.coalesce((F.col("source_name") == src.name) & F.col("blob_url").contains(src.upstream_marker), F.lit(False))
-    ))
+    upserted, rejected = upsert_docs_by_path(docs, doc_rows, now)
+    leaked = F.coalesce((F.col("source_name") == src.name) & F.col("blob_url").contains(src.upstream_marker), F.lit(False))
+    new_docs = clear_leaked_urls(upserted.withColumn("leaked", leaked), src.name, src.upstream_marker, now)
 
     write_table(new_notices, f"{out}/notices_staging")
-    write_table(new_docs.drop("_leaked"), f"{out}/notice_files_staging")
+    write_table(new_docs, f"{out}/notice_files_staging")
     append_table(added_objects, f"{out}/blob_store_added")
 
+    # Step 7: audit what was written.
     written_notices = spark.read.parquet(f"{out}/notices_staging")
     written_docs = spark.read.parquet(f"{out}/notice_files_staging")
-    audit = audit_ids(written_notices)
+    uuid = F.coalesce(is_uuid(F.col("notice_id")), F.lit(False))
     skipped = skipped_folders(scan_files(files.select("path", "length"), None))
-    metrics = [
-        _count("purged_notices", purged_notices),
-        _count("purged_docs", purged_docs),
-        _count("rewritten_notices", notices, F.col("changed")),
-        _count("rewritten_docs", docs, F.col("changed")),
-        _count("notices_upserted", batch),
-        _count("docs_upserted", doc_rows),
-        _count("docs_rejected", rejected),
-        _count("blobs_uploaded", status, F.col("status") == "uploaded"),
-        _count("blobs_reused", status, F.col("status") == "reused"),
-        _count("upload_failures", status, F.col("status") == "failed"),
+    parts = [
+        _metrics(marked_notices, {"purged_notices": F.col("removed"), "rewritten_notices": F.col("changed") & ~F.col("removed")}),
+        _metrics(marked_docs, {"purged_docs": F.col("removed"), "rewritten_docs": F.col("changed") & ~F.col("removed")}),
+        _metrics(batch, {"notices_upserted": None}),
+        _metrics(doc_rows, {"docs_upserted": None}),
+        _metrics(rejected, {"docs_rejected": None}),
+        _metrics(status, {
+            "blobs_uploaded": F.col("status") == "uploaded",
+            "blobs_reused": F.col("status") == "reused",
+            "upload_failures": F.col("status") == "failed",
+        }),
         skipped.select(F.lit("skipped_folders").alias("metric"), F.col("skipped_folders").cast("long").alias("value")),
-        _count("leaked_urls_cleared", docs, F.coalesce(
-            (F.col("source_name") == src.name) & F.col("blob_url").contains(src.upstream_marker), F.lit(False))),
-        audit.select(F.lit("uuid_notice_ids").alias("metric"), F.col("uuid_notice_id").cast("long").alias("value")),
-        _count("staged_notices", written_notices),
-        _count("staged_docs", written_docs),
-        _count("duplicate_doc_keys", find_duplicates(written_docs, ["notice_id", "source_url"])),
+        _metrics(written_notices, {"uuid_notice_ids": uuid, "staged_notices": None}),
+        _metrics(written_docs, {"leaked_urls_cleared": F.col("leaked"), "staged_docs": None}),
+        _metrics(find_duplicates(written_docs, ["notice_id", "source_url"]), {"duplicate_doc_keys": None}),
     ]
-    result = metrics[0]
-    for m in metrics[1:]:
-        result = result.unionByName(m)
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
     return result
