@@ -1,4 +1,7 @@
-"""Column functions against their plain-Python definitions, including odd values."""
+"""Column functions against their plain-Python definitions, including odd values.
+
+Ids, URLs and file names here are made up for the test.
+"""
 
 from __future__ import annotations
 

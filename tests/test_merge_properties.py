@@ -48,6 +48,7 @@ def test_promote_docs_rerun_only_stamps_then_is_stable(spark, data_root):
 
 
 def test_merge_null_keys_never_match_unless_null_safe(spark):
+    # Rows made up for the test.
     target = spark.createDataFrame([(None, "t"), ("k", "t")], "key string, v string")
     batch = spark.createDataFrame([(None, "b"), ("k", "b"), ("n", "b")], "key string, v string")
     plain = sorted((r.key is None, r.key or "", r.v) for r in merge(target, batch, ["key"], {"v": OVERWRITE}).collect())
@@ -58,6 +59,7 @@ def test_merge_null_keys_never_match_unless_null_safe(spark):
 
 
 def test_blank_staged_url_keeps_production_value_when_asked(spark):
+    # A failed upload left an empty URL in staging; both rows are made up for the test.
     schema = "global_notice_id string, file_name string, notice_id string, blob_url string, file_size_bytes long, updated_at timestamp"
     prod = spark.createDataFrame([("g1", "a.pdf", "1", "https://store/a.pdf", 5, None)], schema)
     staged = spark.createDataFrame([("g1", "a.pdf", "1", "", None, None)], schema)
