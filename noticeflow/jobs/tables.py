@@ -176,3 +176,53 @@ def clone_staging_table(
     write_table(clone_table(spark, first, with_data, adds), f"{out_dir}/second")
     second = spark.read.parquet(f"{out_dir}/second")
     return schema_rows(spark, second.schema).select("position", "column_name", "data_type")
+
+
+def document_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production documents per source, MIME type and document type, with how many are stored and have text.
+
+    One aggregate over the document table (NULL groups kept), reduced map-side.
+    """
+    docs = table(spark, data_dir, "notice_files_live", "source_name", "mime_type", "document_type", "blob_url", "is_text_extracted")
+    marker = DEFAULT_SOURCE.upstream_marker
+    stored = F.col("blob_url").isNotNull() & (F.col("blob_url") != "") & ~F.col("blob_url").contains(marker)
+    return docs.groupBy("source_name", "mime_type", "document_type").agg(
+        F.count(F.lit(1)).alias("docs"),
+        F.count_if(stored).alias("stored"),
+        F.count_if(F.col("is_text_extracted") == F.lit(True)).alias("with_text"),
+    )
+
+
+def stale_blob_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored objects that no staged or production document row points at, per store folder.
+
+    The folder is the second segment of the store path (the bid or RFP
+    folder; ``''`` for paths outside the layout).  The store's paths are
+    anti-joined with the distinct document paths of both tables, so no
+    content is read.
+    """
+    store = table(spark, data_dir, "blob_store", "file_path").distinct()
+    used = (
+        table(spark, data_dir, "notice_files_staging", "file_path")
+        .unionByName(table(spark, data_dir, "notice_files_live", "file_path"))
+        .filter(F.col("file_path").isNotNull())
+        .distinct()
+    )
+    stale = store.join(used, "file_path", "left_anti")
+    parts = F.split(F.col("file_path"), "/")
+    folder = F.when(F.size(parts) >= 3, F.get(parts, 1)).otherwise(F.lit(""))
+    return stale.groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("objects"))
+
+
+def notice_deadline_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active production notices per response-deadline week (Monday) and agency, to plan review work.
+
+    Notices without a deadline are counted under a NULL week.
+    """
+    notices = table(spark, data_dir, "notices_live", "agency", "active", "response_deadline")
+    week = F.date_trunc("week", F.col("response_deadline")).cast("date")
+    return (
+        notices.filter(F.col("active") == F.lit(True))
+        .groupBy(week.alias("week"), "agency")
+        .agg(F.count(F.lit(1)).alias("active_notices"))
+    )
