@@ -73,10 +73,11 @@ def page_text(pages: DataFrame) -> DataFrame:
     )
 
 
-def usable_href(href: Column) -> Column:
-    """False for ``''``, ``#`` and ``javascript:`` links (after stripping, any case)."""
+def usable_href(href: Column, any_case: bool = True) -> Column:
+    """False for ``''``, ``#`` and ``javascript`` links (after stripping; ``any_case`` folds case)."""
     h = strip_ws(href)
-    return (h != "") & (h != "#") & ~F.lower(h).startswith("javascript")
+    js = (F.lower(h) if any_case else h).startswith("javascript")
+    return (h != "") & (h != "#") & ~js
 
 
 def _any_contains(text: Column, words: list[str]) -> Column:
@@ -127,10 +128,12 @@ def document_links(anchor_rows: DataFrame) -> DataFrame:
 
 def bid_number_links(anchor_rows: DataFrame) -> DataFrame:
     """Links whose label or raw href holds a whole 4-5 digit number, first per page and URL."""
-    kept = anchor_rows.filter(usable_href(F.col("href")) & has_bid_number(F.col("label"), F.col("href")))
+    kept = anchor_rows.filter(
+        usable_href(F.col("href"), any_case=False) & has_bid_number(F.col("label"), F.col("href"))
+    )
     first = first_per_url(kept)
     return first.withColumn(
-        "label", F.when(F.col("label") == "", F.col("href")).otherwise(F.col("label"))
+        "label", F.when(F.col("label") == "", strip_ws(F.col("href"))).otherwise(F.col("label"))
     )
 
 
@@ -166,7 +169,7 @@ def route_pages(pages: DataFrame, anchor_rows: DataFrame) -> DataFrame:
     """``listing`` if a page has a bid-number link, else ``detail`` if it has a document link, else ``none``."""
     usable = usable_href(F.col("href"))
     flags = anchor_rows.groupBy("page_url").agg(
-        F.max(usable & has_bid_number(F.col("label"), F.col("href"))).alias("_listing"),
+        F.max(usable_href(F.col("href"), any_case=False) & has_bid_number(F.col("label"), F.col("href"))).alias("_listing"),
         F.max(usable & is_document_link(F.col("label"), F.col("href"), F.col("url"))).alias("_detail"),
     )
     joined = pages.select("url").join(flags, F.col("url") == F.col("page_url"), "left")
