@@ -101,3 +101,22 @@ def test_listing_page_links_one_hop(spark):
         (seed, "https://portal.example.gov/Procurement/rfps?page=2"),
         (seed, f"{seed}&start=20"),
     }
+
+
+def test_listing_rfp_numbers_numeric_order(spark, tmp_path):
+    """Listing pages made up for the test, written as a small web_pages table."""
+    from noticeflow.jobs.pages import listing_rfp_numbers
+
+    a = '<a href="/its/Admin/Rfp?rfpNumber=100">100</a><a href="/its/Admin/Rfp?rfpNumber=20&v=2">20</a>'
+    b = ('<a href="https://x.example.gov/its/Admin/Rfp?rfpNumber=20">20</a><a href="/its/Admin/Rfp?rfpNumber=3">3</a>'
+         '<a href="/its/Admin/Rfp?rfpNumber=0007">7</a><a href="/other?rfpNumber=55">no</a><script>"/Admin/Rfp?rfpNumber=9"</script>')
+    spark.createDataFrame(
+        [("https://p.example.gov/list?page=1", a), ("https://p.example.gov/list?page=2", b)], "url string, html string"
+    ).write.parquet(f"{tmp_path}/web_pages.parquet")
+    got = [(r.ord, r.rfp_number, r.detail_url) for r in listing_rfp_numbers(spark, str(tmp_path)).orderBy("ord").collect()]
+    assert got == [
+        (1, "3", "https://p.example.gov/its/Admin/Rfp?rfpNumber=3"),
+        (2, "0007", "https://p.example.gov/its/Admin/Rfp?rfpNumber=0007"),
+        (3, "20", "https://p.example.gov/its/Admin/Rfp?rfpNumber=20&v=2"),
+        (4, "100", "https://p.example.gov/its/Admin/Rfp?rfpNumber=100"),
+    ]
