@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from noticeflow.functions.dates import strip_ws
 
-# URL profiles for free text; every URL starts with http:// or https://.
+# URL profiles for free text; every URL starts with http:// or https://.  "White space" is
+# Unicode white space plus the separators U+001C-U+001F, as str.isspace() counts them.
 # resolver: stops at white space, quotes, any bracket, | \ ^ `, controls and U+007F-U+00FF.
 RESOLVER_URL = r"(?U)https?://[^\s'\"<>()\[\]{}|\\^`\x00-\x1f\x7f-\xff]+"
 # pdf: stops at white space, quotes, angle and square brackets.
-PDF_URL = r"(?U)https?://[^\s\"'<>\[\]]+"
+PDF_URL = r"(?U)https?://[^\s\x1c-\x1f\"'<>\[\]]+"
 # scan: host characters, then a path without dots, queries, fragments or quotes.
-SCAN_URL = r"(?U)https?://[\p{L}\p{Nd}.\-]+(?:/[^\s.?#\"']*)?"
+SCAN_URL = r"(?U)https?://[\p{L}\p{Nd}.\-]+(?:/[^\s\x1c-\x1f.?#\"']*)?"
 
 _SCHEME_AUTHORITY = r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)"
 

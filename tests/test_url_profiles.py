@@ -1,0 +1,68 @@
+"""The three free-text URL profiles against plain-Python versions, on generated odd texts."""
+
+from __future__ import annotations
+
+import random
+import re
+
+from pyspark.sql import functions as F
+
+from noticeflow.functions import pdf_urls, resolver_urls, scan_urls
+
+PIECES = ["http://", "https://", "h.example.gov", "/doc", ".pdf", "?id=1", "#top", ":443", "é", "1", ".", ",",
+          ";", ":", "!", "?", ")", "(", "<", ">", '"', "'", "[", "]", "{", "}", "|", "\\", "^", "`", " ", "\n",
+          "\t", "\x1c", "\xa0", "\x7f", "\xe9", " ", "_", "-", "~", "%20", "HTTP://"]
+
+
+def _distinct(xs):
+    seen, out = set(), []
+    for x in xs:
+        if x not in seen:
+            seen.add(x)
+            out.append(x)
+    return out
+
+
+def py_pdf(text):
+    found = [u.rstrip(".,;)") for u in re.findall(r"https?://[^\s\"'<>\[\]]+", text)]
+    return _distinct(found)
+
+
+def py_resolver(text):
+    """Scan left to right: a URL runs from its scheme to the first stop character."""
+    stop = "\"'()<>[]{}|\\^`"
+    found, last_end = [], -1
+    for m in re.finditer(r"https?://", text):
+        if m.start() < last_end:
+            continue
+        j = m.end()
+        while j < len(text):
+            c = text[j]
+            if c.isspace() or c in stop or ord(c) < 0x20 or 0x7F <= ord(c) <= 0xFF:
+                break
+            j += 1
+        found.append(text[m.start():j])
+        last_end = j
+    cleaned = [re.sub(r"[.,;:!?)]+$", "", u) for u in found]
+    return _distinct([u for u in cleaned if len(u) > 10])
+
+
+def py_scan(text):
+    host = r"[^\W_]|[.\-]"
+    found = re.findall(rf"https?://(?:{host})+(?:/[^\s.?#\"']*)?", text)
+    return _distinct(found)
+
+
+def test_profiles_match_python(spark):
+    rng = random.Random(11)
+    texts = ["".join(rng.choice(PIECES) for _ in range(rng.randint(0, 30))) for _ in range(400)]
+    texts += ["see <https://h.example.gov/a.pdf>.", "http://h.example.gov/x)).", "https://h.example.gov:443/p?q#f"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select(
+        "i", pdf_urls(F.col("t")).alias("pdf"), resolver_urls(F.col("t")).alias("res"), scan_urls(F.col("t")).alias("scan")
+    ).collect()
+    for r in rows:
+        t = texts[r.i]
+        assert list(r.pdf) == py_pdf(t), repr(t)
+        assert sorted(r.res) == sorted(py_resolver(t)), repr(t)
+        assert list(r.scan) == py_scan(t), repr(t)
