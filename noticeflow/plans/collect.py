@@ -56,7 +56,7 @@ def collect_run(
     export_json(bids, combined_path)
 
     plan = plan_attachments(bids)
-    manifest = update_manifest(done_keys, finished_keys(fetches, raw_bids))
+    manifest = update_manifest(done_keys, finished_keys(fetches, raw_bids), ordered=False)
     manifest_path = f"{out_dir}/done_keys"
     write_table(manifest, manifest_path)
 

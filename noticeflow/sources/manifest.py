@@ -24,7 +24,11 @@ def read_manifest(spark: SparkSession, path: str | None) -> DataFrame:
         return spark.createDataFrame([], KEY_SCHEMA)
 
 
-def update_manifest(manifest: DataFrame, done: DataFrame) -> DataFrame:
-    """Set union of the existing keys and the newly finished ones, each once, in key order."""
-    keys = manifest.select("key").unionByName(done.select("key")).filter(F.col("key").isNotNull())
-    return keys.distinct().orderBy("key")
+def update_manifest(manifest: DataFrame, done: DataFrame, ordered: bool = True) -> DataFrame:
+    """Set union of the existing keys and the newly finished ones, each once (in key order if ``ordered``).
+
+    Writing the set needs no order; a global sort is only paid when a
+    caller shows the keys.
+    """
+    keys = manifest.select("key").unionByName(done.select("key")).filter(F.col("key").isNotNull()).distinct()
+    return keys.orderBy("key") if ordered else keys
