@@ -41,7 +41,9 @@ def latest_fetch(raw: DataFrame, with_versions: bool = False) -> DataFrame:
     greatest ``BidDescription``, then ``BidStatus`` (code-point order, NULL
     lowest), then the remaining fields, so the choice is deterministic.
     Exact repeats count once.  It is a ``max(struct)`` aggregate, reduced
-    map-side, so a bid fetched very often does not overload one task.
+    map-side, so a bid fetched very often does not overload one task.  The
+    struct holds every column on purpose: fetches that tie on time, text and
+    status still resolve the same way in every job, whichever fields it uses.
     """
     rest = [c for c in raw.columns if c not in ["BidID", *_LATEST_ORDER]]
     order = [*_LATEST_ORDER, *rest]
