@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from noticeflow.functions import is_blank, is_solicitation, pdf_urls, pointer_columns, scan_urls
 from noticeflow.jobs.common import table
+from noticeflow.operators.audit import side_by_side
 
 # Characters of a text kept as its preview in the scan report.
 SCAN_PREVIEW_CHARS = 300
@@ -97,4 +98,4 @@ def scan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.size("urls")).alias("url_mentions"),
     )
     distinct_urls = rows.select(F.explode("urls").alias("url")).agg(F.count_distinct("url").alias("distinct_urls"))
-    return per_file.crossJoin(distinct_urls).select("files", "rfp_files", "distinct_urls", "url_mentions")
+    return side_by_side(per_file, distinct_urls).select("files", "rfp_files", "distinct_urls", "url_mentions")

@@ -60,6 +60,24 @@ def id_range(df: DataFrame, id_col: str = "id") -> DataFrame:
     )
 
 
+def side_by_side(*parts: DataFrame) -> DataFrame:
+    """The columns of several one-row results in one row, without a join.
+
+    Each part is padded to all columns with NULLs, the parts are unioned, and
+    one aggregate over those few rows takes each column's value from the part
+    that has it.  Column names must differ between parts.
+    """
+    fields = [(c, p.schema[c].dataType) for p in parts for c in p.columns]
+    padded = [
+        p.select(*[F.col(c) if c in p.columns else F.lit(None).cast(t).alias(c) for c, t in fields])
+        for p in parts
+    ]
+    unioned = padded[0]
+    for p in padded[1:]:
+        unioned = unioned.unionByName(p)
+    return unioned.agg(*[F.max(c).alias(c) for c, _ in fields])
+
+
 def _metric(name: str, value: Column) -> Column:
     return F.struct(F.lit(name).alias("metric"), value.cast("long").alias("value"))
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticeflow.operators.audit import side_by_side
 from noticeflow.operators.downloads import finished_keys, run_counters
 from noticeflow.operators.normalize import latest_fetch, normalize_bids, plan_attachments
 from noticeflow.runtime import cut_lineage, work_path
@@ -78,7 +79,7 @@ def collect_run(
     )
     write_table(listed, f"{out_dir}/listed_ids")
     processed = raw_bids.select("BidID").distinct().agg(F.count(F.lit(1)).alias("processed"))
-    counters = run_counters(plan, done_keys, fetches, F.lit(0)).drop("processed").crossJoin(processed)
+    counters = side_by_side(processed, run_counters(plan, done_keys, fetches, F.lit(0)).drop("processed"))
     write_table(counters, f"{out_dir}/run_counters")
     return CollectResult(
         summary, spark.read.parquet(f"{out_dir}/listed_ids"), spark.read.parquet(f"{out_dir}/run_counters"),
