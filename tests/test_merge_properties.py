@@ -67,3 +67,26 @@ def test_blank_staged_url_keeps_production_value_when_asked(spark):
     assert plain.blob_url == "" and plain.file_size_bytes == 5
     guarded = promote_docs(staged, prod, None, NOW, blank_is_null=True).collect()[0]
     assert guarded.blob_url == "https://store/a.pdf" and guarded.file_size_bytes == 5
+
+
+def test_numbering_does_not_depend_on_partitioning(spark, data_root):
+    from noticeflow.jobs.bids import bid_status_changes
+    from noticeflow.jobs.tables import renumber_notice_ids
+
+    d = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            renumbered = sorted(tuple(r) for r in renumber_notice_ids(spark, d).collect())
+            changes = sorted(
+                (r.BidID, str(r.to_at), str(r.from_at), r.old_status or "", r.new_status or "", r.description_changed)
+                for r in bid_status_changes(spark, d).collect()
+            )
+            results.append((renumbered, changes))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
+    new_ids = sorted(r[2] for r in results[0][0])
+    assert new_ids == list(range(1, len(new_ids) + 1))
