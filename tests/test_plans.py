@@ -13,7 +13,7 @@ JOBS = {
     bids: ["latest_bid_fetch", "normalize_bids", "notices_from_bids", "plan_attachment_downloads",
            "docs_from_attachments", "bid_url_list", "award_totals_by_agency", "bid_status_changes"],
     collection: ["listing_bid_ids", "validate_payloads", "update_done_keys", "pending_work", "run_summary",
-                 "fetch_health_by_host", "shared_attachment_urls"],
+                 "fetch_health_by_host", "shared_attachment_urls", "retry_outcomes"],
     files: ["scan_collected_files", "plan_collection", "collection_summary", "pick_pointer_file", "attach_by_sequence",
             "docs_from_files", "reconcile_store", "file_census", "resolve_bid_records", "extract_file_text"],
     texts: ["detect_solicitations", "classify_pointer_docs", "text_urls", "scan_report", "scan_totals"],
