@@ -135,3 +135,25 @@ def bid_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("BidStatus").alias("new_status"),
         desc_changed.alias("description_changed"),
     )
+
+
+def bid_award_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per awarded vendor (name and number as sent): awards, bids, agencies served and the total amount.
+
+    Awards come from each bid's latest payload; the agency is trimmed and
+    upper-cased as in ``award_totals_by_agency``.  One aggregate over the
+    exploded awards, reduced map-side; distinct counts are exact.
+    """
+    raw = table(spark, data_dir, "portal_bids")
+    latest = latest_fetch(raw.select("BidID", "fetched_at", "BidDescription", "BidStatus", "Agency", "AwdVendor"))
+    awards = latest.select(
+        "BidID",
+        F.upper(strip_ws(F.coalesce(F.col("Agency"), F.lit("")))).alias("agency"),
+        F.explode(F.coalesce(F.col("AwdVendor"), F.array())).alias("a"),
+    )
+    return awards.groupBy(F.col("a.VendorName").alias("vendor_name"), F.col("a.VendorNumber").alias("vendor_number")).agg(
+        F.count(F.lit(1)).alias("awards"),
+        F.count_distinct("BidID").alias("bids"),
+        F.count_distinct("agency").alias("agencies"),
+        F.coalesce(F.sum("a.AwardAmount"), F.lit(0)).cast("decimal(38,2)").alias("total_award"),
+    )

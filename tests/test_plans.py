@@ -11,7 +11,8 @@ from noticeflow.jobs import bids, collection, files, folders, links, pages, payl
 
 JOBS = {
     bids: ["latest_bid_fetch", "normalize_bids", "notices_from_bids", "plan_attachment_downloads",
-           "docs_from_attachments", "bid_url_list", "award_totals_by_agency", "bid_status_changes"],
+           "docs_from_attachments", "bid_url_list", "award_totals_by_agency", "bid_status_changes",
+           "bid_award_vendors"],
     collection: ["listing_bid_ids", "validate_payloads", "update_done_keys", "pending_work", "run_summary",
                  "fetch_health_by_host", "shared_attachment_urls", "retry_outcomes"],
     files: ["scan_collected_files", "plan_collection", "collection_summary", "pick_pointer_file", "attach_by_sequence",
