@@ -51,9 +51,12 @@ def prepare(spark: SparkSession) -> None:
     """Pin the settings every job relies on.
 
     Timestamps in the tables are UTC instants and the portal dates are
-    rendered as UTC minutes, so the session zone must be UTC.
+    rendered as UTC minutes, so the session zone must be UTC.  Python tasks
+    get at most 1000 rows at a time, so a batch of long texts, pages or file
+    bodies fits in a worker.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
 
 
 def _is_local(spark: SparkSession) -> bool:
