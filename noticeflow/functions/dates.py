@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The portal's date wrapper: epoch milliseconds with an optional offset.
-PORTAL_DATE_PATTERN = r"/Date\((\d+)([+-]\d+)?\)/"
+PORTAL_DATE_PATTERN = r"^/Date\((\d+)([+-]\d+)?\)/\z"
 # The first ISO calendar date inside a text.
 ISO_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 # Minute-precision timestamp text; single-digit fields are accepted.

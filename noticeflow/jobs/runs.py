@@ -34,7 +34,7 @@ from noticeflow.functions import is_uuid
 from noticeflow.operators.audit import find_duplicates
 from noticeflow.operators.normalize import to_notices
 from noticeflow.operators.repair import clear_leaked_urls, mark_purge, rewrite_keys, uuid_ids_of
-from noticeflow.operators.upserts import upsert_notices
+from noticeflow.operators.upserts import number_missing_ids, upsert_notices
 from noticeflow.runtime import cut_lineage, work_path
 from noticeflow.sources.files import bid_files_only, new_objects, scan_files, skipped_folders, store_files
 from noticeflow.sources.tables import append_table, write_table
@@ -91,8 +91,9 @@ def load_staging_run(
     leaked = F.coalesce((F.col("source_name") == src.name) & F.col("blob_url").contains(src.upstream_marker), F.lit(False))
     new_docs = clear_leaked_urls(upserted.withColumn("leaked", leaked), src.name, src.upstream_marker, now)
 
-    write_table(new_notices, f"{out}/notices_staging")
-    write_table(new_docs, f"{out}/notice_files_staging")
+    new_docs = cut_lineage(new_docs)
+    write_table(number_missing_ids(cut_lineage(new_notices), ["global_notice_id"]), f"{out}/notices_staging")
+    write_table(number_missing_ids(new_docs.drop("leaked"), ["global_notice_id", "file_name"]), f"{out}/notice_files_staging")
     append_table(added_objects, f"{out}/blob_store_added")
 
     # Step 7: audit what was written.
@@ -113,7 +114,8 @@ def load_staging_run(
         }),
         skipped.select(F.lit("skipped_folders").alias("metric"), F.col("skipped_folders").cast("long").alias("value")),
         _metrics(written_notices, {"uuid_notice_ids": uuid, "staged_notices": None}),
-        _metrics(written_docs, {"leaked_urls_cleared": F.col("leaked"), "staged_docs": None}),
+        _metrics(new_docs, {"leaked_urls_cleared": F.col("leaked")}),
+        _metrics(written_docs, {"staged_docs": None}),
         _metrics(find_duplicates(written_docs, ["notice_id", "source_url"]), {"duplicate_doc_keys": None}),
     ]
     result = parts[0]

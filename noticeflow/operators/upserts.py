@@ -160,23 +160,28 @@ def promote_docs(
     On a match ``notice_id`` is overwritten, six columns take the staged
     value unless NULL and ``updated_at`` becomes ``now``; everything else,
     ``file_path`` and extracted text included, stays.  New rows take the
-    shared columns; the two attachment columns are never copied.  With
-    ``blank_is_null`` a staged ``''`` keeps production's value too.
+    shared columns and ids above the current maximum, in key order; staged ids
+    and the two attachment columns are never copied.  With ``blank_is_null`` a
+    staged ``''`` keeps production's value too.
     """
     batch = staging if source is None else staging.filter(F.col("source_name") == source)
-    shared = [c for c in prod.columns if c in staging.columns and c not in STAGING_ONLY_DOC_COLUMNS]
+    own = {*STAGING_ONLY_DOC_COLUMNS, "id"}
+    shared = [c for c in prod.columns if c in staging.columns and c not in own]
     batch = batch.select(*shared)
     require_unique(batch, ["global_notice_id", "file_name"], "staged documents")
     fill = COALESCE_NONBLANK if blank_is_null else COALESCE
     policies = {"notice_id": OVERWRITE, **{c: fill for c in PROMOTED_DOC_COALESCE}}
-    return merge(
-        prod,
-        batch,
-        ["global_notice_id", "file_name"],
-        policies=policies,
-        stamps={"updated_at": _ts(now)},
-        with_action=with_action,
-    )
+    keys = ["global_notice_id", "file_name"]
+    merged = merge(prod, batch, keys, policies=policies, stamps={"updated_at": _ts(now)}, with_action=True)
+    merged = _number_inserted(merged, prod, "id", keys)
+    return merged if with_action else merged.drop(ACTION)
+
+
+def number_missing_ids(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give rows without an ``id`` new ones above the current maximum, in the given order."""
+    top = rows.agg(F.max("id")).first()[0] or 0
+    numbered = number_rows(rows.filter(F.col("id").isNull()).drop("id"), list(order), start=top + 1, name="id")
+    return rows.filter(F.col("id").isNotNull()).unionByName(numbered.select(*rows.columns))
 
 
 def upsert_docs(

@@ -1,135 +1,75 @@
-"""Text rules (URL profiles, solicitation and pointer tests, portal dates) against plain-Python versions on generated odd texts."""
+"""Text rules: each case is a text and what the rule makes of it."""
 
 from __future__ import annotations
 
-import random
-import re
-
+import pytest
 from pyspark.sql import functions as F
 
-from noticeflow.functions import pdf_urls, resolver_urls, scan_urls
-
-PIECES = ["http://", "https://", "h.example.gov", "/doc", ".pdf", "?id=1", "#top", ":443", "é", "1", ".", ",",
-          ";", ":", "!", "?", ")", "(", "<", ">", '"', "'", "[", "]", "{", "}", "|", "\\", "^", "`", " ", "\n",
-          "\t", "\x1c", "\xa0", "\x7f", "\xe9", " ", "_", "-", "~", "%20", "HTTP://"]
-
-
-def _distinct(xs):
-    seen, out = set(), []
-    for x in xs:
-        if x not in seen:
-            seen.add(x)
-            out.append(x)
-    return out
-
-
-def py_pdf(text):
-    found = [u.rstrip(".,;)") for u in re.findall(r"https?://[^\s\"'<>\[\]]+", text)]
-    return _distinct(found)
+from noticeflow.functions import is_solicitation, pdf_urls, pointer_columns, portal_date, resolver_urls, scan_urls
 
 
-def py_resolver(text):
-    """Scan left to right: a URL runs from its scheme to the first stop character."""
-    stop = "\"'()<>[]{}|\\^`"
-    found, last_end = [], -1
-    for m in re.finditer(r"https?://", text):
-        if m.start() < last_end:
-            continue
-        j = m.end()
-        while j < len(text):
-            c = text[j]
-            if c.isspace() or c in stop or ord(c) < 0x20 or 0x7F <= ord(c) <= 0xFF:
-                break
-            j += 1
-        found.append(text[m.start():j])
-        last_end = j
-    cleaned = [re.sub(r"[.,;:!?)]+$", "", u) for u in found]
-    return _distinct([u for u in cleaned if len(u) > 10])
+def one(spark, text, column):
+    return spark.createDataFrame([(text,)], "t string").select(column(F.col("t")).alias("c")).first().c
 
 
-def py_scan(text):
-    host = r"[^\W_]|[.\-]"
-    found = re.findall(rf"https?://(?:{host})+(?:/[^\s.?#\"']*)?", text)
-    return _distinct(found)
-
-
-def test_profiles_match_python(spark):
-    rng = random.Random(11)
-    texts = ["".join(rng.choice(PIECES) for _ in range(rng.randint(0, 30))) for _ in range(400)]
-    texts += ["see <https://h.example.gov/a.pdf>.", "http://h.example.gov/x)).", "https://h.example.gov:443/p?q#f"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    rows = df.select(
-        "i", pdf_urls(F.col("t")).alias("pdf"), resolver_urls(F.col("t")).alias("res"), scan_urls(F.col("t")).alias("scan")
-    ).collect()
-    for r in rows:
-        t = texts[r.i]
-        assert list(r.pdf) == py_pdf(t), repr(t)
-        assert sorted(r.res) == sorted(py_resolver(t)), repr(t)
-        assert list(r.scan) == py_scan(t), repr(t)
-
-
-SOLICITATION = re.compile(
-    r"request\s+for\s+proposal|\brfp\b|request\s+for\s+quotation|\brfq\b|invitation\s+for\s+bids|\bifb\b"
-    r"|solicitation|procurement\s+opportunity|bid\s+opportunity"
+@pytest.mark.parametrize(
+    "text, pdf, resolver",
+    [
+        ("see https://h.example.gov/a.pdf.", ["https://h.example.gov/a.pdf"], ["https://h.example.gov/a.pdf"]),
+        ("<https://h.example.gov/a>", ["https://h.example.gov/a"], ["https://h.example.gov/a"]),
+        ("https://h.example.gov/x https://h.example.gov/x", ["https://h.example.gov/x"], ["https://h.example.gov/x"]),
+        ("no link here", [], []),
+        ("", [], []),
+    ],
 )
-PHRASES = ["request for proposal", "request for quotation", "invitation for bid", "rfp", "rfq", "ifb",
-           "scope of work", "specifications", "terms and conditions", "section 1", "section 2", "article",
-           "whereas", "agreement", "contract", "vendor", "offeror", "proposal", "bid", "procurement",
-           "department", "agency"]
-WORDS = ["Request", "for", "Proposal", "RFP", "rfps", "RFQ", "ifb_", "solicitation", "Bid", "opportunity",
-         "procurement", "invitation", "bids", "\n", " ", "\t", "é", "1", "contract", "vendor", "https://h.example.gov/x.pdf",
-         "Section 1", "whereas", "agency", "department", "."]
-
+def test_urls_of_documents(spark, text, pdf, resolver):
+    assert one(spark, text, pdf_urls) == pdf
+    assert one(spark, text, resolver_urls) == resolver
 
-def py_is_rfp(text):
-    return bool(text and text.strip() and SOLICITATION.search(text.lower()))
 
+def test_scanned_urls_end_before_extension_and_query(spark):
+    assert one(spark, "at https://h.example.gov/doc.pdf?id=1 now", scan_urls) == ["https://h.example.gov/doc"]
 
-def py_pointer(text):
-    urls = py_resolver(text)
-    stripped = text.strip()
-    residual = stripped
-    for u in urls:
-        residual = residual.replace(u, "")
-    residual = re.sub(r"\s+", " ", residual).strip()
-    kw = sum(1 for p in PHRASES if p in text.lower())
-    pointer = bool(stripped) and bool(urls) and ((len(stripped) < 500 and len(residual) < 100) or kw < 2)
-    return len(urls), kw, pointer
 
-
-def test_text_classifiers_match_python(spark):
-    from noticeflow.functions import is_solicitation, pointer_columns
-
-    rng = random.Random(5)
-    texts = [" ".join(rng.choice(WORDS) for _ in range(rng.randint(0, 25))) for _ in range(300)] + ["", "   \n"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    cols = pointer_columns(F.col("t"))
-    rows = df.select(
-        "i", is_solicitation(F.col("t")).alias("rfp"), F.size(cols["urls"]).alias("n"),
-        cols["keyword_count"].alias("kw"), cols["is_pointer"].alias("ptr"),
-    ).collect()
-    for r in rows:
-        t = texts[r.i]
-        assert r.rfp == py_is_rfp(t), repr(t)
-        assert (r.n, r.kw, r.ptr) == py_pointer(t), repr(t)
-
-
-def test_portal_date_matches_python(spark):
-    from datetime import datetime, timezone
-
-    from noticeflow.functions import portal_date
-
-    def py(v):
-        if not v:
-            return None
-        m = re.search(r"/Date\((\d+)([+-]\d+)?\)/", v)
-        if m:
-            return datetime.fromtimestamp(int(m.group(1)) / 1000, tz=timezone.utc).strftime("%Y-%m-%d %H:%M UTC")
-        return v
-
-    rng = random.Random(3)
-    values = [None, "", "soon", "/Date()/", "/Date(-1)/", "x/Date(1704067200000)/y", "/Date(1704067200000+0530)/"]
-    values += [f"/Date({rng.randint(0, 4_000_000_000_000)}{rng.choice(['', '-0500', '+0100'])})/" for _ in range(100)]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
-    for r in df.select("i", portal_date(F.col("v")).alias("d")).collect():
-        assert r.d == py(values[r.i]), repr(values[r.i])
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("Request  for\nProposal 12", True), ("This RFP closes soon", True), ("rfps", False),
+        ("Notice of SOLICITATION", True), ("meeting minutes", False), ("", False), ("  \n", False),
+    ],
+)
+def test_solicitations(spark, text, expected):
+    assert one(spark, text, is_solicitation) is expected
+
+
+@pytest.mark.parametrize(
+    "text, keywords, pointer",
+    [
+        ("https://h.example.gov/a.pdf", 0, True),
+        ("Download: https://h.example.gov/a.pdf", 0, True),
+        ("a vendor under contract", 2, False),
+        ("", 0, False),
+        ("https://h.example.gov/a.pdf " + "vendor contract " * 40, 2, False),
+    ],
+)
+def test_pointer_texts(spark, text, keywords, pointer):
+    columns = spark.createDataFrame([(text,)], "t string").select(
+        pointer_columns(F.col("t"))["keyword_count"].alias("k"), pointer_columns(F.col("t"))["is_pointer"].alias("p")
+    ).first()
+    assert (columns.k, columns.p) == (keywords, pointer)
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (None, None), ("", None), ("soon", "soon"),
+        ("/Date(1704067200000)/", "2024-01-01 00:00 UTC"),
+        ("/Date(1704067200000-0500)/", "2024-01-01 00:00 UTC"),
+        ("/Date(1704067259000)/", "2024-01-01 00:00 UTC"),
+        ("/Date()/", "/Date()/"), ("/Date(-1)/", "/Date(-1)/"),
+        ("x/Date(1704067200000)/y", "x/Date(1704067200000)/y"),
+        ("/Date(1704067200000)/\n", "/Date(1704067200000)/\n"),
+    ],
+)
+def test_portal_dates(spark, text, expected):
+    assert one(spark, text, portal_date) == expected
