@@ -14,7 +14,6 @@ A document is the set of its five-word shingles; two are linked if the sets have
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -96,7 +95,8 @@ def _paths(tokens: Column, trees: int, depth: Column | int) -> Column:
 
     Each tree takes the tokens in another order, so deeper nodes use tokens that other trees began with.
     """
-    own = [F.slice(F.concat(F.slice(tokens, 1 + TOKENS * t, TREES * TOKENS), tokens), 1, depth) for t in range(trees)]
+    begin = [(TOKENS * t + t // TREES) % (TREES * TOKENS) + 1 for t in range(trees)]
+    own = [F.slice(F.concat(F.slice(tokens, b, TREES * TOKENS), tokens), 1, depth) for b in begin]
     return F.array(*[F.xxhash64(F.lit(t), path) for t, path in enumerate(own)])
 
 
@@ -159,9 +159,10 @@ def compare_node(node: pd.DataFrame) -> pd.DataFrame:
 def _comparable(members: DataFrame) -> DataFrame:
     """``digest`` and ``node`` so that every node is small enough for one task.
 
-    ``members`` has ``digest``, ``tokens`` and ``cluster``.  Small clusters are nodes as they are.  The larger a cluster, the more
-    tokens its own trees take at once.  What no token parts is nearly equal: it is dealt into groups that
-    each hold the node's first class, which connects them.
+    ``members`` has ``digest``, ``tokens`` and ``cluster``.  Small clusters are nodes as they are.  The
+    larger a cluster, the more tokens its own trees take at once, and there are twice as many of these
+    trees.  What no token parts is nearly equal: it is dealt into groups that each hold the node's first
+    class, which connects them.
     """
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
     members = members.join(sizes, "cluster")
@@ -169,8 +170,8 @@ def _comparable(members: DataFrame) -> DataFrame:
     large = members.filter(F.col("size") > NODE_SIZE)
     if large.isEmpty():
         return small
-    depth = (TOKENS + F.ceil(F.log(F.col("size") / NODE_SIZE) / math.log(4 / 3))).cast("int")
-    paths = large.select("digest", "cluster", F.explode(_paths(F.col("tokens"), TREES, depth)).alias("path"))
+    depth = (TOKENS + F.ceil(F.log2(F.col("size") / NODE_SIZE))).cast("int")
+    paths = large.select("digest", "cluster", F.explode(_paths(F.col("tokens"), 2 * TREES, depth)).alias("path"))
     nodes = paths.groupBy("cluster", "path").agg(F.count("*").alias("size"), F.min("digest").alias("first")).filter("size > 1")
     groups = F.ceil(F.col("size") / (NODE_SIZE - 1)).cast("long")
     dealt = paths.join(nodes, ["cluster", "path"]).withColumn("groups", groups).withColumn("group", F.pmod(F.xxhash64("digest"), F.col("groups")))
