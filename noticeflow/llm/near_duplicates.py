@@ -161,7 +161,7 @@ def _comparable(members: DataFrame) -> DataFrame:
 
     ``members`` has ``digest``, ``tokens`` and ``cluster``.  Small clusters are nodes as they are.  The
     larger a cluster, the more tokens its own trees take at once, and there are twice as many of these
-    trees.  What no token parts is nearly equal: it is dealt into groups that each hold the node's first
+    trees.  What no token parts is nearly equal: it is dealt into groups, others in each tree, that each hold the node's first
     class, which connects them.
     """
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
@@ -174,7 +174,7 @@ def _comparable(members: DataFrame) -> DataFrame:
     paths = large.select("digest", "cluster", F.explode(_paths(F.col("tokens"), 2 * TREES, depth)).alias("path"))
     nodes = paths.groupBy("cluster", "path").agg(F.count("*").alias("size"), F.min("digest").alias("first")).filter("size > 1")
     groups = F.ceil(F.col("size") / (NODE_SIZE - 1)).cast("long")
-    dealt = paths.join(nodes, ["cluster", "path"]).withColumn("groups", groups).withColumn("group", F.pmod(F.xxhash64("digest"), F.col("groups")))
+    dealt = paths.join(nodes, ["cluster", "path"]).withColumn("groups", groups).withColumn("group", F.pmod(F.xxhash64("digest", "path"), F.col("groups")))
     firsts = nodes.select("cluster", "path", F.col("first").alias("digest"), F.explode(F.sequence(F.lit(0).cast("long"), groups - 1)).alias("group"))
     dealt = dealt.select("cluster", "path", "digest", "group").union(firsts.select("cluster", "path", "digest", "group")).distinct()
     return small.union(dealt.select("digest", F.concat_ws("/", F.hex("cluster"), "path", "group").alias("node")))
