@@ -27,15 +27,15 @@ def _text_of(body: bytes) -> str:
 def csv_text(body: bytes) -> str:
     """Non-empty cells, row by row, joined by newlines."""
     rows = csv.reader(io.StringIO(_text_of(body), newline=""))
-    return "\n".join(cell for row in rows for cell in row if cell.strip())
+    return "\n".join(cell for row in rows for cell in row if cell)
 
 
 def docx_text(body: bytes) -> str:
-    """Text of the body's paragraphs (tables included), joined by newlines."""
+    """Text of the body's own paragraphs (those inside tables left out), joined by newlines."""
     with zipfile.ZipFile(io.BytesIO(body)) as z:
         root = ElementTree.fromstring(z.read("word/document.xml"))
     paragraphs = []
-    for p in root.iter(f"{_W}p"):
+    for p in root.iterfind(f"{_W}body/{_W}p"):
         paragraphs.append("".join(t.text or "" for t in p.iter(f"{_W}t")))
     return "\n".join(paragraphs)
 

@@ -12,7 +12,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noticeflow.sources.tables import read_table
+from noticeflow.runtime import work_path
+from noticeflow.sources.tables import read_table, write_table
 from noticeflow.source import STATE_FINANCE, Source
 
 # As-of time used when a caller does not pass one (the end of the collection window).
@@ -29,3 +30,10 @@ def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataF
 
 def run_now(now: datetime | None) -> datetime:
     return now or DEFAULT_NOW
+
+
+def write_reports(spark: SparkSession, job: str, out_dir: str | None, **reports: DataFrame) -> None:
+    """Write a job's side reports, one table each, under ``out_dir`` (else the shared work area)."""
+    out = out_dir or work_path(spark, job)
+    for name, report in reports.items():
+        write_table(report, f"{out}/{name}")

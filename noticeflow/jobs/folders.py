@@ -20,6 +20,7 @@ from noticeflow.functions import last_segment, match_name, origin, parent_name,
 from noticeflow.functions.text import NUMBER_TOKEN_PATTERN
 from noticeflow.jobs.bids import latest_bids
 from noticeflow.jobs.common import table
+from noticeflow.jobs.pages import RFP_DETAIL_MARKER, RFP_NUMBER_PATTERN
 from noticeflow.jobs.payload_urls import payload_urls
 from noticeflow.operators import pages as ops
 from noticeflow.operators.normalize import bid_urls, latest_fetch
@@ -45,9 +46,7 @@ def rfp_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``bid_id, number``: the RFP number found in each bid's latest description, number and object id."""
-    latest = latest_fetch(
-        table(spark, data_dir, "portal_bids", "BidID", "fetched_at", "BidDescription", "BidStatus", "BidNumber", "ObjectID")
-    )
+    latest = latest_fetch(table(spark, data_dir, "portal_bids"))
     text = F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in ["BidDescription", "BidNumber", "ObjectID"]])
     return latest.select(F.col("BidID").alias("bid_id"), rfp_number(text).alias("number")).filter(
         F.col("number").isNotNull()
@@ -72,7 +71,7 @@ def map_folders_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_index(raw_bids: DataFrame) -> DataFrame:
     """``token, bid_id``: each whole 4-6 digit token of a latest payload, indexed to its smallest bid."""
     latest = latest_fetch(raw_bids)
-    text = F.to_json(F.struct(*[F.col(c) for c in raw_bids.columns]))
+    text = F.to_json(F.struct(*[F.col(c) for c in raw_bids.columns if c != "fetched_at"]))
     tokens = latest.select(
         F.col("BidID").alias("bid_id"),
         F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(NUMBER_TOKEN_PATTERN), 0))).alias("token"),
@@ -101,30 +100,35 @@ def map_files_by_token(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_file_links(pages: DataFrame) -> DataFrame:
-    """``link_url, name_key, pos`` of every document link on the stored pages, one row per page and URL."""
-    anchors = ops.anchors(pages)
+    """``folder, name_key, link_url``: every document link on the stored detail pages of RFP numbers.
+
+    ``folder`` is the number in the page's URL; ``pos`` orders a page's links.
+    """
+    number = F.regexp_extract("url", RFP_NUMBER_PATTERN, 1)
+    anchors = ops.anchors(pages.filter(F.col("url").contains(RFP_DETAIL_MARKER) & (number != "")))
     path = F.lower(ops.url_path(F.col("url")))
     is_file = F.lit(False)
     for e in RFP_LINK_EXTENSIONS:
         is_file = is_file | path.endswith(e)
     links = ops.first_per_url(anchors.filter(ops.usable_href(F.col("href")) & is_file))
     return links.select(
-        "page_url", "pos", F.col("url").alias("link_url"), match_name(percent_decode(url_name(F.col("url")))).alias("name_key")
+        F.regexp_extract("page_url", RFP_NUMBER_PATTERN, 1).alias("folder"), "page_url", "pos",
+        F.col("url").alias("link_url"), match_name(percent_decode(url_name(F.col("url")))).alias("name_key"),
     )
 
 
 def match_file_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each RFP-folder file with the page links of the same decoded name, else its bid's URLs.
+    """Each RFP-folder file with the links of the same decoded name on its number's detail page, else its bid's URLs.
 
     ``matched_by`` is ``page_link`` or ``bid_url``; a file with neither is
     returned once with a NULL URL.  ``rank`` orders a file's URLs.
     """
     files = rfp_files(spark, data_dir).withColumn("name_key", match_name(F.col("file_name")))
     pages = table(spark, data_dir, "web_pages", "url", "html")
-    links = page_file_links(pages).groupBy("name_key", "link_url").agg(
+    links = page_file_links(pages).groupBy("folder", "name_key", "link_url").agg(
         F.min(F.struct("page_url", "pos")).alias("_first")
     )
-    by_page = files.join(links, "name_key").select(
+    by_page = files.join(links, ["folder", "name_key"]).select(
         "path", F.col("link_url").alias("url"), F.lit("page_link").alias("matched_by"),
         F.col("_first.page_url").alias("_o1"), F.col("_first.pos").alias("_o2"),
     )

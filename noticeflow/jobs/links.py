@@ -18,6 +18,7 @@ from noticeflow.jobs.common import table
 from noticeflow.jobs.pages import listing_seeds, rfp_numbers
 from noticeflow.jobs.texts import pointer_docs
 from noticeflow.operators import pages as ops
+from noticeflow.runtime import cut_lineage
 from noticeflow.sources.files import bid_id_of_folder
 
 # Extensions whose links a linked-file name keeps from the URL.
@@ -43,19 +44,24 @@ def pointer_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.filter("is_pointer").select("path", F.explode("urls").alias("url"))
 
 
-def strict_links_with_fallback(pages: DataFrame) -> DataFrame:
-    """Strict-profile links of each page; a page without any uses its rendered markup instead."""
-    plain = ops.pdf_links(ops.anchors(pages))
-    rendered = ops.pdf_links(ops.anchors(pages.filter(F.col("rendered_html").isNotNull()), html_col="rendered_html"))
-    with_links = plain.select("page_url").distinct()
-    return plain.unionByName(rendered.join(with_links, "page_url", "left_anti"))
+def page_pdf_links(pages: DataFrame) -> DataFrame:
+    """Pdf-profile links of each page; a page without any uses the strict links of its rendered markup.
+
+    The links found in the stored markup are materialised, so the pages are
+    parsed once although two branches use them; rendered markup is parsed
+    only for pages without links.
+    """
+    plain = cut_lineage(ops.pdf_links(ops.anchors(pages)))
+    with_links = plain.select(F.col("page_url").alias("url")).distinct()
+    without = pages.filter(F.col("rendered_html").isNotNull()).join(with_links, "url", "left_anti")
+    return plain.unionByName(ops.strict_links(ops.anchors(without, html_col="rendered_html")))
 
 
 def follow_pointer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each pointer file and URL: the strict links of the stored page, or NULL when no page is stored."""
+    """For each pointer file and URL: the PDF links of the stored page, or NULL when no page is stored."""
     ptr = pointer_urls(spark, data_dir)
     pages = referenced(_pages(spark, data_dir), ptr)
-    links = strict_links_with_fallback(pages).select(F.col("page_url"), F.col("url").alias("link_url"))
+    links = page_pdf_links(pages).select(F.col("page_url"), F.col("url").alias("link_url"))
     stored = pages.select(F.col("url").alias("_stored"))
     flagged = ptr.join(stored, F.col("url") == F.col("_stored"), "left")
     frontier = flagged.filter(F.col("_stored").isNull()).select(
@@ -70,14 +76,14 @@ def follow_pointer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_pointer_documents_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the PDFs linked from the pages behind pointer documents, skipping finished keys.
 
-    Per pointer file and URL the page's strict links are numbered from 1 and
+    Per pointer file and URL the page's PDF links are numbered from 1 and
     named ``resolved_NNN_<label><ext>`` inside the pointer file's folder; the
     work key is ``<bid id>:<link url>`` for bid folders.  ``status`` is
     ``done`` when the key is already in the resume key set, else ``pending``.
     """
     ptr = pointer_urls(spark, data_dir)
     pages = referenced(_pages(spark, data_dir), ptr)
-    planned = ops.plan_link_downloads(strict_links_with_fallback(pages)).select(
+    planned = ops.plan_link_downloads(page_pdf_links(pages)).select(
         "page_url", "n", F.col("url").alias("link_url"), "target_name"
     )
     bid_id = bid_id_of_folder(parent_name(F.col("path")))
@@ -128,6 +134,8 @@ def two_hop_link_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     planned into ``documents/<bid label>/``.  A page with document links and
     no bid-number links is itself the detail page, planned into
     ``documents/``.  Links are numbered per detail page in document order.
+    Pointer and detail URLs without a stored page are returned once with no
+    link (route ``frontier``): the pages to fetch next.
     """
     texts = table(spark, data_dir, "file_texts", "path", "text")
     docs = pointer_docs(texts).filter("is_pointer").select("path")
@@ -136,7 +144,7 @@ def two_hop_link_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     all_pages = table(spark, data_dir, "web_pages", "url", "html")
     first_pages = referenced(all_pages, ptr, "pointer_url")
-    first_anchors = ops.anchors(first_pages)
+    first_anchors = cut_lineage(ops.anchors(first_pages))
     bid_links = ops.bid_number_links(first_anchors).select(
         F.col("page_url").alias("pointer_url"), F.col("url").alias("detail_url"), F.col("label").alias("bid_label")
     )
@@ -169,7 +177,12 @@ def two_hop_link_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
             "target_name"
         ),
     )
-    return ptr.join(named, "pointer_url").select(
+    wanted = ptr.select("pointer_url", F.col("pointer_url").alias("detail_url")).unionByName(
+        bid_links.select("pointer_url", "detail_url")
+    ).distinct()
+    missing = wanted.join(all_pages.select(F.col("url").alias("detail_url")), "detail_url", "left_anti")
+    frontier = missing.select("pointer_url", F.lit("frontier").alias("route"), "detail_url")
+    return ptr.join(named.unionByName(frontier, allowMissingColumns=True), "pointer_url").select(
         "path", "pointer_url", "route", "detail_url", "n", "link_url", "label",
         F.concat(F.regexp_replace(F.col("path"), r"[^/]*$", ""), F.col("target_name")).alias("target_path"),
     )
@@ -186,9 +199,9 @@ def rfp_listing_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = table(spark, data_dir, "web_pages", "url", "html")
     seeds = listing_seeds(pages)
-    hop = ops.listing_page_links(seeds, ops.anchors(pages.join(seeds, "url", "left_semi")))
+    hop = cut_lineage(ops.listing_page_links(seeds, ops.anchors(pages.join(seeds, "url", "left_semi"))))
     listing = referenced(pages, hop, "url")
-    numbers = rfp_numbers(ops.anchors(listing))
+    numbers = cut_lineage(rfp_numbers(ops.anchors(listing)))
     detail_pages = referenced(pages, numbers, "detail_url")
     anchors = ops.anchors(detail_pages)
     path = F.lower(ops.url_path(F.col("url")))

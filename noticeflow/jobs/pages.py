@@ -80,4 +80,4 @@ def listing_rfp_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_link_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's strict-profile document links, numbered from 1, with their resolved file names."""
-    return ops.plan_link_downloads(ops.pdf_links(_anchors(spark, data_dir)))
+    return ops.plan_link_downloads(ops.strict_links(_anchors(spark, data_dir)))

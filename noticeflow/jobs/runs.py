@@ -4,7 +4,8 @@ Steps, each a DataFrame job over whole tables:
 
 1. purge staged notices and documents of the source whose ids are UUIDs;
 2. rewrite the old key prefix of the source's ids in both tables;
-3. upsert the notice rows of every bid that has a collected folder;
+3. upsert the notice row of every collected bid folder (from the latest payload,
+   else from the folder's own details file);
 4. store the collected files: new objects are appended to the store,
    existing ones are reused and never rewritten;
 5. upsert their document rows keyed on store path and source (rows that
@@ -25,14 +26,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticeflow.jobs.bids import latest_bids
 from noticeflow.jobs.common import DEFAULT_SOURCE, run_now, table
-from noticeflow.jobs.files import collected_docs, target_path
+from noticeflow.jobs.files import collected_docs, folder_records, target_path
 from noticeflow.jobs.staging import upsert_docs_by_path
 from noticeflow.jobs.tables import OLD_PREFIX
 from noticeflow.functions import is_uuid
 from noticeflow.operators.audit import find_duplicates
 from noticeflow.operators.normalize import to_notices
+from noticeflow.operators.ordering import first_per_key
 from noticeflow.operators.repair import clear_leaked_urls, mark_purge, rewrite_keys, uuid_ids_of
 from noticeflow.operators.upserts import number_missing_ids, upsert_notices
 from noticeflow.runtime import cut_lineage, work_path
@@ -72,10 +73,10 @@ def load_staging_run(
     notices = marked_notices.filter(~F.col("removed")).drop("removed", "changed")
     docs = marked_docs.filter(~F.col("removed")).drop("removed", "changed")
 
-    # Step 3: notice rows of every bid with a collected folder.
+    # Step 3: notice rows of every collected bid folder with a record.
     files = table(spark, data_dir, "bid_files", "path", "length", "content")
-    bid_folders = bid_files_only(files.select("path")).select("bid_id").distinct()
-    batch = to_notices(latest_bids(spark, data_dir).join(bid_folders, "bid_id", "left_semi"), src, now)
+    records = first_per_key(folder_records(spark, data_dir), ["bid_id"], ["folder"])
+    batch = to_notices(records, src, now)
     new_notices = upsert_notices(notices, batch, now)
 
     # Step 4: store the collected files; only new objects are written.

@@ -135,19 +135,18 @@ def clear_leaked_urls(spark: SparkSession, data_dir: str, now: datetime | None =
 
 
 def renumber_notice_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Dense production notice ids from 1 by creation time (NULL last), then old id; writes the table."""
+    """Dense production notice ids from 1 by creation time (NULL last), then old id.
+
+    Writes the renumbered ``notices_live`` and ``id_range``: min, max and count of its ids.
+    """
     notices = table(spark, data_dir, "notices_live")
     renumbered = renumber(notices, [F.col("created_on").asc_nulls_last(), F.col("old_id").asc()], "id")
     out_dir = out_dir or work_path(spark, "notices_live_renumbered")
-    write_table(renumbered.drop("old_id"), out_dir)
+    write_table(renumbered.drop("old_id"), f"{out_dir}/notices_live")
+    write_table(id_range_op(spark.read.parquet(f"{out_dir}/notices_live").select("id")), f"{out_dir}/id_range")
     return renumbered.select("global_notice_id", "old_id", F.col("id").alias("new_id"))
 
 
-def renumbered_id_range(spark: SparkSession, path: str) -> DataFrame:
-    """Min, max and count of the ids of a renumbered table."""
-    return id_range_op(spark.read.parquet(path).select("id"))
-
-
 def read_source_partition(
     spark: SparkSession, data_dir: str, source_name: str | None = None, out_dir: str | None = None
 ) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.functions import is_blank, is_solicitation, pdf_urls, pointer_columns, scan_urls
-from noticeflow.jobs.common import table
+from noticeflow.jobs.common import table, write_reports
 from noticeflow.operators.audit import side_by_side
+from noticeflow.operators.pages import visible_text
 
 # Characters of a text kept as its preview in the scan report.
 SCAN_PREVIEW_CHARS = 300
@@ -60,8 +61,14 @@ def scan_rows(texts: DataFrame) -> DataFrame:
     )
 
 
-def scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per extracted file: solicitation flag, URLs in scan form, a 300-character preview and blank flag."""
+def scan_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per extracted file: solicitation flag, URLs in scan form, a 300-character preview and blank flag.
+
+    Also writes ``url_index`` (one row per scanned URL) and ``totals``.
+    """
+    write_reports(
+        spark, "scan_report", out_dir, url_index=scan_url_index(spark, data_dir), totals=scan_totals(spark, data_dir)
+    )
     return scan_rows(table(spark, data_dir, "file_texts", "path", "text"))
 
 
@@ -76,8 +83,10 @@ def scan_url_index(spark: SparkSession, data_dir: str) -> DataFrame:
     per_url = mentions.groupBy("url").agg(
         F.min("path").alias("first_file"), F.count(F.lit(1)).alias("mentions")
     )
-    pages = table(spark, data_dir, "web_pages", "url", "html").select(
-        F.col("url").alias("_page_url"), F.substring("html", 1, SCAN_PREVIEW_CHARS).alias("page_preview")
+    cited = table(spark, data_dir, "web_pages", "url", "html").join(per_url.select("url"), "url", "left_semi")
+    pages = cited.select(
+        F.col("url").alias("_page_url"),
+        F.substring(visible_text(F.col("html")), 1, SCAN_PREVIEW_CHARS).alias("page_preview"),
     )
     joined = per_url.join(pages, F.col("url") == F.col("_page_url"), "left")
     return joined.select(

@@ -45,9 +45,16 @@ def validate_payloads(fetches: DataFrame) -> DataFrame:
     )
 
 
-def accepted_urls(fetches: DataFrame) -> DataFrame:
-    """Distinct URLs with at least one accepted try."""
-    return validate_payloads(fetches).filter("ok").select("url").distinct()
+def finished_urls(fetches: DataFrame) -> DataFrame:
+    """Distinct URLs with a finished try: status 200 and a large enough body that does not begin as HTML.
+
+    Unlike ``validate_payloads`` the content type plays no part, so a body
+    with white space before its markup counts as finished.
+    """
+    body = F.col("body")
+    finished = (F.col("status") == 200) & (F.length(body) >= MIN_BODY_BYTES)
+    starts_html = _latin1_prefix(body, 5).isin("<!doc", "<html")
+    return fetches.filter(finished & ~starts_html).select("url").distinct()
 
 
 def attachment_urls(raw_bids: DataFrame) -> DataFrame:
@@ -61,8 +68,8 @@ def attachment_urls(raw_bids: DataFrame) -> DataFrame:
 
 
 def finished_keys(fetches: DataFrame, raw_bids: DataFrame) -> DataFrame:
-    """Keys ``<bid_id>:<url>`` of downloads with an accepted try; a shared URL gives one key per bid."""
-    done = accepted_urls(fetches)
+    """Keys ``<bid_id>:<url>`` of downloads with a finished try; a shared URL gives one key per bid."""
+    done = finished_urls(fetches)
     pairs = attachment_urls(raw_bids).join(done, "url")
     return pairs.select(F.concat(F.col("bid_id").cast("string"), F.lit(":"), F.col("url")).alias("key"))
 

@@ -26,14 +26,14 @@ ANCHOR_COLUMNS = ["page_url", "pos", "label", "href", "url", "has_pdf_icon"]
 DOCUMENT_EXTENSIONS = [".pdf", ".doc", ".docx", ".xls", ".xlsx", ".txt", ".csv", ".zip"]
 DOCUMENT_LABEL_WORDS = ["pdf", "word", "doc", "excel", "attachment", "exhibit", "rfp"]
 DOCUMENT_HREF_WORDS = ["pdf", "doc", "xls"]
-# Strict (pdf) profile: words anywhere in the lower-cased absolute URL.
-PDF_URL_WORDS = ["docserver", "download", "attachment", "document"]
+# Pdf profile: what it accepts beyond the strict profile, anywhere in the lower-cased absolute URL.
+PDF_URL_WORDS = ["download", "attachment", "document"]
 # A whole 4-5 digit number, as bid numbers are written in listing links.
 BID_NUMBER_RUN = r"(?U)\b\d{4,5}\b"
 # Query keys that mark pagination links of a listing page.
 PAGINATION_KEYS = ["page=", "p=", "start=", "offset=", "listing="]
 # Extensions kept when naming a file resolved from a page link (else .pdf).
-RESOLVED_EXTENSIONS = ["pdf", "doc", "docx", "xls", "xlsx"]
+RESOLVED_EXTENSIONS = ["pdf", "doc", "docx", "xls", "xlsx", "zip"]
 # Characters of a page's text kept as its preview.
 PAGE_PREVIEW_CHARS = 500
 
@@ -98,10 +98,15 @@ def is_document_link(label: Column, href: Column, url: Column) -> Column:
     )
 
 
-def is_pdf_link(url: Column, has_pdf_icon: Column) -> Column:
-    """Strict profile: ends in .pdf, has .pdf? or a document word in the URL, or a PDF icon."""
+def is_strict_link(url: Column) -> Column:
+    """Strict profile: the URL ends in .pdf, or contains .pdf? or docserver."""
     u = F.lower(url)
-    return u.endswith(".pdf") | u.contains(".pdf?") | _any_contains(u, PDF_URL_WORDS) | has_pdf_icon
+    return u.endswith(".pdf") | u.contains(".pdf?") | u.contains("docserver")
+
+
+def is_pdf_link(url: Column, has_pdf_icon: Column) -> Column:
+    """Pdf profile: a strict link, a download word in the URL, or a PDF icon."""
+    return is_strict_link(url) | _any_contains(F.lower(url), PDF_URL_WORDS) | has_pdf_icon
 
 
 def has_bid_number(label: Column, href: Column) -> Column:
@@ -138,10 +143,15 @@ def bid_number_links(anchor_rows: DataFrame) -> DataFrame:
 
 
 def pdf_links(anchor_rows: DataFrame) -> DataFrame:
-    """Strict-profile links, first per page and URL."""
+    """Pdf-profile links, first per page and URL."""
     return first_per_url(anchor_rows.filter(is_pdf_link(F.col("url"), F.col("has_pdf_icon"))))
 
 
+def strict_links(anchor_rows: DataFrame) -> DataFrame:
+    """Strict-profile links, first per page and URL."""
+    return first_per_url(anchor_rows.filter(is_strict_link(F.col("url"))))
+
+
 def resolved_extension(url: Column) -> Column:
     """``.<ext>`` of the URL's last path segment (before ``?``) if a document type, else ``.pdf``."""
     last = F.regexp_extract(F.regexp_replace(url, r"\?.*$", ""), r"([^/]*)$", 1)

@@ -34,12 +34,11 @@ def read_source(df: DataFrame, source_name: str | None) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table as Parquet, replacing what is at ``path``.
+    """Write a table as Parquet to a new ``path``; an existing one is an error, never replaced.
 
-    Callers write each new table version to a new path and switch readers to
-    it, never over the path being read.
+    Callers write each new table version to a new path and switch readers to it.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

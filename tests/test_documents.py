@@ -21,7 +21,8 @@ def _zip(files: dict[str, str]) -> bytes:
 
 
 DOCX = _zip({"word/document.xml": f'<w:document xmlns:w="{W}"><w:body><w:p><w:r><w:t>Scope</w:t></w:r>'
-             f'<w:r><w:t> of work</w:t></w:r></w:p><w:p><w:r><w:t>Pricing</w:t></w:r></w:p></w:body></w:document>'})
+             f'<w:r><w:t> of work</w:t></w:r></w:p><w:p><w:r><w:t>Pricing</w:t></w:r></w:p>'
+             f'<w:tbl><w:tr><w:tc><w:p><w:r><w:t>cell</w:t></w:r></w:p></w:tc></w:tr></w:tbl></w:body></w:document>'})
 XLSX = _zip({
     "xl/sharedStrings.xml": f'<sst xmlns="{S}"><si><t>Item</t></si><si><t>Price</t></si></sst>',
     "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{S}"><sheetData><row><c t="s"><v>0</v></c><c t="s"><v>1</v></c></row>'

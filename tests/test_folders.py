@@ -45,7 +45,11 @@ def test_match_file_links_by_page_name_then_bid_urls(spark, tmp_path):
         "path string, length long",
     ).withColumn("content", F.lit(b"x")).write.parquet(f"{d}/bid_files.parquet")
     page = '<a href="/files/36967/36967Q%26A%202.DOCX">Q&amp;A</a><a href="/files/36967/36967Q%26A%202.DOCX">again</a>'
-    spark.createDataFrame([("https://rfps.example.gov/view/1", page)], "url string, html string").write.parquet(
+    spark.createDataFrame([
+            ("https://rfps.example.gov/Admin/Rfp?rfpNumber=36967", page),
+            # Another number's page with a file of the same name: never linked to 36967.
+            ("https://rfps.example.gov/Admin/Rfp?rfpNumber=11111", '<a href="/files/x/36967Q%26A%202.docx">x</a>'),
+        ], "url string, html string").write.parquet(
         f"{d}/web_pages.parquet"
     )
     bid = {f.name: None for f in PAYLOAD_SCHEMA.fields} | {
@@ -120,7 +124,7 @@ def test_follow_pointer_pages_links_fallback_and_frontier(spark, tmp_path):
     spark.createDataFrame(texts, "path string, text string, status string").write.parquet(f"{d}/file_texts.parquet")
     pages = [
         ("https://a.example.gov/bid/1", '<a href="/f/x.PDF">X</a><a href="/f/x.PDF">again</a><a href="/about">About</a>', None),
-        ("https://b.example.gov/p?x=1", '<a href="/about">none here</a>', '<a href="/Download/7">get</a>'),
+        ("https://b.example.gov/p?x=1", '<a href="/about">none here</a>', '<a href="/Download/7">get</a><a href="/DocServer/8">get</a>'),
     ]
     spark.createDataFrame(pages, "url string, html string, rendered_html string").write.parquet(f"{d}/web_pages.parquet")
     got = sorted(
@@ -128,6 +132,6 @@ def test_follow_pointer_pages_links_fallback_and_frontier(spark, tmp_path):
     )
     assert got == [
         ("BidID_1", "https://a.example.gov/bid/1", "https://a.example.gov/f/x.PDF"),
-        ("BidID_1", "https://b.example.gov/p?x=1", "https://b.example.gov/Download/7"),
+        ("BidID_1", "https://b.example.gov/p?x=1", "https://b.example.gov/DocServer/8"),
         ("BidID_1", "https://c.example.gov/gone", None),
     ]

@@ -70,7 +70,16 @@ def test_document_links_broad_profile(spark):
     assert rows["https://portal.example.gov/files/21154/amend_0.PDF"].label == "Amendment 0"
 
 
-def test_strict_profile_numbering_and_names(spark):
+def test_strict_profile_is_narrower_than_the_pdf_profile(spark):
+    page = '<a href="/a.PDF">a</a><a href="/b.pdf?v=1">b</a><a href="/DocServer/3">c</a><a href="/download/4.zip">d</a>'
+    _, a = _anchor_frame(spark, page, "https://x.example.gov/")
+    assert [r.target_name for r in ops.plan_link_downloads(ops.strict_links(a)).orderBy("n").collect()] == [
+        "resolved_001_a.pdf", "resolved_002_b.pdf", "resolved_003_c.pdf",
+    ]
+    assert [r.target_name for r in ops.plan_link_downloads(ops.pdf_links(a)).orderBy("n").collect()][3:] == ["resolved_004_d.zip"]
+
+
+def test_pdf_profile_numbering_and_names(spark):
     _, a = _anchor_frame(spark)
     plan = ops.plan_link_downloads(ops.pdf_links(a)).orderBy("n").collect()
     assert [r.n for r in plan] == list(range(1, len(plan) + 1))
