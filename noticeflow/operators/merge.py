@@ -83,20 +83,13 @@ def merge(
         tk, bk = F.col(f"_t_{k}"), F.col(f"_b_{k}")
         eq = tk.eqNullSafe(bk) if null_safe else tk == bk
         cond = eq if cond is None else cond & eq
-    matched_rows = t.join(b, cond, "inner")
-    untouched = t.join(b.select(*[f"_b_{k}" for k in keys]), cond, "left_anti").select(
-        *t.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in b.schema.fields]
-    )
-    matched_keys = matched_rows.select(*[F.col(f"_b_{k}").alias(f"_m_{k}") for k in keys])
-    mcond = None
-    for k in keys:
-        bk, mk = F.col(f"_b_{k}"), F.col(f"_m_{k}")
-        eq = bk.eqNullSafe(mk) if null_safe else bk == mk
-        mcond = eq if mcond is None else mcond & eq
-    inserted_rows = b.join(matched_keys, mcond, "left_anti").select(
+    # One pass over the target for matched and untouched rows; inserts need only the keys both sides share.
+    updated = t.join(b, cond, "left")
+    shared_keys = t.select(*[f"_t_{k}" for k in keys]).join(b.select(*[f"_b_{k}" for k in keys]), cond, "left_semi")
+    inserted_rows = b.join(shared_keys, cond, "left_anti").select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in t.schema.fields], *b.columns
     )
-    joined = matched_rows.unionByName(untouched).unionByName(inserted_rows)
+    joined = updated.unionByName(inserted_rows)
 
     in_t = F.col("_t_in").isNotNull()
     in_b = F.col("_b_in").isNotNull()

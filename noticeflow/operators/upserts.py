@@ -139,7 +139,12 @@ def promote_notices(
 
 
 def _number_inserted(merged: DataFrame, prod: DataFrame, id_col: str, order: Sequence[str]) -> DataFrame:
-    """Give inserted rows ids above the table's current maximum (an empty table counts as 0)."""
+    """Give inserted rows ids above the table's current maximum (an empty table counts as 0).
+
+    A table without the id column is returned as it is.
+    """
+    if id_col not in prod.columns:
+        return merged
     max_id = prod.agg(F.max(id_col)).collect()[0][0] or 0
     inserted = merged.filter(F.col(ACTION) == "insert")
     others = merged.filter(F.col(ACTION) != "insert")
