@@ -101,9 +101,15 @@ def _paths(tokens: Column, trees: int, depth: Column | int) -> Column:
 
 
 def _nodes_to_links(rows: DataFrame, node: list[str], item: str) -> DataFrame:
-    """``a``, ``b``: each item of a node with the smallest one in it; nodes of one item give none."""
+    """Links ``a``, ``b`` that connect the items of each node; nodes of one item give none.
+
+    An item meets the smallest of each of its nodes, at most one a tree.  It is linked with the least of these
+    only, and so are the others, so a large group takes about one link an item and not one for each tree.
+    """
     least = rows.groupBy(*node).agg(F.min(item).alias("b"), F.max(item).alias("most")).filter(F.col("b") != F.col("most")).drop("most")
-    return rows.join(least, node).select(F.col(item).alias("a"), "b").filter(F.col("a") != F.col("b"))
+    met = rows.join(least, node).groupBy(F.col(item).alias("own")).agg(F.collect_set("b").alias("met"))
+    links = met.select(F.explode(F.array_union(F.array("own"), "met")).alias("a"), F.array_min("met").alias("b"))
+    return links.filter(F.col("a") != F.col("b")).distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
