@@ -170,12 +170,13 @@ def _comparable(members: DataFrame) -> DataFrame:
     trees.  What no token parts is nearly equal: it is dealt into groups, others in each tree, that each hold the node's first
     class, which connects them.
     """
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
-    members = members.join(sizes, "cluster")
-    small = members.filter(F.col("size") <= NODE_SIZE).select("digest", F.hex("cluster").alias("node"))
-    large = members.filter(F.col("size") > NODE_SIZE)
-    if large.isEmpty():
-        return small
+    sizes = cut_lineage(members.groupBy("cluster").agg(F.count("*").alias("size")).filter(F.col("size") > NODE_SIZE))
+    if sizes.isEmpty():
+        return members.select("digest", F.hex("cluster").alias("node"))
+    # Large clusters are few, so their members need not gather in one task to learn the size.
+    members = members.join(_few(sizes), "cluster", "left")
+    small = members.filter(F.col("size").isNull()).select("digest", F.hex("cluster").alias("node"))
+    large = members.filter(F.col("size").isNotNull())
     depth = (TOKENS + F.ceil(F.log2(F.col("size") / NODE_SIZE))).cast("int")
     paths = large.select("digest", "cluster", F.explode(_paths(F.col("tokens"), 2 * TREES, depth)).alias("path"))
     nodes = paths.groupBy("cluster", "path").agg(F.count("*").alias("size"), F.min("digest").alias("first")).filter("size > 1")
