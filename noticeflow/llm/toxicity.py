@@ -104,6 +104,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -
     rate = {k: min(1.0, per_label / n) for k, n in numbers.items()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     chosen = known.filter(~held_out() & (place < F.when(F.col("toxic") == 1, rate[1]).otherwise(rate[0])))
+    # The sample is small, so it goes to the texts; texts are not shuffled.
+    chosen = F.broadcast(chosen.limit(4 * per_label))
     labelled = docs.filter(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, "doc_id")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
