@@ -97,7 +97,14 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -
     About ``per_label`` documents of each label are used, chosen by a hash of their id.
     """
     known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
-    labelled = docs.filter(~held_out()).select("doc_id", "text").join(known, "doc_id")
+    known = known.filter(~held_out())
+    numbers = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    rate = {k: min(1.0, per_label / numbers.get(k, 1)) for k in range(LABELS)}
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    chosen = known.filter(place < F.when(F.col("label") == 1, rate[1]).otherwise(rate[0]))
+    # The sample is small, so it goes to the texts; texts are not shuffled.
+    chosen = F.broadcast(chosen.limit(2 * LABELS * per_label))
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
     rows = labelled_sample(labelled, "label", per_label, lambda texts: histograms(texts, _features, BITS))
     return train(list(zip(rows["ids"], rows["counts"], strict=True)), rows["label"].to_numpy().astype(int))
 
