@@ -6,8 +6,8 @@ A document is the set of its five-word shingles; two are linked if the sets have
 2. Independent trees branch the classes by selected minwise tokens.  Similar sets share a token as often as
    they are similar, so a linked pair stays together in some tree with near certainty, while
    documents that share one passage part on the way.
-3. Classes that meet in a node form a candidate cluster.  A small cluster is compared exhaustively on full sets.
-   A large one is branched further, by trees of its own, until its nodes are small.
+3. Classes that meet in a node form a candidate cluster, which is compared exhaustively on full sets.  A cluster too
+   large for one task is first compared in random groups, and then block by block wherever these left it unconnected.
 4. The confirmed links give the components.
 """
 
@@ -32,6 +32,9 @@ TREES, TOKENS = 18, 3
 # Classes that one task compares exhaustively.
 NODE_SIZE = 3000
 
+# Classes of a large cluster that all of its random groups hold, so that what is alike is connected across groups.
+SHARED = 16
+
 # Rows of ids that are broadcast to find texts or leave out copies; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
@@ -90,14 +93,9 @@ def _describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["n_shingles", "digest", "tokens"])
 
 
-def _paths(tokens: Column, trees: int, depth: Column | int) -> Column:
-    """The node of each tree that a class comes to after ``depth`` tokens.
-
-    Each tree takes the tokens in another order, so deeper nodes use tokens that other trees began with.
-    """
-    begin = [(TOKENS * t + t // TREES) % (TREES * TOKENS) + 1 for t in range(trees)]
-    own = [F.slice(F.concat(F.slice(tokens, b, TREES * TOKENS), tokens), 1, depth) for b in begin]
-    return F.array(*[F.xxhash64(F.lit(t), path) for t, path in enumerate(own)])
+def _paths(tokens: Column) -> Column:
+    """The node of each tree that a class comes to."""
+    return F.array(*[F.xxhash64(F.lit(t), F.slice(tokens, TOKENS * t + 1, TOKENS)) for t in range(TREES)])
 
 
 def _nodes_to_links(rows: DataFrame, node: list[str], item: str) -> DataFrame:
@@ -135,10 +133,10 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def compare_node(node: pd.DataFrame) -> pd.DataFrame:
-    """All links that connect the classes (``digest``, ``text``) of one node, as ``a`` and ``b``.
+    """All links that connect the classes (``digest``, ``text``, ``label``) of one node, as ``a`` and ``b``.
 
-    Every pair with a common shingle is compared on full sets.  Links inside what is already connected
-    are left out.
+    Every pair with a common shingle is compared on full sets.  Links inside what is already connected, by an
+    equal ``label`` or by earlier links, are left out.
     """
     shingler = Shingler()
     digests, sets = node["digest"].tolist(), [shingler(t) for t in node["text"]]
@@ -148,10 +146,16 @@ def compare_node(node: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(codes, kind="stable")
     owners = owner[order]
     begin = np.searchsorted(codes[order], np.arange(codes.max() + 2))
-    label, links, at = np.arange(len(sets)), [], 0
+    ends = np.cumsum(sizes)
+    label, links, hub = pd.factorize(node["label"])[0], [], None
     for i, size in enumerate(sizes):
-        own = codes[at : at + size]
-        at += size
+        if i == SHARED:
+            hub = np.bincount(label).argmax()
+            hub = int(np.flatnonzero(label == hub)[0])
+        # Two classes connected with the hub need no comparison; any other class is compared with all.
+        if hub is not None and label[i] == label[hub]:
+            continue
+        own = codes[ends[i] - size : ends[i]]
         shared = np.concatenate([owners[begin[c] : begin[c + 1]] for c in own])
         common = np.bincount(shared, minlength=len(sets))
         similar = 100 * common >= SIMILARITY * (size + sizes - common)
@@ -162,29 +166,54 @@ def compare_node(node: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"])
 
 
-def _comparable(members: DataFrame) -> DataFrame:
-    """``digest`` and ``node`` so that every node is small enough for one task.
+def _grouped(members: DataFrame) -> DataFrame:
+    """``node``, ``digest`` and ``label``: small clusters as they are, large ones dealt into random groups.
 
-    ``members`` has ``digest``, ``tokens`` and ``cluster``.  Small clusters are nodes as they are.  The
-    larger a cluster, the more tokens its own trees take at once, and there are twice as many of these
-    trees.  What no token parts is nearly equal: it is dealt into groups, others in each tree, that each hold the node's first
-    class, which connects them.
+    ``members`` has ``digest``, ``cluster`` and ``size``, which is NULL for small clusters.
     """
+    groups = F.ceil(F.col("size") / F.lit(max(1, NODE_SIZE - SHARED))).cast("long")
+    everywhere = F.pmod(F.xxhash64(F.lit("shared"), "digest"), F.col("size")) < SHARED
+    own = F.array(F.pmod(F.xxhash64("digest"), groups))
+    group = F.when(F.col("size").isNull(), F.array(F.lit(0).cast("long"))).when(everywhere, F.sequence(F.lit(0).cast("long"), groups - 1)).otherwise(own)
+    dealt = members.select("digest", "cluster", F.explode(group).alias("group"))
+    return dealt.select(F.concat_ws("/", F.hex("cluster"), "group").alias("node"), "digest", F.col("digest").alias("label"))
+
+
+def _unconnected(large: DataFrame, labels: DataFrame) -> DataFrame:
+    """``node``, ``digest`` and ``label`` so that any two classes of a large cluster with different labels meet.
+
+    A label with many classes has blocks of its own, all others of the cluster share blocks.  Each two blocks
+    are a node, except those of one label, so a cluster that is connected already costs nothing more.
+    """
+    half = max(1, NODE_SIZE // 2)
+    rows = large.select("digest", "cluster").join(labels.withColumnRenamed("item", "digest"), "digest", "left")
+    rows = cut_lineage(rows.withColumn("label", F.coalesce("label", "digest")))
+    wide = rows.groupBy("cluster", "label").agg(F.count("*").alias("n")).filter(F.col("n") > half).select("label", F.col("label").alias("own"))
+    rows = rows.join(_few(wide), "label", "left").withColumn("own", F.coalesce(F.hex("own"), F.lit("")))
+    parts = rows.groupBy("cluster", "own").agg(F.ceil(F.count("*") / half).cast("long").alias("parts"))
+    rows = rows.join(_few(parts), ["cluster", "own"]).withColumn("block", F.concat_ws("/", "own", F.pmod(F.xxhash64("digest"), F.col("parts"))))
+    blocks = parts.select("cluster", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("k"))
+    blocks = cut_lineage(blocks.select("cluster", "own", F.concat_ws("/", "own", "k").alias("block")))
+    other = blocks.select("cluster", F.col("own").alias("other_own"), F.col("block").alias("other"))
+    pairs = blocks.join(other, "cluster").filter((F.col("own") != F.col("other_own")) | (F.col("own") == ""))
+    node = F.concat_ws("+", F.hex("cluster"), F.least("block", "other"), F.greatest("block", "other"))
+    return rows.join(pairs.select("cluster", "block", node.alias("node")), ["cluster", "block"]).select("node", "digest", "label")
+
+
+def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that connect all similar classes of each cluster; ``members`` has ``digest`` and ``cluster``."""
+
+    def compare(nodes: DataFrame) -> DataFrame:
+        rows = texts.join(nodes, "digest").select("node", "digest", "text", "label")
+        return cut_lineage(rows.groupBy("node").applyInPandas(compare_node, "a binary, b binary"))
+
     sizes = cut_lineage(members.groupBy("cluster").agg(F.count("*").alias("size")).filter(F.col("size") > NODE_SIZE))
-    if sizes.isEmpty():
-        return members.select("digest", F.hex("cluster").alias("node"))
     # Large clusters are few, so their members need not gather in one task to learn the size.
     members = members.join(_few(sizes), "cluster", "left")
-    small = members.filter(F.col("size").isNull()).select("digest", F.hex("cluster").alias("node"))
-    large = members.filter(F.col("size").isNotNull())
-    depth = (TOKENS + F.ceil(F.log2(F.col("size") / NODE_SIZE))).cast("int")
-    paths = large.select("digest", "cluster", F.explode(_paths(F.col("tokens"), 2 * TREES, depth)).alias("path"))
-    nodes = paths.groupBy("cluster", "path").agg(F.count("*").alias("size"), F.min("digest").alias("first")).filter("size > 1")
-    groups = F.ceil(F.col("size") / (NODE_SIZE - 1)).cast("long")
-    dealt = paths.join(nodes, ["cluster", "path"]).withColumn("groups", groups).withColumn("group", F.pmod(F.xxhash64("digest", "path"), F.col("groups")))
-    firsts = nodes.select("cluster", "path", F.col("first").alias("digest"), F.explode(F.sequence(F.lit(0).cast("long"), groups - 1)).alias("group"))
-    dealt = dealt.select("cluster", "path", "digest", "group").union(firsts.select("cluster", "path", "digest", "group")).distinct()
-    return small.union(dealt.select("digest", F.concat_ws("/", F.hex("cluster"), "path", "group").alias("node")))
+    links = compare(_grouped(members))
+    if sizes.isEmpty():
+        return links
+    return links.union(compare(_unconnected(members.filter(F.col("size").isNotNull()), connected(links))))
 
 
 def _few(rows: DataFrame) -> DataFrame:
@@ -206,7 +235,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc_id", "text_key"))
     classes = described.filter("n_shingles > 0").groupBy("digest").agg(first.alias("first"), F.first("tokens").alias("tokens"), F.min("doc_id").alias("least_id"))
     classes = cut_lineage(classes)
-    paths = classes.select("digest", F.explode(_paths(F.col("tokens"), TREES, TOKENS)).alias("path"))
+    paths = classes.select("digest", F.explode(_paths(F.col("tokens"))).alias("path"))
     clusters = connected(_nodes_to_links(paths, ["path"], "digest"))
     members = classes.join(clusters.select(F.col("item").alias("digest"), F.col("label").alias("cluster")), "digest")
     members = cut_lineage(members)
@@ -215,11 +244,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         _few(places).alias("p"), F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("t.text_key") == F.col("p.text_key"))
     )
     texts = texts.groupBy("p.digest").agg(F.first("t.text").alias("text"))  # a repeated row counts once
-    links = (
-        texts.join(_comparable(members.select("digest", "tokens", "cluster")), "digest").select("node", "digest", "text")
-        .groupBy("node").applyInPandas(compare_node, "a binary, b binary")
-    )
-    labels = connected(cut_lineage(links))
+    labels = connected(_links(members.select("digest", "cluster"), texts))
     joined = classes.select("digest", "least_id").join(labels.withColumnRenamed("item", "digest"), "digest", "left")
     joined = joined.withColumn("label", F.coalesce("label", "digest"))
     components = joined.groupBy("label").agg(F.min("least_id").alias("component_id"))

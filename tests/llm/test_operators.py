@@ -133,6 +133,22 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
         assert found == dict(enumerate(label))
 
 
+def test_pairs_at_the_threshold_are_found_in_a_large_sparse_cluster(spark, monkeypatch):
+    """Made-up texts that share a passage, far too many for one node; each is similar to its partner only."""
+    rng = random.Random(7)
+    passage = [f"p{k}" for k in range(120)]
+    texts = []
+    for i in range(300):
+        own = [f"w{i}_{k}" for k in range(80)]
+        texts += [" ".join(passage + own), " ".join(passage + own[:54] + [f"v{i}_{k}" for k in range(26)])]
+    ids = list(range(len(texts)))
+    rng.shuffle(ids)
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "NODE_SIZE", 20)
+    found = {r.doc_id: r.component_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert found == {d: min(ids[i - i % 2], ids[i - i % 2 + 1]) for i, d in enumerate(ids)}
+
+
 def test_secrets_are_masked_and_look_alikes_stay(spark):
     trees = secrets.train_forest(secrets.made_up_findings(spark, 3000))
     token = "9f8a7c6d5e4b3a2910f8e7d6c5b4a39281706f5e"
