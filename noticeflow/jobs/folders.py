@@ -124,7 +124,8 @@ def match_file_links(spark: SparkSession, data_dir: str) -> DataFrame:
     returned once with a NULL URL.  ``rank`` orders a file's URLs.
     """
     files = rfp_files(spark, data_dir).withColumn("name_key", match_name(F.col("file_name")))
-    pages = table(spark, data_dir, "web_pages", "url", "html")
+    # Detail pages are stored apart from the other pages; one met among those counts too.
+    pages = table(spark, data_dir, "rfp_pages", "url", "html").unionByName(table(spark, data_dir, "web_pages", "url", "html"))
     links = page_file_links(pages).groupBy("folder", "name_key", "link_url").agg(
         F.min(F.struct("page_url", "pos")).alias("_first")
     )

@@ -45,8 +45,10 @@ def test_match_file_links_by_page_name_then_bid_urls(spark, tmp_path):
         "path string, length long",
     ).withColumn("content", F.lit(b"x")).write.parquet(f"{d}/bid_files.parquet")
     page = '<a href="/files/36967/36967Q%26A%202.DOCX">Q&amp;A</a><a href="/files/36967/36967Q%26A%202.DOCX">again</a>'
+    spark.createDataFrame([("https://rfps.example.gov/Admin/Rfp?rfpNumber=36967", page)], "url string, html string").write.parquet(
+        f"{d}/rfp_pages.parquet"
+    )
     spark.createDataFrame([
-            ("https://rfps.example.gov/Admin/Rfp?rfpNumber=36967", page),
             # Another number's page with a file of the same name: never linked to 36967.
             ("https://rfps.example.gov/Admin/Rfp?rfpNumber=11111", '<a href="/files/x/36967Q%26A%202.docx">x</a>'),
         ], "url string, html string").write.parquet(
@@ -72,6 +74,7 @@ def test_match_file_links_by_page_name_then_bid_urls(spark, tmp_path):
     assert report["36967"].scraped_from_website == "https://rfps.example.gov"
     assert [f.file_name for f in report["36967"].downloaded_files] == ["36967Q&A 2.docx", "36967rfp00.pdf"]
     flat = {r.file_name: r for r in flatten_mapping_report(spark, d).collect()}
+    assert flat["36967Q&A 2.docx"].source_url == "https://rfps.example.gov/files/36967/36967Q%26A%202.DOCX"
     assert flat["36967rfp00.pdf"].source_url == "https://srm.example.gov/form.pdf"
     assert flat["36967rfp00.pdf"].target_path == "notices/40952/36967rfp00.pdf"
     assert flat["other.pdf"].source_url is None and flat["other.pdf"].target_path == "notices/rfp_11111/other.pdf"
