@@ -14,14 +14,8 @@ from pyspark.sql import functions as F
 
 from noticeflow.runtime import cut_lineage
 
-# The most common words of each language.
-COMMON_WORDS = {
-    "en": "the of and to in is that for it as was with",
-    "de": "der die und in den von zu das mit ist nicht ein",
-    "fr": "de la le et les des en un une du que est",
-    "es": "de la que el en y los se del las un por",
-}
-_WORDS = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
+# The most common words of a language describe it; each makes up at least this share of all its words.
+COMMON_WORDS, LEAST_SHARE = 12, 0.005
 
 # Texts of fewer words say too little about their distribution, and fail anyway.
 LEAST_WORDS = 50
@@ -61,16 +55,42 @@ def _same(windows: Column, placed: Column, neighbour: Column) -> Column:
     return F.coalesce(alike & (F.get(windows, _place(placed)) == F.get(windows, _place(neighbour))), F.lit(False))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.translate(text, _WHITE[1:], " " * 5), " "), "")
+
+
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The most common words of each language, from all documents that name theirs.
+
+    Only words of letters count.  A language whose words are all rare, or not parted by spaces, has none.
+    """
+    if "lang" not in docs.columns:
+        return {}
+    words = docs.filter(F.col("lang").isNotNull()).select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    counts = words.groupBy("lang", "word").count()
+    counts = cut_lineage(counts)
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    often = counts.join(F.broadcast(totals), "lang").filter((F.col("count") >= LEAST_SHARE * F.col("total")) & F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+    found: dict[str, list[str]] = {}
+    # At most 1 / LEAST_SHARE rows per language.
+    for r in sorted(often.collect(), key=lambda r: (-r["count"], r["word"])):
+        own = found.setdefault(r["lang"], [])
+        if len(own) < COMMON_WORDS:
+            own.append(r["word"])
+    return found
+
+
+def text_statistics(docs: DataFrame, common: list[str] | None = None) -> DataFrame:
     """Counts of every whole text, one row per row of ``docs``; a NULL text counts as an empty one.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` are the base
-    counts, ``characters`` and ``common`` the two histograms.  ``lang`` is kept for the references.
+    counts, ``characters`` and ``common`` (uses of each of the given words) the two histograms.  ``lang`` is kept for the references.
     """
+    common = common or []
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
     text, words, windows = F.col("text"), F.col("words"), F.col("windows")
     split = docs.select("doc_id", lang.alias("lang"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "words", F.array_remove(F.split(F.translate("text", _WHITE[1:], " " * 5), " "), "")
+        "words", _words(F.col("text"))
     )
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_WHITE}]"))
     size = F.length(text).cast("long")
@@ -80,7 +100,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         (size - _without(text, _SYMBOLS)).alias("n_symbols"),
         lines.alias("lines"), size.alias("size"), (F.octet_length(text) - size).alias("wide"),
         (size - _without(text, r".,;:!?'\"()-")).alias("marks"), (size - _without(text, "0-9")).alias("digits"),
-        F.concat(F.lit(" "), F.array_join(F.filter(words, lambda w: w.isin(_WORDS)), "  "), F.lit(" ")).alias("used"),
+        F.concat(F.lit(" "), F.array_join(F.filter(words, lambda w: w.isin(common)), "  "), F.lit(" ")).alias("used"),
         _windows(words).alias("windows"),
     )
     # Most short texts repeat nothing, which their distinct windows tell without sorting.
@@ -94,7 +114,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         places, F.struct(F.lit(0).alias("covered"), F.lit(-3).alias("last")),
         lambda a, p: F.struct((a["covered"] + F.least(p - a["last"], F.lit(3))).alias("covered"), p.alias("last")),
     )["covered"]
-    in_words = [(F.length("used") - F.length(F.replace("used", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in _WORDS]
+    in_words = [(F.length("used") - F.length(F.replace("used", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in common]
     letters = F.col("word_chars") - F.col("wide") - F.col("marks") - F.col("digits") - F.col("n_symbols")
     characters = [F.greatest(letters, F.lit(0)), "wide", "marks", "digits", "n_symbols", F.col("size") - F.col("word_chars")]
     return counted.select(
@@ -102,18 +122,18 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         F.array(*[(F.col(c) if isinstance(c, str) else c).cast("double") for c in characters]).alias("characters"),
-        F.array(*[c.cast("double") for c in in_words]).alias("common"),
+        F.array(*[c.cast("double") for c in in_words]).cast("array<double>").alias("common"),
     )
 
 
-def language_references(statistics: DataFrame) -> DataFrame:
+def language_references(statistics: DataFrame, n_common: int) -> DataFrame:
     """Per language, the mean histograms of its documents that have enough words: one row each."""
     def shares(name: str, size: int) -> Column:
         total = F.sum(F.aggregate(name, F.lit(0.0), lambda a, x: a + x))
         return F.array(*[F.coalesce(F.sum(F.get(name, F.lit(i))) / F.when(total > 0, total), F.lit(0.0)) for i in range(size)])
 
     long_enough = statistics.filter(F.col("lang").isNotNull() & (F.col("n_words") >= LEAST_WORDS))
-    return long_enough.groupBy("lang").agg(shares("characters", 6).alias("characters"), shares("common", len(_WORDS)).alias("common"))
+    return long_enough.groupBy("lang").agg(shares("characters", 6).alias("characters"), shares("common", n_common).cast("array<double>").alias("common"))
 
 
 def _distance(histogram: Column, total: Column, reference: list[float]) -> Column:
@@ -131,21 +151,23 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     """Per document the base counts, ``base_failed``, ``distance_characters``, ``distance_words`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated three-word windows.  Other
-    documents are kept if some language is near in both histograms.  Without any language to compare
+    documents are kept if some language is near in both histograms, or in characters if it has no common words.  Without any language to compare
     with (no document has ``lang``), only the base rules decide.  NULL and empty texts have no words and
     fail; repeated rows are each judged; other columns are ignored.
     """
     totals = {f"n_{name}": F.aggregate(name, F.lit(0.0), lambda a, x: a + x) for name in ("characters", "common")}
-    statistics = cut_lineage(text_statistics(docs).withColumns(totals))
-    references = language_references(statistics).collect()  # one row per language
+    of_language = common_words(docs)
+    common = sorted({w for words in of_language.values() for w in words})
+    statistics = cut_lineage(text_statistics(docs, common).withColumns(totals))
+    references = language_references(statistics, len(common)).collect()  # one row per language
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     distances = [
-        F.struct(_distance(F.col("characters"), F.col("n_characters"), r["characters"]).alias("characters"), _distance(F.col("common"), F.col("n_common"), r["common"]).alias("words"))
+        F.struct(_distance(F.col("characters"), F.col("n_characters"), r["characters"]).alias("characters"), _distance(F.col("common"), F.col("n_common"), r["common"]).alias("words") if r["lang"] in of_language else F.lit(None).cast("double").alias("words"))
         for r in references
     ]
     none = F.array().cast("array<struct<characters:double,words:double>>")
     judged = statistics.withColumn("distances", F.array(*distances) if distances else none)  # used several times, computed once
-    near = F.exists("distances", lambda d: (d["characters"] <= MOST_DISTANCE["characters"]) & (d["words"] <= MOST_DISTANCE["words"]))
+    near = F.exists("distances", lambda d: (d["characters"] <= MOST_DISTANCE["characters"]) & F.coalesce(d["words"] <= MOST_DISTANCE["words"], F.lit(True)))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
         (~base_failed & (near if distances else F.lit(True))).alias("kept"),

@@ -180,6 +180,19 @@ def test_rule_counts_match_plain_python(spark):
         assert (r.n_dup_lines, r.n_repeat_words) == (len(lines) - len(set(lines)), len(again))
 
 
+def test_clean_texts_of_any_language_are_kept(spark):
+    """Made-up prose: Greek with common words, and a language whose words are all rare."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(40):
+        greek = [rng.choice(["και", "το", "να", "της", *("".join(rng.choices("αβγδεζηθ", k=6)) for _ in range(4))]) for _ in range(90)]
+        rare = ["".join(rng.choices("кмнопрст", k=7)) for _ in range(90)]
+        rows += [(2 * i, " ".join(greek), "el"), (2 * i + 1, " ".join(rare), "xx")]
+    rows.append((80, " ".join(f"{i}|&" for i in range(90)), None))
+    kept = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).filter("kept")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(80))
+
+
 def test_held_out_labels_are_predicted(labelled):
     labels = labelled.select("doc_id", "quality", "toxic")
     docs = labelled.drop("quality", "toxic")
