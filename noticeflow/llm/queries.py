@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.llm import (
-    bpe, decontamination, language, licenses, near_duplicates, quality_model, quality_rules, secrets, token_counts, toxicity,
+    alignment, bpe, decontamination, language, licenses, near_duplicates, quality_model, quality_rules, repeated_passages, secrets,
+    token_counts, toxicity,
 )
 from noticeflow.sources.tables import read_table
 
@@ -26,6 +27,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.round_trip_digests(read_table(spark, data_dir, "documents"), vocabulary_file())
 
 
+def piece_model_file() -> str:
+    """The sentence-piece model in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known licence texts and notices in every document."""
     return licenses.find_licenses(read_table(spark, data_dir, "documents"))
@@ -82,3 +88,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document, learned from ``labels.toxic``."""
     docs = read_table(spark, data_dir, "documents")
     return toxicity.score(docs, toxicity.fit(docs, read_table(spark, data_dir, "labels")))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that stand elsewhere too: its words, those removed and the digest of the rest."""
+    kept = repeated_passages.without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the sentence-piece tokens of every document correspond, with corpus-wide counts of their links."""
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), vocabulary_file(), piece_model_file())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
