@@ -153,9 +153,8 @@ def repair(turns: DataFrame) -> DataFrame:
     space, so such turns are deleted or get a role.  Turns without a ``conv_id`` are one conversation; an empty table
     gives no rows.  A result row holds a whole conversation, and so does the task that repairs it.
     """
-    said = F.struct(F.col("turn").cast("long"), *[F.coalesce(F.col(c), F.lit(" ")).alias(c) for c in ("role", "text")])
+    said = F.struct(F.col("turn").cast("long").alias("turn"), *[F.coalesce(F.col(c), F.lit(" ")).alias(c) for c in ("role", "text")])
     whole = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(F.sort_array(F.collect_list(said)).alias("said"))
-    columns = [F.transform("said", lambda t, c=c: t[c]).alias(c) for c in ("turn", "role", "text")]
 
     def repaired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [c.split()[0] for c in REPAIRED.split(", ")[1:]]
@@ -168,4 +167,4 @@ def repair(turns: DataFrame) -> DataFrame:
             out.insert(0, "conv_id", batch["conv_id"].astype("Int64").to_numpy())
             yield out
 
-    return whole.select("conv_id", *columns).mapInPandas(repaired, REPAIRED)
+    return whole.select("conv_id", "said.turn", "said.role", "said.text").mapInPandas(repaired, REPAIRED)
