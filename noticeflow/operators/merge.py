@@ -31,6 +31,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
 
 OVERWRITE = "overwrite"
 COALESCE = "coalesce"
@@ -38,6 +39,8 @@ COALESCE_NONBLANK = "coalesce_nonblank"
 KEEP = "keep"
 
 ACTION = "merge_action"  # insert | update | keep
+CHANGES = "merge_changes"  # what the merge changed in a matched row
+CHANGE_TYPE = "array<struct<column_name:string,old_value:string,new_value:string>>"
 
 
 class DuplicateKeyError(ValueError):
@@ -54,7 +57,14 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str = "batch") -> N
         raise DuplicateKeyError(f"duplicate key in {what}: {dup[0].asDict()}")
 
 
-def merge(
+def value_text(value: Column, data_type: DataType) -> Column:
+    """A value as text: timestamps with all six decimals, anything else as a cast gives it; NULL stays NULL."""
+    if isinstance(data_type, TimestampType):
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return value.cast("string")
+
+
+def merge_parts(
     target: DataFrame,
     batch: DataFrame,
     keys: Sequence[str],
@@ -63,68 +73,68 @@ def merge(
     insert_values: Mapping[str, Column] | None = None,
     null_safe: bool = False,
     with_action: bool = False,
-) -> DataFrame:
-    """Upsert ``batch`` into ``target``; returns the new table with ``target``'s columns.
+    with_changes: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert ``batch`` into ``target``: the table's rows after the merge, and the rows to insert.
 
     ``keys`` must be unique in ``batch`` (callers deduplicate first or call
     ``require_unique``).  Batch columns that the table lacks are ignored.
-    With ``null_safe`` two NULL key values match each other.
+    With ``null_safe`` two NULL key values match each other.  With
+    ``with_changes`` the first part lists in ``merge_changes`` the columns
+    with a policy whose value the merge changes, as text.
     """
     policies = dict(policies or {})
     stamps = dict(stamps or {})
     insert_values = dict(insert_values or {})
-    tcols = target.columns
-    shared = [c for c in batch.columns if c in tcols]
+    shared = [c for c in batch.columns if c in target.columns]
 
-    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in tcols], F.lit(True).alias("_t_in"))
+    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns], F.lit(True).alias("_t_in"))
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in shared], F.lit(True).alias("_b_in"))
     cond = None
     for k in keys:
         tk, bk = F.col(f"_t_{k}"), F.col(f"_b_{k}")
         eq = tk.eqNullSafe(bk) if null_safe else tk == bk
         cond = eq if cond is None else cond & eq
-    # One pass over the target for matched and untouched rows; inserts need only the keys both sides share.
-    updated = t.join(b, cond, "left")
-    shared_keys = t.select(*[f"_t_{k}" for k in keys]).join(b.select(*[f"_b_{k}" for k in keys]), cond, "left_semi")
-    inserted_rows = b.join(shared_keys, cond, "left_anti").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in t.schema.fields], *b.columns
-    )
-    joined = updated.unionByName(inserted_rows)
-
-    in_t = F.col("_t_in").isNotNull()
-    in_b = F.col("_b_in").isNotNull()
-    matched = in_t & in_b
+    matched = F.col("_b_in").isNotNull()
 
-    out = []
-    for c in tcols:
+    kept, inserted, changes = [], [], []
+    for field in target.schema.fields:
+        c = field.name
         tv = F.col(f"_t_{c}")
-        bv = F.col(f"_b_{c}") if c in shared else F.lit(None).cast(target.schema[c].dataType)
-        inserted = insert_values.get(c, bv)
-        if c in keys:
-            value = F.when(in_t, tv).otherwise(bv)
-        elif c in stamps:
-            value = F.when(matched, stamps[c]).when(in_t, tv).otherwise(inserted)
+        bv = F.col(f"_b_{c}") if c in shared else F.lit(None).cast(field.dataType)
+        policy = policies.get(c, KEEP) if c in shared and c not in keys else KEEP
+        if c in stamps and c not in keys:
+            value = F.when(matched, stamps[c]).otherwise(tv)
+        elif policy == OVERWRITE:
+            value = F.when(matched, bv).otherwise(tv)
+        elif policy == COALESCE:
+            value = F.coalesce(bv, tv)
+        elif policy == COALESCE_NONBLANK:
+            value = F.when(bv.isNull() | F.coalesce(bv.cast("string") == "", F.lit(False)), tv).otherwise(bv)
         else:
-            policy = policies.get(c, KEEP)
-            if policy == OVERWRITE and c in shared:
-                on_match = bv
-            elif policy == COALESCE and c in shared:
-                on_match = F.coalesce(bv, tv)
-            elif policy == COALESCE_NONBLANK and c in shared:
-                blank = bv.cast("string") == F.lit("")
-                on_match = F.when(bv.isNull() | F.coalesce(blank, F.lit(False)), tv).otherwise(bv)
-            else:
-                on_match = tv
-            value = F.when(matched, on_match).when(in_t, tv).otherwise(inserted)
-        out.append(value.cast(target.schema[c].dataType).alias(c))
+            value = tv
+        kept.append(value.cast(field.dataType).alias(c))
+        inserted.append((bv if c in keys else insert_values.get(c, bv)).cast(field.dataType).alias(c))
+        if policy != KEEP and c not in stamps:
+            texts = [value_text(v.cast(field.dataType), field.dataType) for v in (tv, value)]
+            changes.append(F.struct(F.lit(c).alias("column_name"), texts[0].alias("old_value"), texts[1].alias("new_value")))
     if with_action:
-        out.append(
-            F.when(matched, F.lit("update"))
-            .when(in_t, F.lit("keep"))
-            .otherwise(F.lit("insert"))
-            .alias(ACTION)
-        )
-    return joined.select(*out)
+        kept.append(F.when(matched, F.lit("update")).otherwise(F.lit("keep")).alias(ACTION))
+        inserted.append(F.lit("insert").alias(ACTION))
+    if with_changes:
+        listed = F.filter(F.array(*changes), lambda v: ~v["old_value"].eqNullSafe(v["new_value"])) if changes else F.array()
+        kept.append(F.when(matched, listed).otherwise(F.array()).cast(CHANGE_TYPE).alias(CHANGES))
+    # One pass over the target for matched and untouched rows; inserts need only the keys both sides share.
+    shared_keys = t.select(*[f"_t_{k}" for k in keys]).join(b.select(*[f"_b_{k}" for k in keys]), cond, "left_semi")
+    return t.join(b, cond, "left").select(*kept), b.join(shared_keys, cond, "left_anti").select(*inserted)
+
+
+def merge(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], policies: Mapping[str, str] | None = None, **options
+) -> DataFrame:
+    """The new table state after upserting ``batch`` into ``target``; options as for ``merge_parts``."""
+    kept, inserted = merge_parts(target, batch, keys, policies, **options)
+    return kept.unionByName(inserted)
 
 
 def last_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

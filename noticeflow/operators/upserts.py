@@ -18,6 +18,7 @@ from noticeflow.operators.merge import (
     COALESCE_NONBLANK,
     OVERWRITE,
     merge,
+    merge_parts,
     require_unique,
 )
 from noticeflow.operators.ordering import number_rows
@@ -102,6 +103,7 @@ def promote_notices(
     number_inserts: bool = True,
     with_action: bool = False,
     blank_is_null: bool = False,
+    with_changes: bool = False,
 ) -> DataFrame:
     """Merge staged notices of ``source`` (all when None) into production.
 
@@ -111,7 +113,7 @@ def promote_notices(
     above the current maximum, numbered in key order.  Duplicate staged keys
     raise ``DuplicateKeyError``.  With ``blank_is_null`` a staged ``''`` does
     not replace production's value either (a failed upload cannot blank a
-    good URL).
+    good URL).  ``with_changes`` adds ``merge_changes``, NULL for inserted rows.
     """
     batch = staging if source is None else staging.filter(F.col("source_name") == source)
     shared = shared_notice_columns(staging, prod)
@@ -123,33 +125,29 @@ def promote_notices(
         for c in shared
         if c not in PRESERVED_NOTICE_COLUMNS and c not in ("global_notice_id", "modified_on")
     }
-    merged = merge(
+    kept, inserted = merge_parts(
         prod,
         batch,
         ["global_notice_id"],
         policies=policies,
         stamps={"modified_on": _ts(now)},
-        with_action=True,
+        with_action=with_action,
+        with_changes=with_changes,
     )
     if number_inserts:
-        merged = _number_inserted(merged, prod, "id", ["global_notice_id"])
-    if not with_action:
-        merged = merged.drop(ACTION)
-    return merged
+        inserted = _number_inserted(inserted, prod, "id", ["global_notice_id"])
+    return kept.unionByName(inserted, allowMissingColumns=True)
 
 
-def _number_inserted(merged: DataFrame, prod: DataFrame, id_col: str, order: Sequence[str]) -> DataFrame:
+def _number_inserted(inserted: DataFrame, prod: DataFrame, id_col: str, order: Sequence[str]) -> DataFrame:
     """Give inserted rows ids above the table's current maximum (an empty table counts as 0).
 
-    A table without the id column is returned as it is.
+    Rows of a table without the id column are returned as they are.
     """
     if id_col not in prod.columns:
-        return merged
+        return inserted
     max_id = prod.agg(F.max(id_col)).collect()[0][0] or 0
-    inserted = merged.filter(F.col(ACTION) == "insert")
-    others = merged.filter(F.col(ACTION) != "insert")
-    numbered = number_rows(inserted.drop(id_col), list(order), start=max_id + 1, name=id_col)
-    return others.unionByName(numbered.select(*merged.columns))
+    return number_rows(inserted.drop(id_col), list(order), start=max_id + 1, name=id_col).select(*inserted.columns)
 
 
 def promote_docs(
@@ -177,9 +175,8 @@ def promote_docs(
     fill = COALESCE_NONBLANK if blank_is_null else COALESCE
     policies = {"notice_id": OVERWRITE, **{c: fill for c in PROMOTED_DOC_COALESCE}}
     keys = ["global_notice_id", "file_name"]
-    merged = merge(prod, batch, keys, policies=policies, stamps={"updated_at": _ts(now)}, with_action=True)
-    merged = _number_inserted(merged, prod, "id", keys)
-    return merged if with_action else merged.drop(ACTION)
+    kept, inserted = merge_parts(prod, batch, keys, policies=policies, stamps={"updated_at": _ts(now)}, with_action=with_action)
+    return kept.unionByName(_number_inserted(inserted, prod, "id", keys))
 
 
 def number_missing_ids(rows: DataFrame, order: Sequence[str]) -> DataFrame:
