@@ -21,7 +21,7 @@ MINUTE_FORMAT = "yyyy-M-d H:m"
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space of every kind (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
 
 
 def portal_date(c: Column) -> Column:

@@ -17,6 +17,10 @@ _S = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _R = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 
 
+# A cell may be as long as its file.
+csv.field_size_limit(2**31 - 1)
+
+
 def _text_of(body: bytes) -> str:
     try:
         return body.decode("utf-8")

@@ -140,19 +140,19 @@ def visible_text(html: str | None) -> str:
     return "\n".join(t for t in parts if t)
 
 
-def anchors(page_url: str, html: str | None) -> list[tuple[int, str, str, str, bool]]:
+def anchors(page_url: str, html: str | None, strip: bool = False) -> list[tuple[int, str, str, str, bool]]:
     """Every ``a`` element with an ``href``, in document order.
 
     Returns ``(pos, label, href, url, has_pdf_icon)``: ``pos`` from 1, the
     label is the anchor's text nodes each stripped and joined, ``href`` the
     decoded attribute value as written and ``url`` the href resolved against
-    the page URL.
+    the page URL; with ``strip``, white space around the href is dropped first.
     """
     out = []
     for i, a in enumerate(_parse(html).anchors, start=1):
         label = "".join(s.strip() for s in a.parts)
         try:
-            url = urljoin(page_url or "", a.href)
+            url = urljoin(page_url or "", a.href.strip() if strip else a.href)
         except ValueError:
             url = a.href
         out.append((i, label, a.href, url, a.pdf_icon))

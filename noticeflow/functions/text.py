@@ -77,7 +77,9 @@ def pointer_columns(text: Column) -> dict[str, Column]:
     t = F.coalesce(text, F.lit(""))
     urls = resolver_urls(t)
     stripped = strip_ws(t)
-    without = F.aggregate(urls, stripped, lambda acc, u: F.replace(acc, u, F.lit("")))
+    # One URL may begin another, so the longest go first.
+    longest_first = F.transform(F.array_sort(F.transform(urls, lambda u: F.struct(-F.length(u), u.alias("url")))), lambda p: p["url"])
+    without = F.aggregate(longest_first, stripped, lambda acc, u: F.replace(acc, u, F.lit("")))
     residual = strip_ws(F.regexp_replace(without, r"(?U)\s+", " "))
     kw = keyword_count(t)
     pointer = (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.functions import strip_ws
+from noticeflow.functions.dates import PORTAL_DATE_PATTERN
 from noticeflow.jobs.common import DEFAULT_SOURCE, run_now, table
 from noticeflow.operators.normalize import (
     attachments_to_docs,
@@ -89,7 +90,7 @@ def award_totals_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     Amounts are summed per bid first, so the agency aggregate sees one row per bid.
     """
     raw = table(spark, data_dir, "portal_bids")
-    latest = latest_fetch(raw.select("BidID", "fetched_at", "BidDescription", "BidStatus", "Agency", "AwdVendor"))
+    latest = latest_fetch(raw)
     agency = F.upper(strip_ws(F.coalesce(F.col("Agency"), F.lit(""))))
     awards = F.coalesce(F.col("AwdVendor"), F.array())
     amount = F.aggregate(
@@ -145,7 +146,7 @@ def bid_award_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     exploded awards, reduced map-side; distinct counts are exact.
     """
     raw = table(spark, data_dir, "portal_bids")
-    latest = latest_fetch(raw.select("BidID", "fetched_at", "BidDescription", "BidStatus", "Agency", "AwdVendor"))
+    latest = latest_fetch(raw)
     awards = latest.select(
         "BidID",
         F.upper(strip_ws(F.coalesce(F.col("Agency"), F.lit("")))).alias("agency"),
@@ -157,3 +158,31 @@ def bid_award_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("agency").alias("agencies"),
         F.coalesce(F.sum("a.AwardAmount"), F.lit(0)).cast("decimal(38,2)").alias("total_award"),
     )
+
+
+def bid_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moved deadlines and added or withdrawn attachments between successive fetches of each bid.
+
+    Rows of a bid with the same fetch time are one fetch: its deadline is the
+    latest among them, its attachments all of theirs.  Fetches are numbered
+    over all bids and joined to the next number, so no task gathers the
+    history of a bid that is fetched very often.
+    """
+    raw = table(spark, data_dir, "portal_bids", "BidID", "fetched_at", "SubmissionDate", "Attachments")
+    millis = F.regexp_extract("SubmissionDate", PORTAL_DATE_PATTERN, 1).try_cast("long")
+    deadline = F.date_trunc("minute", F.timestamp_millis(millis))
+    ids = F.filter(F.transform(F.coalesce("Attachments", F.array()), lambda a: a["AttachmentID"]), lambda i: i.isNotNull())
+    # One row per attachment keeps the sets of a fetch with very many rows mergeable before the shuffle.
+    rows = raw.select("BidID", "fetched_at", deadline.alias("deadline"), F.explode_outer(ids).alias("attachment"))
+    fetches = rows.groupBy("BidID", "fetched_at").agg(F.max("deadline").alias("deadline"), F.collect_set("attachment").alias("attachments"))
+    numbered = number_rows(fetches, ["BidID", "fetched_at"], name="n")
+    before = numbered.select(
+        F.col("BidID").alias("_bid"), (F.col("n") + 1).alias("_next"), F.col("fetched_at").alias("from_at"),
+        F.col("deadline").alias("old_deadline"), F.col("attachments").alias("_old"),
+    )
+    pairs = numbered.join(before, (F.col("n") == F.col("_next")) & (F.col("BidID") == F.col("_bid"))).select(
+        F.col("BidID").alias("bid_id"), "from_at", F.col("fetched_at").alias("to_at"), "old_deadline", F.col("deadline").alias("new_deadline"),
+        F.array_sort(F.array_except("attachments", "_old")).alias("added"), F.array_sort(F.array_except("_old", "attachments")).alias("removed"),
+    )
+    moved = ~F.col("old_deadline").eqNullSafe(F.col("new_deadline"))
+    return pairs.filter(moved | (F.size("added") > 0) | (F.size("removed") > 0))

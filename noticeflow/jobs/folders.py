@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticeflow.functions import last_segment, match_name, origin, parent_name, percent_decode, rfp_number, url_name
 from noticeflow.functions.text import NUMBER_TOKEN_PATTERN
 from noticeflow.jobs.bids import latest_bids
-from noticeflow.jobs.common import table
+from noticeflow.jobs.common import table, write_reports
 from noticeflow.jobs.pages import RFP_DETAIL_MARKER, RFP_NUMBER_PATTERN
 from noticeflow.jobs.payload_urls import payload_urls
 from noticeflow.operators import pages as ops
@@ -27,9 +27,12 @@ from noticeflow.operators.normalize import bid_urls, latest_fetch
 from noticeflow.functions import file_ext, mime_type, quote_path
 from noticeflow.jobs.common import run_now
 from noticeflow.operators.folders import resolve_notices
+from noticeflow.operators.ordering import first_per_key
 from noticeflow.operators.uniqueness import insert_if_absent
-from noticeflow.runtime import work_path
+from noticeflow.operators.upserts import number_missing_ids
+from noticeflow.runtime import cut_lineage, work_path
 from noticeflow.source import DOCUMENT_STORE, STATE_IT_BUREAU
+from noticeflow.sources.files import RFP_TREE
 from noticeflow.sources.tables import write_table
 
 # The collected folder tree of the RFP portal.
@@ -99,18 +102,19 @@ def map_files_by_token(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def is_rfp_file(path: Column) -> Column:
+    """Whether a path ends in one of the file types of the RFP portal, in any case."""
+    return F.lower(path).rlike("(" + "|".join(e.replace(".", r"\.") for e in RFP_LINK_EXTENSIONS) + r")\z")
+
+
 def page_file_links(pages: DataFrame) -> DataFrame:
     """``folder, name_key, link_url``: every document link on the stored detail pages of RFP numbers.
 
     ``folder`` is the number in the page's URL; ``pos`` orders a page's links.
     """
     number = F.regexp_extract("url", RFP_NUMBER_PATTERN, 1)
-    anchors = ops.anchors(pages.filter(F.col("url").contains(RFP_DETAIL_MARKER) & (number != "")))
-    path = F.lower(ops.url_path(F.col("url")))
-    is_file = F.lit(False)
-    for e in RFP_LINK_EXTENSIONS:
-        is_file = is_file | path.endswith(e)
-    links = ops.first_per_url(anchors.filter(ops.usable_href(F.col("href")) & is_file))
+    anchors = ops.anchors(pages.filter(F.col("url").contains(RFP_DETAIL_MARKER) & (number != "")), strip=True)
+    links = ops.first_per_url(anchors.filter(ops.usable_href(F.col("href")) & is_rfp_file(ops.url_path(F.col("url")))))
     return links.select(
         F.regexp_extract("page_url", RFP_NUMBER_PATTERN, 1).alias("folder"), "page_url", "pos",
         F.col("url").alias("link_url"), match_name(percent_decode(url_name(F.col("url")))).alias("name_key"),
@@ -188,7 +192,7 @@ def mapping_report(matches: DataFrame, numbers_detail: DataFrame) -> DataFrame:
     )
     per_folder = per_file.groupBy("folder").agg(
         F.first("bid_id", ignorenulls=True).alias("bid_id"),
-        F.sort_array(F.collect_list(F.struct("file_name", file_struct.alias("f")))).alias("_files"),
+        F.sort_array(F.collect_list(file_struct)).alias("_files"),
         F.min("_page_origin").alias("_page_origin"),
     )
     src = STATE_IT_BUREAU
@@ -202,7 +206,7 @@ def mapping_report(matches: DataFrame, numbers_detail: DataFrame) -> DataFrame:
         F.coalesce(F.col("_page_origin.origin"), origin(F.coalesce(F.col("detail_page_url"), default_detail))).alias(
             "scraped_from_website"
         ),
-        F.transform("_files", lambda x: x["f"]).alias("downloaded_files"),
+        F.col("_files").alias("downloaded_files"),
     )
 
 
@@ -220,17 +224,22 @@ def download_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_report(report: DataFrame, store_prefix: str) -> DataFrame:
-    """One row per downloaded file of a report entry with files: its first URL and its store path."""
+    """One row per file name of a report entry with files: its first URL and its store path.
+
+    A file that several runs collected stands once, with the URLs of the run that has any.
+    """
     files = report.select("subdirectory", "bid_id", F.explode("downloaded_files").alias("f"))
+    url = F.get(F.col("f.direct_download_urls"), 0)["direct_download_url"]
+    files = files.groupBy("subdirectory", "bid_id", F.col("f.file_name").alias("file_name")).agg(F.min(url).alias("source_url"))
     owner = F.when(F.col("bid_id").isNotNull(), F.col("bid_id").cast("string")).otherwise(
         F.concat(F.lit("rfp_"), F.col("subdirectory"))
     )
     return files.select(
         "subdirectory",
-        F.col("f.file_name").alias("file_name"),
+        "file_name",
         "bid_id",
-        F.get(F.col("f.direct_download_urls"), 0)["direct_download_url"].alias("source_url"),
-        F.concat(F.lit(f"{store_prefix}/"), owner, F.lit("/"), F.col("f.file_name")).alias("target_path"),
+        "source_url",
+        F.concat(F.lit(f"{store_prefix}/"), owner, F.lit("/"), "file_name").alias("target_path"),
     )
 
 
@@ -245,20 +254,64 @@ STAGED_DOC_UNIQUE_KEYS = [["global_notice_id", "file_name"], ["notice_id", "atta
 
 def folder_entries(files: DataFrame, notices: DataFrame) -> DataFrame:
     """One entry per RFP folder: its number, the bid id already recorded for it, and its URLs."""
-    src = STATE_IT_BUREAU
     known = notices.filter(F.col("rfp_number").isNotNull() & F.col("bid_id").isNotNull()).groupBy(
         F.col("rfp_number").alias("_num")
     ).agg(F.min("bid_id").alias("bid_id"))
     folders = files.select(F.col("folder").alias("rfp_number")).distinct()
-    return folders.join(known, F.col("rfp_number") == F.col("_num"), "left").select(
-        "rfp_number",
-        "bid_id",
-        F.concat(F.lit(src.detail_url_prefix()), F.col("rfp_number")).alias("detail_page_url"),
-        F.lit(src.base_url).alias("scraped_from_website"),
-        F.concat(F.lit(DOCUMENT_STORE.url_prefix()), F.lit(f"{src.store_prefix}/rfp_"), F.col("rfp_number"), F.lit("/")).alias(
-            "blob_folder_url"
-        ),
+    return with_urls(folders.join(known, F.col("rfp_number") == F.col("_num"), "left"))
+
+
+def with_urls(entries: DataFrame) -> DataFrame:
+    """Folder entries (``rfp_number``, ``bid_id``) with the folder's detail page, website and store folder."""
+    src = STATE_IT_BUREAU
+    store = F.concat(F.lit(DOCUMENT_STORE.url_prefix()), F.lit(f"{src.store_prefix}/rfp_"), "rfp_number", F.lit("/"))
+    return entries.select(
+        "rfp_number", "bid_id", F.concat(F.lit(src.detail_url_prefix()), "rfp_number").alias("detail_page_url"),
+        F.lit(src.base_url).alias("scraped_from_website"), store.alias("blob_folder_url"),
+    )
+
+
+def resolve_notices_for_folders(
+    spark: SparkSession, data_dir: str, now: datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The staged notice of every RFP folder: by its bid, else by solicitation number, else a new stub.
+
+    Writes the notice table with the stubs and the folders' store URLs.
+    """
+    folders = rfp_files(spark, data_dir).select("folder").distinct()
+    bids = folder_bids(folders, bid_numbers(spark, data_dir))
+    entries = with_urls(bids.select(F.col("folder").alias("rfp_number"), "bid_id"))
+    resolved, notices = resolve_notices(entries, table(spark, data_dir, "notices_staging"), STATE_IT_BUREAU, run_now(now))
+    write_table(notices, out_dir or work_path(spark, "notices_staging"))
+    return resolved.select("rfp_number", "bid_id", "matched_by", "matched_notice")
+
+
+def sync_rfp_folders_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per RFP with a stored detail page, its files: ``missing`` from the folder, ``collected``, or no longer listed (``unlisted``).
+
+    The newest page counts and the folders of all runs together.  Names are
+    compared as ``match_file_links`` does.  Writes ``plan``: the files to
+    fetch, with the path each belongs at.
+    """
+    pages = table(spark, data_dir, "rfp_pages").withColumn("rfp_number", F.nullif(F.regexp_extract("url", RFP_NUMBER_PATTERN, 1), F.lit("")))
+    stored = pages.filter("rfp_number IS NOT NULL").select("rfp_number", "page_id", "fetched_at")
+    newest = first_per_key(stored, ["rfp_number"], ["fetched_at", "page_id"], largest=True)
+    # Pages are chosen without their markup; only the newest ones are parsed.
+    anchors = ops.anchors(pages.join(newest.select("page_id"), "page_id", "left_semi"), strip=True)
+    listed = anchors.filter(is_rfp_file(ops.url_path(F.col("url")))).select(
+        F.regexp_extract("page_url", RFP_NUMBER_PATTERN, 1).alias("rfp_number"), match_name(url_name(F.col("url"))).alias("name"), "pos", "url"
     )
+    listed = listed.groupBy("rfp_number", "name").agg(F.min(F.struct("pos", "url"))["url"].alias("url"))
+    tree = f"^{RFP_TREE}[^/]+/([^/]+)/([^/]+)\\z"
+    files = table(spark, data_dir, "bid_files", "path").filter(F.col("path").rlike(tree) & is_rfp_file(F.col("path")))
+    files = files.select(F.regexp_extract("path", tree, 1).alias("rfp_number"), match_name(F.regexp_extract("path", tree, 2)).alias("name"))
+    files = files.distinct().join(newest.select("rfp_number"), "rfp_number", "left_semi").withColumn("collected", F.lit(True))
+    both = listed.join(files, ["rfp_number", "name"], "full")
+    state = F.when(F.col("url").isNull(), "unlisted").when(F.col("collected"), "collected").otherwise("missing")
+    out = cut_lineage(both.select("rfp_number", "name", state.alias("state"), "url"))
+    plan = out.filter("state = 'missing'").select("rfp_number", "url", F.concat_ws("/", "rfp_number", "name").alias("target_path"))
+    write_reports(spark, "sync_rfp_folders", out_dir, plan=plan)
+    return out
 
 
 def folder_documents(files: DataFrame, resolved: DataFrame, now: datetime) -> DataFrame:
@@ -308,7 +361,8 @@ def upload_rfp_folders_run(
     out = out_dir or work_path(spark, "rfp_folders")
     write_table(new_notices, f"{out}/notices_staging")
     accepted = decided.filter("accepted").drop("path", "accepted", "broken_key")
-    write_table(staged.unionByName(accepted, allowMissingColumns=True), f"{out}/notice_files_staging")
+    new_docs = number_missing_ids(staged.unionByName(accepted, allowMissingColumns=True), ["global_notice_id", "file_name"])
+    write_table(new_docs, f"{out}/notice_files_staging")
     outcome = decided.select("path", "notice_id", "global_notice_id", "accepted", "broken_key")
     return outcome.join(resolved.select(F.col("rfp_number").alias("notice_id"), "matched_by"), "notice_id").select(
         "path", F.col("notice_id").alias("rfp_number"), "global_notice_id", "matched_by", "accepted", "broken_key"

@@ -18,6 +18,7 @@ from noticeflow.jobs.common import table
 from noticeflow.jobs.pages import listing_seeds, rfp_numbers
 from noticeflow.jobs.texts import pointer_docs
 from noticeflow.operators import pages as ops
+from noticeflow.operators.ordering import first_per_key
 from noticeflow.runtime import cut_lineage
 from noticeflow.sources.files import bid_id_of_folder
 
@@ -54,7 +55,7 @@ def page_pdf_links(pages: DataFrame) -> DataFrame:
     plain = cut_lineage(ops.pdf_links(ops.anchors(pages)))
     with_links = plain.select(F.col("page_url").alias("url")).distinct()
     without = pages.filter(F.col("rendered_html").isNotNull()).join(with_links, "url", "left_anti")
-    return plain.unionByName(ops.strict_links(ops.anchors(without, html_col="rendered_html")))
+    return plain.unionByName(ops.strict_links(ops.anchors(without.select("url", F.col("rendered_html").alias("html")))))
 
 
 def follow_pointer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,12 +199,16 @@ def rfp_listing_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     not stored is returned once with no file: the frontier of the next fetch.
     """
     pages = table(spark, data_dir, "web_pages", "url", "html")
+    fetched = table(spark, data_dir, "rfp_pages")
+    newest = first_per_key(fetched.select("url", "fetched_at", "page_id"), ["url"], ["fetched_at", "page_id"], largest=True)
+    details = fetched.join(newest, "page_id", "left_semi").select("url", "html")
     seeds = listing_seeds(pages)
     hop = cut_lineage(ops.listing_page_links(seeds, ops.anchors(pages.join(seeds, "url", "left_semi"))))
     listing = referenced(pages, hop, "url")
     numbers = cut_lineage(rfp_numbers(ops.anchors(listing)))
-    detail_pages = referenced(pages, numbers, "detail_url")
-    anchors = ops.anchors(detail_pages)
+    elsewhere = pages.join(newest, "url", "left_anti")
+    detail_pages = referenced(details.unionByName(elsewhere), numbers, "detail_url")
+    anchors = ops.anchors(detail_pages, strip=True)
     path = F.lower(ops.url_path(F.col("url")))
     is_file = F.lit(False)
     for e in RFP_FILE_EXTENSIONS:

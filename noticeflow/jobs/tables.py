@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from noticeflow.functions import is_uuid
-from noticeflow.jobs.common import DEFAULT_SOURCE, DEFAULT_TODAY, run_now, table
+from noticeflow.jobs.common import DEFAULT_SOURCE, DEFAULT_TODAY, run_now, table, write_reports
 from noticeflow.operators.audit import audit_ids, count_by_source as count_op, find_duplicates, id_range as id_range_op
 from noticeflow.operators.ordering import sample_rows
 from noticeflow.operators.repair import (
@@ -17,13 +18,14 @@ from noticeflow.operators.repair import (
     clone_table,
     find_orphans,
     mark_purge,
+    null_source_uuid,
     purge,
     renumber,
     rewrite_keys,
     schema_rows,
     uuid_ids_of,
 )
-from noticeflow.runtime import work_path
+from noticeflow.runtime import cut_lineage, work_path
 from noticeflow.sources.tables import read_partitioned, write_table
 
 # The id prefix used before the source key was settled, and the rewrite guard.
@@ -225,3 +227,33 @@ def notice_deadline_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(week.alias("week"), "agency")
         .agg(F.count(F.lit(1)).alias("active_notices"))
     )
+
+
+def repair_staging_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove staged rows that have a UUID notice id and no source, and number the rest from 1 by creation time.
+
+    Writes both tables, ``by_source`` (rows per source) and ``totals``: per table the rows
+    removed, the UUID notice ids left, and the least, greatest and number of the new ids.
+    """
+    names = {"notices_staging": "created_on", "notice_files_staging": "created_at"}
+    tables, moves, totals, sources = {}, [], [], []
+    for name, created in names.items():
+        kept, removed = purge(table(spark, data_dir, name), null_source_uuid())
+        numbered = cut_lineage(renumber(kept, [created, "old_id", "global_notice_id"]))
+        tables[name] = numbered.drop("old_id")
+        label = F.lit(name).alias("table_name")
+        moves.append(numbered.select(label, "global_notice_id", "old_id", F.col("id").alias("new_id")))
+        moves.append(removed.select(label, "global_notice_id", F.col("id").alias("old_id"), F.lit(None).cast("long").alias("new_id")))
+        counted = numbered.select("id", is_uuid(F.col("notice_id")).alias("uuid"), F.lit(0).alias("gone"))
+        counted = counted.unionByName(removed.select(F.lit(None).cast("long").alias("id"), F.lit(False).alias("uuid"), F.lit(1).alias("gone")))
+        totals.append(
+            counted.agg(
+                F.coalesce(F.sum("gone"), F.lit(0)).alias("removed"), F.count_if("uuid").alias("uuid_notice_ids"),
+                F.min("id").alias("min_id"), F.max("id").alias("max_id"), F.count("id").alias("rows"),
+            ).select(label, "*")
+        )
+        sources.append(numbered.groupBy("source_name").count().select(label, "source_name", F.col("count").alias("rows")))
+    write_reports(
+        spark, "repair_staging", out_dir, **tables, totals=reduce(DataFrame.unionByName, totals), by_source=reduce(DataFrame.unionByName, sources)
+    )
+    return reduce(DataFrame.unionByName, moves)

@@ -1,8 +1,8 @@
 """Attaching collected RFP folders to notices.
 
 A folder entry (RFP number, optional bid id and its URLs) is matched to a
-notice by bid id, else by solicitation number (the smallest notice key wins
-either way), else a stub notice is created under a key derived from the RFP
+notice by bid id, else by solicitation number (of several notices the one with
+the smallest id), else a stub notice is created under a key derived from the RFP
 number, so a rerun creates the same stub.  Matched notices take the entry's
 blob folder URL; stubs are inserted with ids above the table's maximum.
 """
@@ -31,32 +31,36 @@ def resolve_notices(
 
     ``entries`` has ``rfp_number, bid_id, detail_page_url,
     scraped_from_website, blob_folder_url``.  Resolved entries add
-    ``global_notice_id`` and ``matched_by`` (``bid_id``,
-    ``solicitation_number`` or ``created``).
+    ``global_notice_id``, ``matched_by`` (``bid_id``,
+    ``solicitation_number`` or ``new``) and ``matched_notice``, NULL if new.
     """
     ts = F.lit(now).cast("timestamp")
-    by_bid = notices.filter(F.col("bid_id").isNotNull()).groupBy(F.col("bid_id").alias("_bid")).agg(
-        F.min("global_notice_id").alias("_by_bid")
-    )
+    first = F.min(F.struct("id", "global_notice_id"))["global_notice_id"]
+    by_bid = notices.filter(F.col("bid_id").isNotNull()).groupBy(F.col("bid_id").alias("_bid")).agg(first.alias("_by_bid"))
     by_num = notices.filter(F.col("solicitation_number").isNotNull()).groupBy(
         F.col("solicitation_number").alias("_num")
-    ).agg(F.min("global_notice_id").alias("_by_num"))
+    ).agg(first.alias("_by_num"))
+    # A stub's key is free unless another notice happens to have it; then part of its digest is added.
+    own_key = stub_key(source, F.col("rfp_number"))
+    taken = notices.select(F.col("global_notice_id").alias("_taken")).distinct()
+    key = F.when(F.col("_taken").isNull(), own_key).otherwise(F.concat(own_key, F.lit("_"), F.substring(F.sha2(own_key, 256), 1, 8)))
     joined = entries.join(by_bid, F.col("bid_id") == F.col("_bid"), "left").join(
         by_num, F.col("rfp_number") == F.col("_num"), "left"
-    )
+    ).join(taken, own_key == F.col("_taken"), "left")
     resolved = joined.select(
         *entries.columns,
-        F.coalesce("_by_bid", "_by_num", stub_key(source, F.col("rfp_number"))).alias("global_notice_id"),
+        F.coalesce("_by_bid", "_by_num", key).alias("global_notice_id"),
+        F.coalesce("_by_bid", "_by_num").alias("matched_notice"),
         F.when(F.col("_by_bid").isNotNull(), F.lit("bid_id"))
         .when(F.col("_by_num").isNotNull(), F.lit("solicitation_number"))
-        .otherwise(F.lit("created"))
+        .otherwise(F.lit("new"))
         .alias("matched_by"),
     )
     resolved = cut_lineage(resolved)
 
     # Matched notices take the folder URL of the last entry (by number, then bid id) that reached them.
     updates = last_per_key(
-        resolved.filter(F.col("matched_by") != "created").select("global_notice_id", "blob_folder_url", "rfp_number", "bid_id"),
+        resolved.filter(F.col("matched_by") != "new").select("global_notice_id", "blob_folder_url", "rfp_number", "bid_id"),
         ["global_notice_id"],
         ["rfp_number", F.coalesce(F.col("bid_id"), F.lit(-1))],
     ).select(F.col("global_notice_id").alias("_g"), F.col("blob_folder_url").alias("_folder"))
@@ -72,7 +76,7 @@ def resolve_notices(
     )
 
     stubs = last_per_key(
-        resolved.filter(F.col("matched_by") == "created"),
+        resolved.filter(F.col("matched_by") == "new"),
         ["global_notice_id"],
         ["rfp_number", F.coalesce(F.col("bid_id"), F.lit(-1))],
     )

@@ -137,6 +137,18 @@ def merge(
     return kept.unionByName(inserted)
 
 
+def attach_large(rows: DataFrame, large: DataFrame, key: str, wanted: Column | None = None) -> DataFrame:
+    """Left-join ``large`` (one row per ``key``, with texts or file bodies) to the ``wanted`` rows.
+
+    Which of its rows are needed is settled from the keys alone, so that no
+    other text or body is shuffled; rows that aren't wanted get NULL.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    keys = rows.filter(wanted).select(F.col(key).alias("_key")).filter("_key IS NOT NULL").distinct()
+    needed = large.join(keys, F.col(key) == F.col("_key"), "left_semi").withColumnRenamed(key, "_key")
+    return rows.join(needed, (F.col(key) == F.col("_key")) & wanted, "left").drop("_key")
+
+
 def last_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Row-at-a-time upserts leave the last batch row of a key; keep only that row."""
     from noticeflow.operators.ordering import first_per_key

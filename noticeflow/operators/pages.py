@@ -10,6 +10,7 @@ is native column expressions and aggregates over the anchor table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -38,19 +39,22 @@ RESOLVED_EXTENSIONS = ["pdf", "doc", "docx", "xls", "xlsx", "zip"]
 PAGE_PREVIEW_CHARS = 500
 
 
-def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _anchor_rows(batches: Iterator[pd.DataFrame], strip: bool = False) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for page_url, markup in zip(batch["page_url"], batch["html"]):
-            for pos, label, href, url, icon in page_html.anchors(page_url, markup):
+            for pos, label, href, url, icon in page_html.anchors(page_url, markup, strip):
                 rows.append((page_url, pos, label, href, url, icon))
         yield pd.DataFrame(rows, columns=ANCHOR_COLUMNS)
 
 
-def anchors(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per ``a`` element with an ``href`` of each page, ``pos`` from 1 in document order."""
-    src = pages.select(F.col(url_col).alias("page_url"), F.col(html_col).alias("html"))
-    return src.mapInPandas(_anchor_rows, ANCHOR_SCHEMA)
+def anchors(pages: DataFrame, strip: bool = False) -> DataFrame:
+    """One row per ``a`` element with an ``href`` of each page, ``pos`` from 1 in document order.
+
+    With ``strip``, white space around an href doesn't count when it is resolved.
+    """
+    src = pages.select(F.col("url").alias("page_url"), "html")
+    return src.mapInPandas(partial(_anchor_rows, strip=strip), ANCHOR_SCHEMA)
 
 
 def _visible_text(markup: pd.Series) -> pd.Series:

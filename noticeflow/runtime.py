@@ -57,6 +57,8 @@ def prepare(spark: SparkSession) -> None:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    # JSON may repeat a key; the last one counts, as in any JSON reader.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _is_local(spark: SparkSession) -> bool:

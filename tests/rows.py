@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "portal_bids", "listing_pages", "bid_files", "file_texts", "web_pages", "fetch_log", "done_keys",
     "notices_staging", "notices_live", "notice_files_staging", "notice_files_live", "blob_store",
+    "rfp_pages", "json_records",
 ]
 
 

@@ -104,13 +104,13 @@ def test_resolve_notices_by_bid_then_number_then_stub(spark):
     stub = f"{STATE_IT_BUREAU.key}_rfp_777"
     assert got == {
         ("111", 40001): ("g_bid", "bid_id"),
-        ("555", None): ("g_num_a", "solicitation_number"),
-        ("777", None): (stub, "created"),
-        ("777", 9): (stub, "created"),
+        ("555", None): ("g_num_b", "solicitation_number"),
+        ("777", None): (stub, "new"),
+        ("777", 9): (stub, "new"),
     }
     rows = {r.global_notice_id: r for r in new_table.collect()}
     assert rows["g_bid"].blob_folder_url == "B1" and rows["g_bid"].modified_on == later
-    assert rows["g_num_b"].blob_folder_url is None and rows["g_num_b"].modified_on == NOW
+    assert rows["g_num_a"].blob_folder_url is None and rows["g_num_a"].modified_on == NOW
     assert rows[stub].id == 4 and rows[stub].notice_id == "777" and rows[stub].created_on == later
     assert len(rows) == 4
 
