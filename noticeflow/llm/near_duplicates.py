@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noticeflow.operators.components import connected
 from noticeflow.runtime import cut_lineage
 
 SHINGLE = 5
@@ -110,28 +111,6 @@ def _nodes_to_links(rows: DataFrame, node: list[str], item: str) -> DataFrame:
     return links.filter(F.col("a") != F.col("b")).distinct()
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``item`` and ``label`` (the smallest item it is connected with) for all items of links ``a``, ``b``.
-
-    Each round, an item takes the smallest label among its neighbours, and then the label of that label, so
-    the number of rounds grows with the logarithm of the longest path.
-    """
-    links = links.distinct()
-    both = cut_lineage(links.union(links.select(F.col("b"), F.col("a"))).distinct())
-    labels = both.groupBy(F.col("a").alias("item")).agg(F.min("b").alias("least"))
-    labels = cut_lineage(labels.select("item", F.least("item", "least").alias("label")))
-    while True:
-        near = both.join(labels, both["b"] == labels["item"]).select(F.col("a").alias("item"), "label")
-        far = labels.select(F.col("item").alias("label"), F.col("label").alias("further"))
-        far = labels.join(far, "label").select("item", F.col("further").alias("label"))
-        old = labels.select("item", "label", F.col("label").alias("before"))
-        new = old.unionByName(near.unionByName(far), allowMissingColumns=True)
-        new = cut_lineage(new.groupBy("item").agg(F.min("label").alias("label"), F.max("before").alias("before")))
-        labels = new.select("item", "label")
-        if new.filter(F.col("label") != F.col("before")).isEmpty():
-            return labels
-
-
 def compare_node(node: pd.DataFrame) -> pd.DataFrame:
     """All links that connect the classes (``digest``, ``text``, ``label``) of one node, as ``a`` and ``b``.
 
@@ -261,5 +240,5 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = cut_lineage(duplicate_classes(docs))
     gone = _few(classes.filter(~F.col("kept")).select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct())
     kept = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_key"]), "left_anti")
-    repeated = classes.filter("kept").groupBy("doc_id").count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    repeated = classes.filter("kept").groupBy("doc_id", "text_key").count().filter("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
