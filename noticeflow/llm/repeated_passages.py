@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noticeflow.llm.words import WordCodes, run_hashes, running_least
+from noticeflow.llm.words import WordCodes, run_hashes, running_least, text_parts
 
 WINDOW = 35  # words
 ANCHOR = 5
@@ -45,28 +45,45 @@ def _listed(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
 
 
-def _runs_and_anchors(words: list[bytes], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the anchor of every run of 35 words."""
-    if len(words) < WINDOW:
-        return _NONE, _NONE
-    own = codes(words)
-    anchors = running_least(run_hashes(own, ANCHOR), WINDOW - ANCHOR + 1)
-    return run_hashes(own, WINDOW).view(np.int64), anchors.view(np.int64)
+class Runs:
+    """All runs of 35 words of some texts: their hashes, anchors, texts and places."""
 
+    def __init__(self, texts: list[bytes], coder: WordCodes):
+        codes, self.n_words = coder(texts)
+        first = np.cumsum(self.n_words) - self.n_words
+        n = np.maximum(0, self.n_words - WINDOW + 1)
+        self.text = np.repeat(np.arange(len(texts)), n)
+        self.start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        at = self.start + first[self.text]  # runs across two texts are left out
+        self.hash = self.anchor = _NONE
+        if len(at):
+            self.hash = run_hashes(codes, WINDOW)[at].view(np.int64)
+            self.anchor = running_least(run_hashes(codes, ANCHOR), WINDOW - ANCHOR + 1)[at].view(np.int64)
 
-def _changes(values: np.ndarray) -> np.ndarray:
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """The batches in parts of even size, with their texts in UTF-8."""
+    for batch in batches:
+        texts = [(t or "").encode() for t in batch["text"]]
+        for part in text_parts(np.fromiter(map(len, texts), np.int64, len(texts))):
+            yield batch.iloc[part], texts[part]
+
+
+def _changes(*values: np.ndarray) -> np.ndarray:
     """Where stretches of equal values begin."""
-    return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else _NONE
+    if not len(values[0]):
+        return _NONE
+    differ = np.any([v[1:] != v[:-1] for v in values], axis=0)
+    return np.flatnonzero(np.append(True, differ))
 
 
-def _frequent(docs: DataFrame, values: Callable[[np.ndarray, np.ndarray], np.ndarray], least: int) -> np.ndarray:
-    """The values that ``values(runs, anchors)`` gives at least so often over all texts, sorted."""
+def _frequent(docs: DataFrame, values: Callable[[Runs], np.ndarray], least: int) -> np.ndarray:
+    """The values that ``values`` gives at least so often over all texts, sorted."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordCodes()
-        for batch in batches:
-            found = [values(*_runs_and_anchors((t or "").encode().split(), codes)) for t in batch["text"]]
-            value, n = np.unique(np.concatenate([_NONE, *found]), return_counts=True)
+        coder = WordCodes()
+        for _, texts in _parts(batches):
+            value, n = np.unique(values(Runs(texts, coder)), return_counts=True)
             yield pd.DataFrame({"value": value, "n": n})
 
     counts = docs.select("text").mapInPandas(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
@@ -108,6 +125,16 @@ def factor_block(block: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _without(words: list[bytes], spans: list[tuple[int, int]]) -> tuple[int, int, str]:
+    """The number of words, how many of them lie in the spans, and the others joined by spaces."""
+    kept, at = [], 0
+    for start, stop in sorted(spans):
+        kept += words[at:start]
+        at = max(at, stop)
+    kept += words[at:]
+    return len(words), len(words) - len(kept), b" ".join(kept).decode()
+
+
 def _text_key(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
 
@@ -121,24 +148,22 @@ def repeated_spans(docs: DataFrame, crowded: np.ndarray, known: np.ndarray) -> D
     lists = spark.sparkContext.broadcast((crowded, known))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, (crowded, known) = WordCodes(), lists.value
-        for batch in batches:
-            rows = []
-            for doc_id, text_key, text in batch.itertuples(index=False, name=None):
-                runs, anchors = _runs_and_anchors((text or "").encode().split(), codes)
-                if not len(runs):
-                    continue
-                key, whole = np.where(_listed(anchors, crowded), runs, anchors), runs.tobytes()
-                skipped = _listed(runs, known)
-                starts = _changes(np.where(skipped, 0, key))
-                for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(runs)], strict=True):
-                    if not skipped[start]:
-                        rows.append((doc_id, text_key, key[start], start, whole[8 * start : 8 * stop]))
-            out = pd.DataFrame(rows, columns=[c.split()[0] for c in _PIECES.split(", ")])
-            yield out.astype({"doc_id": "Int64", "text_key": "int64", "block_key": "int64", "start": "int64"})
+        coder, (crowded, known) = WordCodes(), lists.value
+        for rows, texts in _parts(batches):
+            runs = Runs(texts, coder)
+            left = np.flatnonzero(~_listed(runs.hash, known))
+            own, anchor, text, start = runs.hash[left], runs.anchor[left], runs.text[left], runs.start[left]
+            key = np.where(_listed(anchor, crowded), own, anchor)
+            # A piece is a stretch of neighbouring runs of one text with one key.
+            first = _changes(key, text, start - np.arange(len(start)))
+            data, ends = own.tobytes(), np.append(first[1:], len(own))
+            out = rows[["doc_id", "text_key"]].iloc[text[first]].reset_index(drop=True)
+            out["block_key"], out["start"] = key[first], start[first]
+            out["runs"] = [data[8 * i : 8 * j] for i, j in zip(first.tolist(), ends.tolist(), strict=True)]
+            yield out.astype({"doc_id": "Int64"})
 
     blocks = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    pieces = _text_key(docs).mapInPandas(cut, _PIECES).withColumn("block", F.pmod("block_key", F.lit(blocks)))
+    pieces = _text_key(docs).mapInPandas(cut, _PIECES).withColumn("block", F.pmod("block_key", F.lit(blocks))).drop("block_key")
     return pieces.groupBy("block").applyInPandas(factor_block, _SPANS)
 
 
@@ -148,34 +173,31 @@ def without_repeated_passages(docs: DataFrame, frequent: int = FREQUENT) -> Data
     Kept words are joined by single spaces.  Every occurrence of a repeated passage goes, the first one too.  Repeated
     rows repeat each other's passages.  NULL texts, empty ones and those under 35 words lose nothing; other columns are ignored.
     """
-    crowded = _frequent(docs, lambda runs, anchors: anchors[_changes(anchors)], frequent)
+    crowded = _frequent(docs, lambda runs: runs.anchor[_changes(runs.anchor, runs.text)], frequent)
     known = _NONE
     if len(crowded):
         listed = docs.sparkSession.sparkContext.broadcast(crowded)
-        known = _frequent(docs, lambda runs, anchors: runs[_listed(anchors, listed.value)], frequent)
+        known = _frequent(docs, lambda runs: runs.hash[_listed(runs.anchor, listed.value)], frequent)
     lists = docs.sparkSession.sparkContext.broadcast(known)
 
-    @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut_out(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        codes, known = WordCodes(), lists.value
-        for texts, starts, stops in batches:
-            rows = []
-            for text, start, stop in zip(texts, starts, stops, strict=True):
-                words = (text or "").encode().split()
-                change = np.zeros(len(words) + 1, np.int64)
-                if start is not None:
-                    np.add.at(change, start, 1)
-                    np.add.at(change, stop, -1)
-                if len(known):
-                    at = np.flatnonzero(_listed(_runs_and_anchors(words, codes)[0], known))
-                    change[at] += 1
-                    change[at + WINDOW] -= 1
-                gone = np.cumsum(change[:-1]) > 0
-                kept = b" ".join([words[i] for i in np.flatnonzero(~gone)]) if gone.any() else b" ".join(words)
-                rows.append((len(words), int(gone.sum()), kept.decode()))
-            yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
+    def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        coder, known = WordCodes(), lists.value
+        for rows, texts in _parts(batches):
+            gone = [[] if s is None else list(zip(s, e, strict=True)) for s, e in zip(rows["starts"], rows["stops"], strict=True)]
+            if len(known):
+                runs = Runs(texts, coder)
+                at = np.flatnonzero(_listed(runs.hash, known))
+                first = _changes(runs.text[at], runs.start[at] - np.arange(len(at)))
+                last = np.append(first[1:], len(at)) - 1
+                for i, start, stop in zip(runs.text[at[first]], runs.start[at[first]], runs.start[at[last]] + WINDOW, strict=True):
+                    gone[i].append((start, stop))
+            out = [_without(text.split(), spans) for text, spans in zip(texts, gone, strict=True)]
+            out = pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
+            out.insert(0, "doc_id", rows["doc_id"].astype("Int64").to_numpy())
+            yield out
 
     spans = repeated_spans(docs, crowded, known).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     spans = spans.select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), "spans")
     joined = _text_key(docs).join(spans, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")), "left")
-    return joined.select("doc_id", cut_out("text", "spans.start", "spans.stop").alias("r")).select("doc_id", "r.*")
+    joined = joined.select("doc_id", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
+    return joined.mapInPandas(cut_out, "doc_id long, n_words long, n_removed long, kept string")
