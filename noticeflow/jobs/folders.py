@@ -17,16 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticeflow.functions import last_segment, match_name, origin, parent_name, percent_decode, rfp_number, url_name
-from noticeflow.functions.text import NUMBER_TOKEN_PATTERN
+from noticeflow.functions.text import number_tokens
 from noticeflow.jobs.bids import latest_bids
 from noticeflow.jobs.common import table, write_reports
 from noticeflow.jobs.pages import RFP_DETAIL_MARKER, RFP_NUMBER_PATTERN
-from noticeflow.jobs.payload_urls import payload_urls
+from noticeflow.jobs.payload_urls import string_fields
+from noticeflow.jobs.records import read_all
 from noticeflow.operators import pages as ops
 from noticeflow.operators.normalize import bid_urls, latest_fetch
 from noticeflow.functions import file_ext, mime_type, quote_path
 from noticeflow.jobs.common import run_now
 from noticeflow.operators.folders import resolve_notices
+from noticeflow.operators.merge import attach_large
 from noticeflow.operators.ordering import first_per_key
 from noticeflow.operators.uniqueness import insert_if_absent
 from noticeflow.operators.upserts import number_missing_ids
@@ -71,34 +73,42 @@ def map_folders_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_bids(folders, bid_numbers(spark, data_dir))
 
 
-def token_index(raw_bids: DataFrame) -> DataFrame:
-    """``token, bid_id``: each whole 4-6 digit token of a latest payload, indexed to its smallest bid."""
-    latest = latest_fetch(raw_bids)
-    text = F.to_json(F.struct(*[F.col(c) for c in raw_bids.columns if c != "fetched_at"]))
-    tokens = latest.select(
-        F.col("BidID").alias("bid_id"),
-        F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(NUMBER_TOKEN_PATTERN), 0))).alias("token"),
-    )
-    return tokens.groupBy("token").agg(F.min("bid_id").alias("bid_id"))
+URL_TYPE = "array<struct<field_name:string,url:string>>"
+
+
+def token_index(postings: DataFrame) -> DataFrame:
+    """The first record (by ``source``, then ``record``) that holds each token, as ``token, source, record, bid_id``.
+
+    ``postings`` has one row per record with its ``tokens``.  A token that most
+    records share is reduced to one of them before the shuffle.
+    """
+    found = postings.select(F.explode("tokens").alias("token"), F.struct("source", "record", "bid_id").alias("r"))
+    return found.groupBy("token").agg(F.min("r").alias("r")).select("token", "r.*")
 
 
 def map_files_by_token(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each RFP-folder file to the bid record indexed under its folder number, with the record's URLs."""
-    raw = table(spark, data_dir, "portal_bids")
-    index = token_index(raw)
-    urls = payload_urls(latest_fetch(raw)).groupBy(F.col("BidID").alias("_bid")).agg(
-        F.sort_array(F.collect_list(F.struct("field_name", "url", "origin"))).alias("urls")
+    """The record of every RFP-folder file, found by the folder's number in an index of all records, with its web addresses.
+
+    Stored JSON records come first (by path), then the latest portal payloads
+    (by bid id); records that name no bid are not indexed.
+    """
+    stored = read_all(table(spark, data_dir, "json_records", "path", "content")).filter("valid AND bid_id IS NOT NULL")
+    stored = stored.select(F.lit("json_records").alias("source"), F.col("path").alias("record"), "bid_id", "urls", "tokens")
+    latest = latest_fetch(table(spark, data_dir, "portal_bids"))
+    pairs = F.filter(string_fields(latest.schema), lambda p: p["value"].startswith("http://") | p["value"].startswith("https://"))
+    text = F.to_json(F.struct(*[F.col(c) for c in latest.columns if c != "fetched_at"]))
+    bid = F.col("BidID").cast("string")
+    payloads = latest.select(
+        F.lit("portal_bids").alias("source"), F.lpad(bid, 20, "0").alias("record"), bid.alias("bid_id"), pairs.cast(URL_TYPE).alias("urls"), number_tokens(text).alias("tokens")
     )
+    records = cut_lineage(stored.unionByName(payloads))
     files = rfp_files(spark, data_dir)
-    mapped = files.join(index, F.col("folder") == F.col("token"), "left").join(
-        urls, F.col("bid_id") == F.col("_bid"), "left"
-    )
+    mapped = files.join(token_index(records), F.col("folder") == F.col("token"), "left")
+    urls = records.select(F.struct("source", "record").alias("_record"), "urls")
+    mapped = attach_large(mapped.withColumn("_of", F.struct("source", "record")), urls.withColumnRenamed("_record", "_of"), "_of")
     return mapped.select(
-        "path",
-        F.col("folder").alias("rfp_number"),
-        "file_name",
-        "bid_id",
-        F.coalesce(F.col("urls"), F.array().cast("array<struct<field_name:string,url:string,origin:string>>")).alias("urls"),
+        "path", F.col("folder").alias("rfp_number"), "file_name", "source", F.regexp_replace("record", "^0+(?=[0-9])", "").alias("record"), "bid_id",
+        F.coalesce("urls", F.array().cast(URL_TYPE)).alias("urls"),
     )
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticeflow.functions import bid_number, last_segment, origin
+from noticeflow.functions import bid_number, last_segment, number_tokens, origin
 from noticeflow.functions.json_walk import parse, texts
 from noticeflow.jobs.common import table, write_reports
 from noticeflow.runtime import cut_lineage
@@ -41,19 +41,24 @@ def read_records(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([_read_record(c) for c in contents], columns=["valid", "bid_id", "urls"])
 
 
+def read_all(records: DataFrame) -> DataFrame:
+    """``path, valid, bid_id, urls, tokens`` of every record (``path``, ``content``); each content is read once.
+
+    The bid id comes from the file name, else from the folders, else from the
+    content.  ``tokens`` are the whole 4-6 digit numbers in path and content.
+    """
+    folders = F.regexp_replace("path", r"[^/]*\z", "")
+    read = records.select("path", F.pandas_udf(read_records, RECORD_TYPE)("content").alias("r"), number_tokens(F.concat_ws(" ", "path", "content")).alias("tokens"))
+    bid = F.coalesce(bid_number(last_segment(F.col("path"))), bid_number(folders), "r.bid_id")
+    return cut_lineage(read.select("path", "r.valid", bid.alias("bid_id"), "r.urls", "tokens"))
+
+
 def index_json_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The bid of every stored JSON record and all web addresses in it, in document order, with their websites.
 
-    The bid id comes from the file name, else from the folders, else from the
-    content; records without one are left out.  Also writes ``invalid_records``, the paths of contents that are no valid JSON.
+    Records without a bid id are left out.  Also writes ``invalid_records``, the paths of contents that are no valid JSON.
     """
-    records = table(spark, data_dir, "json_records", "path", "content")
-    read = cut_lineage(records.select("path", F.pandas_udf(read_records, RECORD_TYPE)("content").alias("r")).select("path", "r.*"))
+    read = read_all(table(spark, data_dir, "json_records", "path", "content"))
     write_reports(spark, "index_json_records", out_dir, invalid_records=read.filter(~F.col("valid")).select("path"))
-    folders = F.regexp_replace("path", r"[^/]*\z", "")
     websites = F.array_sort(F.array_distinct(F.transform("urls", lambda u: origin(u["url"]))))
-    indexed = read.filter("valid").select(
-        "path", F.coalesce(bid_number(last_segment(F.col("path"))), bid_number(folders), "bid_id").alias("bid_id"), "urls",
-        F.filter(websites, lambda w: w.isNotNull()).alias("websites"),
-    )
-    return indexed.filter("bid_id IS NOT NULL")
+    return read.filter("valid AND bid_id IS NOT NULL").select("path", "bid_id", "urls", F.filter(websites, lambda w: w.isNotNull()).alias("websites"))

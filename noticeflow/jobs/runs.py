@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.jobs.common import DEFAULT_SOURCE, run_now, table
@@ -41,6 +41,15 @@ from noticeflow.sources.files import bid_files_only, new_objects, scan_files, sk
 from noticeflow.sources.tables import append_table, write_table
 
 
+def write_counted(df: DataFrame, path: str, counts: dict[str, Column | None], drop: str | None = None) -> dict[str, int]:
+    """Write a table (without the column ``drop``) and return counts of its rows, collected by the write itself."""
+    seen = Observation()
+    aggs = [(F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(name) for name, cond in counts.items()]
+    observed = df.observe(seen, *aggs)
+    write_table(observed.drop(drop) if drop else observed, path)
+    return {name: int(n) for name, n in seen.get.items()}
+
+
 def _metrics(df: DataFrame, counts: dict[str, Column | None]) -> DataFrame:
     """Several counts over one DataFrame in a single aggregate, returned as ``(metric, value)`` rows."""
     aggs = [
@@ -82,9 +91,8 @@ def load_staging_run(
     # Step 4: store the collected files; only new objects are written.
     collected = bid_files_only(files).withColumn("target_path", target_path(src.store_prefix))
     store = table(spark, data_dir, "blob_store")
-    status, decided = store_files(collected, store, overwrite=False)
-    status = cut_lineage(status)
-    added_objects = new_objects(decided, ts).select(*store.columns)
+    status = cut_lineage(store_files(collected, store, overwrite=False))
+    added_objects = new_objects(status, collected, ts).select(*store.columns)
 
     # Steps 5-6: document rows upserted on store path; leaked upstream URLs flagged, then blanked.
     doc_rows = collected_docs(spark, data_dir, now).withColumn("batch_order", F.col("path")).drop("path")
@@ -92,15 +100,14 @@ def load_staging_run(
     leaked = F.coalesce((F.col("source_name") == src.name) & F.col("blob_url").contains(src.upstream_marker), F.lit(False))
     new_docs = clear_leaked_urls(upserted.withColumn("leaked", leaked), src.name, src.upstream_marker, now)
 
-    new_docs = cut_lineage(new_docs)
-    write_table(number_missing_ids(cut_lineage(new_notices), ["global_notice_id"]), f"{out}/notices_staging")
-    write_table(number_missing_ids(new_docs.drop("leaked"), ["global_notice_id", "file_name"]), f"{out}/notice_files_staging")
+    # Step 7: what is written is counted while it is written; only duplicates need the table again.
+    uuid = F.coalesce(is_uuid(F.col("notice_id")), F.lit(False))
+    numbered_notices = number_missing_ids(cut_lineage(new_notices), ["global_notice_id"])
+    numbered_docs = number_missing_ids(cut_lineage(new_docs), ["global_notice_id", "file_name"])
+    written = write_counted(numbered_notices, f"{out}/notices_staging", {"uuid_notice_ids": uuid, "staged_notices": None})
+    written |= write_counted(numbered_docs, f"{out}/notice_files_staging", {"leaked_urls_cleared": F.col("leaked"), "staged_docs": None}, drop="leaked")
     append_table(added_objects, f"{out}/blob_store_added")
-
-    # Step 7: audit what was written.
-    written_notices = spark.read.parquet(f"{out}/notices_staging")
     written_docs = spark.read.parquet(f"{out}/notice_files_staging")
-    uuid = F.coalesce(is_uuid(F.col("notice_id")), F.lit(False))
     skipped = skipped_folders(scan_files(files.select("path", "length"), None))
     parts = [
         _metrics(marked_notices, {"purged_notices": F.col("removed"), "rewritten_notices": F.col("changed") & ~F.col("removed")}),
@@ -114,9 +121,7 @@ def load_staging_run(
             "upload_failures": F.col("status") == "failed",
         }),
         skipped.select(F.lit("skipped_folders").alias("metric"), F.col("skipped_folders").cast("long").alias("value")),
-        _metrics(written_notices, {"uuid_notice_ids": uuid, "staged_notices": None}),
-        _metrics(new_docs, {"leaked_urls_cleared": F.col("leaked")}),
-        _metrics(written_docs, {"staged_docs": None}),
+        spark.createDataFrame(list(written.items()), "metric string, value long"),
         _metrics(find_duplicates(written_docs, ["notice_id", "source_url"]), {"duplicate_doc_keys": None}),
     ]
     result = parts[0]

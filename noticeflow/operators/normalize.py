@@ -34,6 +34,11 @@ from noticeflow.source import Source
 _LATEST_ORDER = ["fetched_at", "BidDescription", "BidStatus"]
 
 
+def latest_order(raw: DataFrame) -> list[str]:
+    """The payload columns in the order that tells which of two fetches is the later one."""
+    return [*_LATEST_ORDER, *[c for c in raw.columns if c not in ["BidID", *_LATEST_ORDER]]]
+
+
 def latest_fetch(raw: DataFrame, with_versions: bool = False) -> DataFrame:
     """One row per ``BidID``: its latest fetch.
 
@@ -45,9 +50,7 @@ def latest_fetch(raw: DataFrame, with_versions: bool = False) -> DataFrame:
     struct holds every column on purpose: fetches that tie on time, text and
     status still resolve the same way in every job, whichever fields it uses.
     """
-    rest = [c for c in raw.columns if c not in ["BidID", *_LATEST_ORDER]]
-    order = [*_LATEST_ORDER, *rest]
-    aggs = [F.max(F.struct(*[F.col(c) for c in order])).alias("_latest")]
+    aggs = [F.max(F.struct(*[F.col(c) for c in latest_order(raw)])).alias("_latest")]
     if with_versions:
         aggs.append(F.count_distinct("fetched_at").cast("int").alias("versions"))
     reduced = raw.groupBy("BidID").agg(*aggs)

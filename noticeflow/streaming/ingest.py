@@ -4,34 +4,33 @@ Payload files land in a folder; a Structured Streaming file source reads the
 new ones with the declared payload schema, and each micro-batch is upserted
 into the notice table with ``foreachBatch``:
 
-1. the batch is reduced to the latest payload of each bid (greatest
-   ``fetched_at``, then description, then status);
-2. it is compared with the payload already applied to that key (kept in a
-   small side table of ordering keys), so a replayed or out-of-order file
-   can never move a row back to older values;
+1. the batch is reduced to the latest payload of each bid;
+2. it is compared with the payload that each row was last loaded from, so a
+   replayed or late file can never move a row back to older values;
 3. keys new to the table are inserted as full loader rows; existing keys get
-   the payload's text, contact and status columns and ``modified_on = now``;
-4. the result is written as table version ``<batch id>``, next to the side
-   table of the same version.
-
-A micro-batch reads version ``batch id - 1`` and writes version ``batch id``,
-so rerunning a batch after a failure rewrites the same version from the same
-input: the sink is idempotent, and the file source's checkpoint makes a
-restart resume after the last committed batch.  Nothing is collected to the
-driver; each batch is merged with the generic three-join ``merge``, so a
-small batch is broadcast and the current version is only scanned.
+   the payload's text, contact and status columns and ``modified_on = now``.
+
+The table is partitioned by a hash of the key.  A micro-batch reads and
+rewrites only the partitions that its newer payloads fall into, through Spark's
+dynamic partition overwrite, so a small batch costs a small part of the table.
+
+Each row carries the payload it was loaded from, so applying a batch again
+changes nothing.  If a batch fails while its partitions are moved into place,
+the stream applies it again after the restart and ends with the same table.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from noticeflow.operators.merge import OVERWRITE, merge
-from noticeflow.operators.normalize import latest_fetch, normalize_bids, to_notices
+from noticeflow.functions import global_id
+from noticeflow.operators.normalize import latest_fetch, latest_order, normalize_bids, to_notices
+from noticeflow.runtime import cut_lineage
 from noticeflow.source import Source
 from noticeflow.sources.export import TIMESTAMP_FORMAT
 from noticeflow.sources.payloads import PAYLOAD_SCHEMA
@@ -41,80 +40,62 @@ INGEST_UPDATE_COLUMNS = [
     "title", "description_text", "agency", "contact_name", "contact_email", "contact_phone",
     "rfx_status", "bid_status",
 ]
-ORDER_FIELDS = ["fetched_at", "BidDescription", "BidStatus"]
-APPLIED_SCHEMA = (
-    "global_notice_id string, _order struct<fetched_at:timestamp,BidDescription:string,BidStatus:string>"
-)
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root`` (folders ``version=<n>`` holding ``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+# The partition of a row, and the payload it was loaded from, ordered as ``latest_fetch`` orders payloads.
+BUCKET, APPLIED = "key_bucket", "applied_payload"
+BUCKETS = 32
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("global_notice_id"), F.lit(buckets)).cast("int")
 
 
 def current_table(spark: SparkSession, target_dir: str, initial: DataFrame | None = None) -> DataFrame:
-    """The latest committed version of the table (``initial`` when no batch has committed yet)."""
-    versions = _versions(spark, f"{target_dir}/applied")
-    if versions:
-        return spark.read.parquet(f"{target_dir}/table/version={versions[-1]}")
+    """The table as it is (``initial`` before the first batch)."""
+    if _exists(spark, f"{target_dir}/_SUCCESS"):
+        return spark.read.parquet(target_dir).drop(BUCKET, APPLIED)
     if initial is None:
-        raise FileNotFoundError(f"no committed version under {target_dir}")
+        raise FileNotFoundError(f"no table at {target_dir}")
     return initial
 
 
 def upsert_payload_batch(
-    batch: DataFrame,
-    batch_id: int,
-    target_dir: str,
-    initial: DataFrame,
-    source: Source,
-    now: datetime,
+    batch: DataFrame, target_dir: str, initial: DataFrame, source: Source, now: datetime, buckets: int = BUCKETS
 ) -> None:
-    """Merge one micro-batch of payloads into the table and write version ``batch_id``."""
+    """Merge one micro-batch of payloads into the partitions of the table that it touches."""
     spark = batch.sparkSession
-    # The side table is written last, so its versions are the committed ones.
-    committed = [v for v in _versions(spark, f"{target_dir}/applied") if v < batch_id]
-    if committed:
-        table = spark.read.parquet(f"{target_dir}/table/version={committed[-1]}")
-        applied = spark.read.parquet(f"{target_dir}/applied/version={committed[-1]}")
-    else:
-        table = initial
-        applied = spark.createDataFrame([], APPLIED_SCHEMA)
-
-    batch = batch.persist()
     latest = latest_fetch(batch)
-    rows = to_notices(normalize_bids(latest, source), source, now)
-    order = latest.select(
-        F.concat(F.lit(source.key_prefix()), F.col("BidID").cast("string")).alias("global_notice_id"),
-        F.struct(*[F.col(c) for c in ORDER_FIELDS]).alias("_new_order"),
-    )
-    candidates = rows.join(order, "global_notice_id").join(applied, "global_notice_id", "left")
-    newer = candidates.filter(F.col("_order").isNull() | (F.col("_new_order") > F.col("_order")))
-
+    applied = F.struct(*[F.col(c) for c in latest_order(latest)])
+    if not _exists(spark, f"{target_dir}/_SUCCESS"):
+        first = initial.withColumns({APPLIED: F.lit(None).cast(latest.select(applied).schema[0].dataType), BUCKET: _bucket(buckets)})
+        first.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target_dir)
+    table = spark.read.parquet(target_dir)
+
+    loaded = latest.select(global_id(source.key, F.col("BidID")).alias("global_notice_id"), applied.alias(APPLIED))
+    rows = to_notices(normalize_bids(latest, source), source, now).join(loaded, "global_notice_id")
+    rows = cut_lineage(rows.withColumn(BUCKET, _bucket(buckets)))
+    # At most one value per bucket; the filter prunes the other partitions from every scan.
+    current = table.filter(F.col(BUCKET).isin([r[0] for r in rows.select(BUCKET).distinct().collect()]))
+    before = current.select("global_notice_id", F.col(APPLIED).alias("_before"))
+    newer = rows.join(before, "global_notice_id", "left").filter(F.col("_before").isNull() | (F.col(APPLIED) > F.col("_before"))).drop("_before")
+    newer = cut_lineage(newer)
+    touched = [r[0] for r in newer.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
     merged = merge(
-        table,
-        newer.select(*rows.columns),
+        table.filter(F.col(BUCKET).isin(touched)),
+        newer,
         ["global_notice_id"],
-        policies={c: OVERWRITE for c in INGEST_UPDATE_COLUMNS},
+        policies={c: OVERWRITE for c in [*INGEST_UPDATE_COLUMNS, APPLIED]},
         stamps={"modified_on": F.lit(now).cast("timestamp")},
     )
-
-    new_applied = applied.join(newer.select("global_notice_id"), "global_notice_id", "left_anti").unionByName(
-        newer.select("global_notice_id", F.col("_new_order").alias("_order"))
-    )
-    merged.write.mode("overwrite").parquet(f"{target_dir}/table/version={batch_id}")
-    new_applied.write.mode("overwrite").parquet(f"{target_dir}/applied/version={batch_id}")
-    batch.unpersist()
+    # The partitions are read before they are overwritten.
+    merged = cut_lineage(merged.repartition(BUCKET))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target_dir)
 
 
 def start_notice_ingest(
@@ -127,8 +108,13 @@ def start_notice_ingest(
     now: datetime,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Start the stream from ``landing_dir`` (JSON-lines payload files, any depth) into ``target_dir``."""
+    """Start the stream from ``landing_dir`` (JSON-lines payload files, any depth) into ``target_dir``.
+
+    ``buckets`` partitions the table when its first batch creates it; a
+    partition should fit in a task, and the number stays as it is from then on.
+    """
     reader = (
         spark.readStream.schema(PAYLOAD_SCHEMA)
         .option("timestampFormat", TIMESTAMP_FORMAT)
@@ -138,7 +124,7 @@ def start_notice_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.json(landing_dir)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda df, batch_id: upsert_payload_batch(df, batch_id, target_dir, initial, source, now)
+        lambda df, _: upsert_payload_batch(df, target_dir, initial, source, now, buckets)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -7,16 +7,17 @@ import re
 
 import pytest
 
-from noticeflow.jobs import bids, collection, files, folders, links, pages, payload_urls, promotion, tables, texts
+from noticeflow.jobs import bids, collection, files, folders, links, pages, payload_urls, production, promotion, tables, texts
 
 JOBS = {
     bids: ["latest_bid_fetch", "normalize_bids", "notices_from_bids", "plan_attachment_downloads",
            "docs_from_attachments", "bid_url_list", "award_totals_by_agency", "bid_status_changes",
-           "bid_award_vendors"],
+           "bid_award_vendors", "bid_amendments"],
     collection: ["listing_bid_ids", "validate_payloads", "update_done_keys", "pending_work", "run_summary",
                  "fetch_health_by_host", "shared_attachment_urls", "retry_outcomes"],
     files: ["scan_collected_files", "plan_collection", "collection_summary", "pick_pointer_file", "attach_by_sequence",
-            "docs_from_files", "reconcile_store", "file_census", "resolve_bid_records", "extract_file_text"],
+            "docs_from_files", "reconcile_store", "file_census", "resolve_bid_records", "extract_file_text",
+            "duplicate_file_contents"],
     texts: ["detect_solicitations", "classify_pointer_docs", "text_urls", "scan_report", "scan_totals"],
     pages: ["page_text", "extract_anchors", "document_links", "bid_number_links", "route_pages", "listing_page_links",
             "listing_rfp_numbers", "plan_link_downloads"],
@@ -25,6 +26,7 @@ JOBS = {
     folders: ["map_folders_by_number", "map_files_by_token", "match_file_links", "download_mapping_report",
               "flatten_mapping_report"],
     promotion: ["promote_notices", "promote_docs", "preview_merge", "verify_promotion", "active_notices_by_agency"],
+    production: ["notice_resubmissions", "search_active_notices"],
     tables: ["audit_uuid_ids", "count_by_source", "find_duplicate_keys", "id_range", "sample_offending_rows",
              "stale_open_notices", "notice_document_coverage", "find_orphan_documents", "clear_leaked_urls",
              "document_type_mix", "stale_blob_objects", "notice_deadline_calendar"],

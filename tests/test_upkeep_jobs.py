@@ -122,3 +122,30 @@ def test_json_records_are_indexed(spark, tmp_path):
 def test_json_texts_come_in_document_order():
     record = parse('{"a": ["x", {"b": "y"}], "c": {"d": null, "e": "z"}, "a2": 7}')
     assert [t for _, _, t in texts(record)] == ["a", "x", "b", "y", "c", "d", "e", "z", "a2"]
+
+
+def test_files_are_mapped_through_the_token_index(spark, tmp_path):
+    """Records and files made up for the test; most records share the token 5555."""
+    from noticeflow.sources.payloads import PAYLOAD_SCHEMA
+
+    d = str(tmp_path)
+    rows = [(f"file:/r/m/BidID_{i}.json", '{"n": "RFP 5555"}') for i in range(100, 140)]
+    rows += [
+        ("file:/r/7777/bid_1.json", '{"bidid_2": "12345"}'),
+        ("file:/r/a/7777.json", '{"u": "http://x.example/1", "n": "bid 3"}'),
+        ("file:/r/a/8888.json", '{"n": "no owner"}'),
+        ("file:/r/z/BidID_9.json", '{"n": "8888 123456789", "u": "http://z.example/"}'),
+    ]
+    save(spark, d, "json_records", rows, "path string, content string")
+    folders_ = ["5555", "7777", "8888", "9999", "4444"]
+    save(spark, d, "bid_files", [(f"file:/data/itb_rfps/r/{f}/a.pdf",) for f in folders_], "path string")
+    payload = spark.createDataFrame([(40, NOW, "RFP 9999 and 8888", "http://p.example/f")], "BidID long, fetched_at timestamp, BidDescription string, PDFUrl string")
+    spark.createDataFrame([], PAYLOAD_SCHEMA).unionByName(payload, allowMissingColumns=True).write.parquet(f"{d}/portal_bids.parquet")
+    got = {r.rfp_number: (r.record, r.bid_id, [u.url for u in r.urls]) for r in folders.map_files_by_token(spark, d).collect()}
+    assert got == {
+        "5555": ("file:/r/m/BidID_100.json", "100", []),
+        "7777": ("file:/r/7777/bid_1.json", "1", []),
+        "8888": ("file:/r/z/BidID_9.json", "9", ["http://z.example/"]),
+        "9999": ("40", "40", ["http://p.example/f"]),
+        "4444": (None, None, []),
+    }
