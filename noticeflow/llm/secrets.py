@@ -1,6 +1,7 @@
 """Finds credentials in documents and tells them from look-alikes with a random forest.
 
-A candidate is a long run of credential characters with a digit in it.  Its features are its length, how
+A candidate is a long run of credential characters with a digit in it, or whatever is assigned to a word like
+"password", however short and whatever its characters.  Its features are its length, how
 often it changes between kinds of characters, how much of it common words cover, whether it is part of a
 path, and the words before it.  The forest is trained on labelled findings and then written out as one
 column expression, so documents are scanned where they are read.
@@ -25,6 +26,10 @@ _CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]){_VALUE}"
 # Up to three words and the marks between them, then the candidate.
 _FINDING = rf"(?:[A-Za-z_]{{1,24}}[ \t]{{1,3}}){{0,2}}(?:[A-Za-z_]{{1,24}})?[\"'`]?[ \t]{{0,2}}[=:@/.#]{{0,2}}[ \t]{{0,2}}[\"'`]?{_CANDIDATE}"
 
+# Words that are assigned credentials; the value is what the quotes hold, else what follows without a space.
+_KEY = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credentials?)[A-Za-z0-9_]{0,20}[\"'`]?[ \t]{0,3}(?::=|[=:])[ \t]{0,3}"
+_ASSIGNED = rf"{_KEY}(?:\"[^\"\n]+\"|'[^'\n]+'|[^\s\"'`,;]+)"
+
 # Words that names, paths and placeholders are made of.
 DICTIONARY = (
     "account admin application array author backup base bucket build cache change client cloud common commit config "
@@ -42,7 +47,7 @@ DICTIONARY = (
 SECRET_WORDS = "token|secret|passw|pwd|api_?key|apikey|access_?key|auth|credential|bearer|private_?key"
 PUBLIC_WORDS = "commit|sha|checksum|hash|digest|md5|uuid|revision|version|build|order|invoice|isbn|card|phone|example|id"
 
-FEATURES = ["length", "changes", "case_changes", "digits", "distinct", "words", "path", "secret_word", "public_word", "assigned"]
+FEATURES = ["length", "changes", "case_changes", "digits", "distinct", "words", "path", "secret_word", "public_word", "assigned", "symbols", "spaces"]
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -52,7 +57,7 @@ def _count(text: Column, pattern: str) -> Column:
 def features(finding: Column) -> list[Column]:
     """The values of ``FEATURES`` for a finding: the words before a candidate and the candidate."""
     value = value_of(finding)
-    before = F.lower(F.regexp_replace(finding, rf"{_CANDIDATE}$", ""))
+    before = F.lower(_before(finding))
     size = F.length(value).cast("double")
     return [
         size,
@@ -65,11 +70,24 @@ def features(finding: Column) -> list[Column]:
         before.rlike(SECRET_WORDS).cast("double"),
         before.rlike(rf"(?:^|[^a-z])(?:{PUBLIC_WORDS})(?:[^a-z]|$)").cast("double"),
         before.rlike(r"[=:][ \t]*[\"'`]?$").cast("double"),
+        _count(value, "[^A-Za-z0-9]") / size,
+        _count(value, " "),
     ]
 
 
+def _is_long(finding: Column) -> Column:
+    return finding.rlike(rf"^(?:{_FINDING})$")
+
+
+def _before(finding: Column) -> Column:
+    """A finding up to its value, with the opening quote."""
+    return F.when(_is_long(finding), F.regexp_replace(finding, rf"{_CANDIDATE}$", "")).otherwise(F.regexp_extract(finding, rf"^{_KEY}[\"']?", 0))
+
+
 def value_of(finding: Column) -> Column:
-    return F.regexp_extract(finding, rf"({_CANDIDATE})$", 1)
+    """The candidate at the end of a finding."""
+    assigned = F.regexp_replace(F.regexp_replace(finding, rf"^{_KEY}[\"']?", ""), r"[\"']$", "")
+    return F.when(_is_long(finding), F.regexp_extract(finding, rf"({_CANDIDATE})$", 1)).otherwise(assigned)
 
 
 def made_up_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
@@ -104,6 +122,24 @@ def made_up_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         F.concat(F.lit("/"), word(1), F.lit("/"), word(2), F.lit("/"), word(3), F.col("id") % 10, F.lit("/"), word(4)),
         F.concat(key, F.lit(' = "your_'), word(1), F.lit("_token_1234")), F.concat(key, F.lit(' = "xxxxxxxxxxxx0000xxxx')),
     ]
+    letters = F.translate(other, "0123456789", "ghijklmnop")
+    name = pick(["password", "passwd", "pwd", "db_password", "passphrase", "secret", "Password"], 7)
+
+    def random_word(at: int) -> Column:
+        return F.substring(letters, at, 5 + at % 4)
+
+    secrets += [
+        F.concat(name, F.lit(' = "'), F.initcap(random_word(1)), F.col("id") % 9000 + 1000, F.lit('!"')),
+        F.concat(name, F.lit(": "), random_word(9), pick(["$", "!", "#", "@", "%"], 3), F.substring(mixed, 1, 4)),
+        F.concat(name, F.lit(" = '"), F.concat_ws(" ", *[random_word(i) for i in (1, 10, 19, 30)]), F.lit("'")),
+        F.concat(name, F.lit("="), F.substring(mixed, 1, 9)),
+    ]
+    others += [
+        F.concat(name, F.lit(": "), word(2)), F.concat(name, F.lit(": "), random_word(9)), F.concat(name, F.lit(' = "your '), word(2), F.lit(' here"')),
+        F.concat(name, F.lit(" = "), pick(["None", "null", "true", "false", "str", "string", "required", "********", "..."], 5)),
+        F.concat(name, F.lit(" = "), word(3), pick(["()", ".get()", "[0]", "_value"], 1)),
+        F.concat(name, F.lit(' = "'), pick(["<", "${", "{{", "%("], 2), word(4), pick([">", "}", "}}", ")s"], 2), F.lit('"')),
+    ]
     kinds = [(f, 1.0) for f in secrets] + [(f, 0.0) for f in others]
     kind = F.element_at(F.array(*[F.struct(f.alias("finding"), F.lit(y).alias("is_secret")) for f, y in kinds]), (F.pmod(F.xxhash64("id"), F.lit(len(kinds))) + 1).cast("int"))
     return spark.range(rows).select(kind.alias("k")).select("k.*")
@@ -114,7 +150,7 @@ def train_forest(labelled: DataFrame) -> list[str]:
 
     A leaf holds the share of credentials among its findings, so the mean over the trees is a score.
     """
-    rows = labelled.filter(F.col("finding").rlike(rf"{_CANDIDATE}$"))
+    rows = labelled.filter(F.col("finding").rlike(rf"^(?:{_FINDING}|{_ASSIGNED})$"))
     rows = rows.select(F.col("is_secret").cast("double").alias("label"), *[f.alias(n) for n, f in zip(FEATURES, features(F.col("finding")), strict=True)])
     forest = RandomForestRegressor(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="sqrt", seed=11)
     model = forest.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
@@ -139,13 +175,31 @@ def forest_score(trees: list[str], values: list[Column]) -> Column:
 
 
 def _secrets(text: Column, trees: list[str], threshold: float) -> Column:
-    """Array of ``value`` and ``score`` of the distinct findings that the forest takes for credentials."""
-    found = F.when(text.rlike(_CANDIDATE), F.array_distinct(F.regexp_extract_all(text, F.lit(f"({_FINDING})"), F.lit(1))))
-    described = F.transform(found, lambda f: F.struct(value_of(f).alias("value"), F.array(*features(f)).alias("features")))
+    """Array of the distinct findings that the forest takes for credentials.
+
+    Each has its ``value`` and ``score``, and what to replace in the text: a long value wherever
+    it stands (``old``), a short one only behind its key, so ``masked`` keeps the key.
+    """
+    found = F.when(text.rlike(rf"{_CANDIDATE}|{_KEY}"), F.array_distinct(F.regexp_extract_all(text, F.lit(f"({_FINDING}|{_ASSIGNED})"), F.lit(1))))
+    described = F.transform(found, lambda f: F.struct(f.alias("finding"), value_of(f).alias("value"), F.array(*features(f)).alias("features")))
     scored = F.transform(
-        described, lambda x: F.struct(x["value"].alias("value"), forest_score(trees, [x["features"][i] for i in range(len(FEATURES))]).alias("score"))
+        described,
+        lambda x: F.struct(
+            x["finding"].alias("finding"), x["value"].alias("value"),
+            forest_score(trees, [x["features"][i] for i in range(len(FEATURES))]).alias("score"),
+        ),
     )
-    return F.coalesce(F.filter(scored, lambda x: x["score"] >= threshold), F.array().cast("array<struct<value:string,score:double>>"))
+    kept = F.filter(scored, lambda x: x["score"] >= threshold)
+
+    def with_mask(x: Column) -> Column:
+        whole = F.length(x["value"]) >= SHORTEST
+        quote = F.regexp_extract(x["finding"], r"[\"']$", 0)
+        return F.struct(
+            x["value"].alias("value"), x["score"].alias("score"), F.when(whole, x["value"]).otherwise(x["finding"]).alias("old"),
+            F.when(whole, F.lit(MASK)).otherwise(F.concat(_before(x["finding"]), F.lit(MASK), quote)).alias("masked"),
+        )
+
+    return F.coalesce(F.transform(kept, with_mask), F.array().cast("array<struct<value:string,score:double,old:string,masked:string>>"))
 
 
 def find_secrets(docs: DataFrame, trees: list[str], threshold: float = 0.5) -> DataFrame:
@@ -164,6 +218,6 @@ def mask_secrets(docs: DataFrame, trees: list[str], threshold: float = 0.5) -> D
     ``n_chars``, where the table has it, follows the new text.
     """
     text = docs["text"]
-    masked = F.aggregate(_secrets(text, trees, threshold), text, lambda t, s: F.replace(t, s["value"], F.lit(MASK)))
+    masked = F.aggregate(_secrets(text, trees, threshold), text, lambda t, s: F.replace(t, s["old"], s["masked"]))
     out = docs.withColumn("text", masked)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

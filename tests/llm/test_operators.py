@@ -207,3 +207,29 @@ def test_held_out_labels_are_predicted(labelled):
 
 def test_vocabulary_comes_from_the_environment():
     assert vocabulary_file().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_short_passwords_are_found_behind_their_key(spark):
+    """Credentials and placeholders made up for the test."""
+    trees = secrets.train_forest(secrets.made_up_findings(spark))
+    lines = {
+        'login: x password = "Summer2024!" y Summer2024': 'login: x password = "[SECRET]" y Summer2024',
+        "db_password: hunter$2zk, next": "db_password: [SECRET], next",
+        'passphrase = "correct horse battery staple"': 'passphrase = "[SECRET]"',
+    }
+    same = ["The password: it was lost", "password = None", 'secret = "your secret here"', 'password = "${DB_PASS}"', "token = get_token()"]
+    texts = [*lines, *same]
+    masked = secrets.mask_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), trees)
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == [*lines.values(), *same]
+
+
+def test_context_limits_equal_sums_over_all_lengths(spark):
+    texts = ["word " * n for n in (0, 1, 1, 3, 700, 2000)] + [None]
+    library = Tokenizer.from_file(vocabulary_file())
+    lengths = [len(library.encode(t or "", add_special_tokens=False).ids) for t in texts]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = {r.context_limit: r for r in token_counts.context_limits(token_counts.length_histogram(docs, vocabulary_file())).collect()}
+    assert set(rows) == {*lengths, *token_counts.CONTEXT_SIZES}
+    for limit, r in rows.items():
+        assert r.n_docs == lengths.count(limit) and r.n_docs_longer == sum(n > limit for n in lengths)
+        assert r.n_tokens_kept == sum(min(n, limit) for n in lengths) and r.n_tokens_total == sum(lengths)
