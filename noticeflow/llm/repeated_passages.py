@@ -97,7 +97,7 @@ def factor_block(block: pd.DataFrame) -> pd.DataFrame:
     ends = np.cumsum(block["runs"].str.len().to_numpy() // 8)
     order = np.argsort(runs, kind="stable")
     first = _changes(runs[order])
-    last = np.append(first[1:], len(runs)) - 1
+    last = np.append(first, len(runs))[1:] - 1
     # The source of a run is its next occurrence; that of the last one is the first.
     source = np.empty(len(runs), np.int64)
     source[order[:-1]] = order[1:]
@@ -156,7 +156,7 @@ def repeated_spans(docs: DataFrame, crowded: np.ndarray, known: np.ndarray) -> D
             key = np.where(_listed(anchor, crowded), own, anchor)
             # A piece is a stretch of neighbouring runs of one text with one key.
             first = _changes(key, text, start - np.arange(len(start)))
-            data, ends = own.tobytes(), np.append(first[1:], len(own))
+            data, ends = own.tobytes(), np.append(first, len(own))[1:]
             out = rows[["doc_id", "text_key"]].iloc[text[first]].reset_index(drop=True)
             out["block_key"], out["start"] = key[first], start[first]
             out["runs"] = [data[8 * i : 8 * j] for i, j in zip(first.tolist(), ends.tolist(), strict=True)]
@@ -188,7 +188,7 @@ def without_repeated_passages(docs: DataFrame, frequent: int = FREQUENT) -> Data
                 runs = Runs(texts, coder)
                 at = np.flatnonzero(_listed(runs.hash, known))
                 first = _changes(runs.text[at], runs.start[at] - np.arange(len(at)))
-                last = np.append(first[1:], len(at)) - 1
+                last = np.append(first, len(at))[1:] - 1
                 for i, start, stop in zip(runs.text[at[first]], runs.start[at[first]], runs.start[at[last]] + WINDOW, strict=True):
                     gone[i].append((start, stop))
             out = [_without(text.split(), spans) for text, spans in zip(texts, gone, strict=True)]

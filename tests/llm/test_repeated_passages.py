@@ -38,7 +38,7 @@ def test_removed_words_are_those_in_repeated_runs(spark, frequent):
     texts += texts[-20:]
     rows = [(None if i % 50 == 3 else i, t, "x") for i, t in enumerate(texts)]
     rows.append(rows[-1])
-    docs = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(60)  # some tasks have short texts only
     got = Counter((r.doc_id, r.n_words, r.n_removed, r.kept) for r in without_repeated_passages(docs, frequent).collect())
     assert got == Counter((r[0], *e) for r, e in zip(rows, expected([r[1] for r in rows]), strict=True))
     assert without_repeated_passages(docs.limit(0)).count() == 0
