@@ -64,7 +64,7 @@ def text_parts(sizes: np.ndarray, limit: int = BLOCK) -> Iterator[slice]:
     """Slices of a batch of texts with about ``limit`` characters each, for even memory."""
     part = np.cumsum(sizes) // limit
     cuts = np.flatnonzero(np.diff(part, prepend=-1))
-    for start, stop in zip(cuts, np.append(cuts[1:], len(sizes)), strict=True):
+    for start, stop in zip(cuts, np.append(cuts, len(sizes))[1:], strict=True):
         yield slice(int(start), int(stop))
 
 
