@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.functions import strip_ws
@@ -20,6 +20,8 @@ from noticeflow.operators.normalize import (
     to_notices,
 )
 from noticeflow.operators.ordering import number_rows
+from noticeflow.operators.similar import closest_sets, letter_words
+from noticeflow.runtime import cut_lineage
 
 
 def latest_bids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +86,15 @@ def bid_url_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return bid_urls(latest_bids(spark, data_dir))
 
 
+def _awarded(awards: Column) -> Column:
+    """The sum of the award amounts; NULL amounts count as nothing."""
+    return F.aggregate(
+        awards,
+        F.lit(0).cast("decimal(38,2)"),
+        lambda acc, a: acc + F.coalesce(a["AwardAmount"], F.lit(0)).cast("decimal(38,2)"),
+    )
+
+
 def award_totals_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Awarded amounts per agency (trimmed, case-folded) from each bid's latest payload.
 
@@ -93,12 +104,7 @@ def award_totals_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_fetch(raw)
     agency = F.upper(strip_ws(F.coalesce(F.col("Agency"), F.lit(""))))
     awards = F.coalesce(F.col("AwdVendor"), F.array())
-    amount = F.aggregate(
-        awards,
-        F.lit(0).cast("decimal(38,2)"),
-        lambda acc, a: acc + F.coalesce(a["AwardAmount"], F.lit(0)).cast("decimal(38,2)"),
-    )
-    per_bid = latest.select(agency.alias("agency"), (F.size(awards) > 0).alias("awarded"), amount.alias("amount"))
+    per_bid = latest.select(agency.alias("agency"), (F.size(awards) > 0).alias("awarded"), _awarded(awards).alias("amount"))
     return per_bid.groupBy("agency").agg(
         F.count(F.lit(1)).alias("bids"),
         F.count_if("awarded").alias("awarded_bids"),
@@ -186,3 +192,41 @@ def bid_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     moved = ~F.col("old_deadline").eqNullSafe(F.col("new_deadline"))
     return pairs.filter(moved | (F.size("added") > 0) | (F.size("removed") > 0))
+
+
+def comparable_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What similar work cost before: per open bid the awarded bid with the most similar description.
+
+    Descriptions are compared as sets of words.  Ties go to the latest fetch, then the smallest id; an open bid
+    that shares no word with another awarded bid has NULLs.  Bids with the same words are answered together, and
+    only words that few awarded bids use are joined first, so a word in every description costs little.
+    """
+    raw = table(spark, data_dir, "portal_bids", "BidID", "fetched_at", "BidDescription", "BidStatus", "AwdVendor")
+    awards = F.coalesce(F.col("AwdVendor"), F.array())
+    total = F.when(F.exists(awards, lambda a: a["AwardAmount"].isNotNull()), _awarded(awards))
+    latest = raw.groupBy("BidID").agg(F.max(F.struct("fetched_at", "BidDescription", "BidStatus", total.alias("total"))).alias("l"))
+    bids = cut_lineage(latest.select("BidID", "l.fetched_at", letter_words(F.col("l.BidDescription")).alias("words"), "l.BidStatus", "l.total"))
+
+    open_bids = bids.filter(F.lower(strip_ws(F.col("BidStatus"))) == "open").select("BidID", "words")
+    # The greatest value is the latest fetch, then the smallest id.
+    value = F.struct("fetched_at", (-F.col("BidID")).alias("order"), F.col("BidID").alias("award_bid"), F.col("total").alias("award_total"))
+    awarded = bids.filter(F.col("total").isNotNull() & (F.size("words") > 0)).select("words", value.alias("value"))
+    best = awarded.groupBy("words").agg(F.max("value").alias("value"))
+    rest = awarded.join(best.withColumnRenamed("value", "best"), "words").filter(F.col("value") < F.col("best"))
+    second = rest.groupBy("words").agg(F.max("value").alias("second"))
+    known = cut_lineage(best.join(second, "words", "left"))
+
+    # A bid with the same words is the best there is, unless it is the open bid itself.
+    own = F.col("value.award_bid").eqNullSafe(F.col("BidID"))
+    same = open_bids.join(known, "words", "left").select("BidID", "words", F.when(own, F.col("second")).otherwise(F.col("value")).alias("same"))
+    same = cut_lineage(same)
+    asked = same.filter(F.col("same").isNull() & (F.size("words") > 0)).select("words").distinct()
+    near = closest_sets(asked, known.select("words", "value"))
+    answered = same.join(near, "words", "left")
+    chosen = F.coalesce("same", "value")
+    return answered.select(
+        F.col("BidID").alias("bid_id"),
+        chosen["award_bid"].alias("award_bid"),
+        F.when(F.col("same").isNotNull(), F.lit(1.0)).otherwise(F.col("similarity")).alias("similarity"),
+        chosen["award_total"].alias("award_total"),
+    )

@@ -15,6 +15,7 @@ from noticeflow.functions import is_blank, is_solicitation, pdf_urls, pointer_co
 from noticeflow.jobs.common import table, write_reports
 from noticeflow.operators.audit import side_by_side
 from noticeflow.operators.pages import visible_text
+from noticeflow.runtime import cut_lineage
 
 # Characters of a text kept as its preview in the scan report.
 SCAN_PREVIEW_CHARS = 300
@@ -66,29 +67,40 @@ def scan_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Also writes ``url_index`` (one row per scanned URL) and ``totals``.
     """
-    write_reports(
-        spark, "scan_report", out_dir, url_index=scan_url_index(spark, data_dir), totals=scan_totals(spark, data_dir)
-    )
-    return scan_rows(table(spark, data_dir, "file_texts", "path", "text"))
+    # The patterns run over each text once; the reports and the result share the rows.
+    rows = cut_lineage(scan_rows(table(spark, data_dir, "file_texts", "path", "text")))
+    pages = table(spark, data_dir, "web_pages", "url", "html")
+    write_reports(spark, "scan_report", out_dir, url_index=_url_index(rows, pages), totals=_totals(rows))
+    return rows
 
 
 def scan_url_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URL index of ``scan_report`` on its own."""
+    rows = scan_rows(table(spark, data_dir, "file_texts", "path", "text"))
+    return _url_index(rows, table(spark, data_dir, "web_pages", "url", "html"))
+
+
+def scan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of ``scan_report`` on their own."""
+    return _totals(scan_rows(table(spark, data_dir, "file_texts", "path", "text")))
+
+
+def _url_index(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Per distinct scanned URL: the first citing file (by path) and the stored page's preview or an error.
 
     URLs are reduced to one row each with a ``min`` aggregate (map-side), then
     joined once to the stored pages on the URL.
     """
-    rows = scan_rows(table(spark, data_dir, "file_texts", "path", "text"))
     mentions = rows.select("path", F.explode("urls").alias("url"))
     per_url = mentions.groupBy("url").agg(
         F.min("path").alias("first_file"), F.count(F.lit(1)).alias("mentions")
     )
-    cited = table(spark, data_dir, "web_pages", "url", "html").join(per_url.select("url"), "url", "left_semi")
-    pages = cited.select(
+    cited = pages.join(per_url.select("url"), "url", "left_semi")
+    previews = cited.select(
         F.col("url").alias("_page_url"),
         F.substring(visible_text(F.col("html")), 1, SCAN_PREVIEW_CHARS).alias("page_preview"),
     )
-    joined = per_url.join(pages, F.col("url") == F.col("_page_url"), "left")
+    joined = per_url.join(previews, F.col("url") == F.col("_page_url"), "left")
     return joined.select(
         "url",
         "first_file",
@@ -98,9 +110,8 @@ def scan_url_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _totals(rows: DataFrame) -> DataFrame:
     """Totals of the scan: files, solicitation files, distinct URLs and URL mentions."""
-    rows = scan_rows(table(spark, data_dir, "file_texts", "path", "text"))
     per_file = rows.agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if("is_rfp").alias("rfp_files"),
