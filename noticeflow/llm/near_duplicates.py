@@ -3,11 +3,13 @@
 A document is the set of its five-word shingles; two are linked if the sets have a Jaccard similarity of 0.75 or more.
 
 1. Documents with equal sets are one class.  Only classes go on.
-2. Independent trees branch the classes by selected minwise tokens.  Similar sets share a token as often as
-   they are similar, so a linked pair stays together in some tree with near certainty, while
-   documents that share one passage part on the way.
-3. Classes that meet in a node form a candidate cluster, which is compared exhaustively on full sets.  A cluster too
-   large for one task is first compared in random groups, and then block by block wherever these left it unconnected.
+2. Independent trees branch the classes by selected minwise tokens: a node picks one or two of the 128 random orders, and
+   a class goes to the child of its first shingle in each.  Only nodes that are too large branch again.  A pair at the
+   threshold keeps one common child on average, so it is lost slowly with depth, while documents that share
+   one passage part on the way.
+3. Small nodes are compared exhaustively on sketches of the tokens.  What is alike forms a cluster, which is compared
+   exhaustively on full sets.  A cluster too large for one task is first compared in random groups, and then block by
+   block wherever these left it unconnected.
 4. The confirmed links give the components.
 """
 
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,12 +30,32 @@ from noticeflow.runtime import cut_lineage
 SHINGLE = 5
 SIMILARITY = 75  # per cent
 
-# A pair at the threshold stays together through three tokens with 0.42, and so in one of 18 trees with 0.9999.
-TREES, TOKENS = 18, 3
+# Random orders of all shingles; each gives a set one minwise token.
+TOKENS = 128
+
+# A node has one child order, and every third node a second one: 1 / 0.75 on average.  A pair at the threshold is still
+# together with a probability of 0.81 after one level of a tree, 0.60 after three and 0.3 after ten.
+TREES = 16
+BRANCHES = TREES + TREES // 3
+
+# Classes of a node that are compared with each other; a larger node branches.
+LEAF_SIZE = 250
+
+# A node this deep is taken for one cluster, whatever it holds.
+DEPTH = 24
+
+# Tokens that sketches of two alike sets have in common, by four bits each: 98 on average at the threshold, 78 at 0.58.
+ALIKE = 78
+
+# A large node in which this share is like one of its members is a cluster; branching would not part it.
+DENSE = 0.75
 
 # Classes that one task compares exhaustively.
 NODE_SIZE = 3000
 
+# Shingles that count as much as one more class, so that a task with long texts holds fewer of them.
+WEIGHT = 2000
+
 # Classes of a large cluster that all of its random groups hold, so that what is alike is connected across groups.
 SHARED = 16
 
@@ -43,8 +66,8 @@ REMEMBERED = 250_000
 
 _LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
 _RANDOM = np.random.default_rng(5)
-_FACTORS = _RANDOM.integers(1, 1 << 63, TREES * TOKENS, dtype=np.uint64) | np.uint64(1)
-_ADDED = _RANDOM.integers(0, 1 << 63, TREES * TOKENS, dtype=np.uint64)
+_FACTORS = _RANDOM.integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
+_ADDED = _RANDOM.integers(0, 1 << 63, TOKENS, dtype=np.uint64)
 
 
 class Shingler:
@@ -72,15 +95,21 @@ class Shingler:
 
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
-    """For each random order of all shingles, the first that the set has."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        part = shingles[at : at + 4096]
-        mixed = part[None, :] * _FACTORS[:, None] + _ADDED[:, None]
+    """For each random order of all shingles, 32 bits of the first that the set has."""
+    least = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(shingles), 2048):
+        mixed = shingles[None, at : at + 2048] * _FACTORS[:, None]
+        mixed += _ADDED[:, None]
         mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
-        least = np.minimum(least, mixed.min(axis=1))
-    return (least >> np.uint64(16)).astype(np.int64)
+        np.minimum(least, mixed.min(axis=1), out=least)
+    return least.astype(np.uint32).view(np.int32)
+
+
+def sketch(tokens: np.ndarray) -> bytes:
+    """Four bits of each token, two tokens a byte."""
+    bits = (tokens & 15).astype(np.uint8)
+    return (bits[::2] | bits[1::2] << 4).tobytes()
 
 
 def _describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -89,26 +118,104 @@ def _describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rows = []
         for text in texts:
             own = shingler(text)
-            digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None
-            rows.append((len(own), digest, minwise_tokens(own) if len(own) else None))
-        yield pd.DataFrame(rows, columns=["n_shingles", "digest", "tokens"])
+            if len(own):
+                tokens = minwise_tokens(own)
+                rows.append((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), tokens, sketch(tokens)))
+            else:
+                rows.append((0, None, None, None))
+        yield pd.DataFrame(rows, columns=["n_shingles", "digest", "tokens", "sketch"])
+
 
+def _bytes(sketches: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), TOKENS // 2)
 
-def _paths(tokens: Column) -> Column:
-    """The node of each tree that a class comes to."""
-    return F.array(*[F.xxhash64(F.lit(t), F.slice(tokens, TOKENS * t + 1, TOKENS)) for t in range(TREES)])
 
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the sketches in each row have enough tokens in common."""
+    differ = a ^ b
+    return np.count_nonzero((differ & 15) == 0, axis=1) + np.count_nonzero(differ < 16, axis=1) >= ALIKE
 
-def _nodes_to_links(rows: DataFrame, node: list[str], item: str) -> DataFrame:
-    """Links ``a``, ``b`` that connect the items of each node; nodes of one item give none.
 
-    An item meets the smallest of each of its nodes, at most one a tree.  It is linked with the least of these
-    only, and so are the others, so a large group takes about one link an item and not one for each tree.
+def compare_leaves(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links ``a``, ``b`` that connect what is alike in each node; ``rows`` (``node``, ``digest``, ``sketch``) are sorted by node.
+
+    All pairs of a node are compared, those at the same distance from each other at once.  A class is linked with
+    the first one that it is connected with, so a node gives fewer links than it has rows.
     """
-    least = rows.groupBy(*node).agg(F.min(item).alias("b"), F.max(item).alias("most")).filter(F.col("b") != F.col("most")).drop("most")
-    met = rows.join(least, node).groupBy(F.col(item).alias("own")).agg(F.collect_set("b").alias("met"))
-    links = met.select(F.explode(F.array_union(F.array("own"), "met")).alias("a"), F.array_min("met").alias("b"))
-    return links.filter(F.col("a") != F.col("b")).distinct()
+    node, sketches, digests = rows["node"].to_numpy(), _bytes(rows["sketch"]), rows["digest"].to_numpy()
+    found = []
+    for apart in range(1, len(node)):
+        first = np.flatnonzero(node[apart:] == node[:-apart])
+        if not len(first):
+            break
+        first = first[_alike(sketches[first], sketches[first + apart])]
+        found.append((first, first + apart))
+    label = np.arange(len(node))
+    if found:
+        a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+        while (label[a] != label[b]).any():
+            least = np.minimum(label[a], label[b])
+            np.minimum.at(label, a, least)
+            np.minimum.at(label, b, least)
+            label = label[label]
+    linked = np.flatnonzero(label != np.arange(len(node)))
+    return pd.DataFrame({"a": digests[linked], "b": digests[label[linked]]})
+
+
+def _leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``compare_leaves`` over sorted batches, several at once; the last node of a part may go on in the next."""
+    parts: list[pd.DataFrame] = []
+    for batch in batches:
+        parts.append(batch)
+        if sum(map(len, parts)) >= 20_000:
+            rows = pd.concat(parts)
+            open_node = (rows["node"] == rows["node"].iat[-1]).to_numpy()
+            yield compare_leaves(rows[~open_node])
+            parts = [rows[open_node]]
+    if parts:
+        yield compare_leaves(pd.concat(parts))
+
+
+def _like_pivot(own: pd.Series, pivot: pd.Series) -> pd.Series:
+    return pd.Series(_alike(_bytes(own), _bytes(pivot)))
+
+
+def _children(node: Column, tokens: Column) -> Column:
+    """The one or two children of a node that a class with these tokens goes to."""
+
+    def child(which: int) -> Column:
+        order = F.pmod(F.xxhash64(node, F.lit(which)), F.lit(TOKENS)).cast("int")
+        return F.xxhash64(node, order, F.get(tokens, order))
+
+    return F.when(F.pmod(F.xxhash64(node), F.lit(3)) == 0, F.array(child(1), child(2))).otherwise(F.array(child(1)))
+
+
+def _candidates(classes: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect classes (``digest``, ``tokens``, ``sketch``) which are alike by their sketches."""
+    roots = F.transform(F.slice("tokens", 1, BRANCHES), lambda token, order: F.xxhash64(order, token))
+    rows = classes.select("digest", "sketch", F.explode(roots).alias("node"))
+    like_pivot = F.pandas_udf(_like_pivot, "boolean")
+    found = []
+    for depth in range(1, DEPTH + 1):
+        sizes = cut_lineage(rows.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1"))
+        small = rows.join(sizes.filter(F.col("n") <= LEAF_SIZE), "node").select("node", "digest", "sketch")
+        links = small.repartition("node").sortWithinPartitions("node").mapInPandas(_leaves, "a binary, b binary")
+        found.append(cut_lineage(links.distinct()))
+        large = sizes.filter(F.col("n") > LEAF_SIZE).select("node")
+        if large.isEmpty():
+            break
+        rows = cut_lineage(rows.join(_few(large), "node"))
+        one = F.min(F.struct(F.xxhash64("digest", "node"), "digest", "sketch"))
+        pivots = rows.groupBy("node").agg(one.alias("p")).select("node", F.col("p.digest").alias("pivot"), F.col("p.sketch").alias("pivot_sketch"))
+        like = rows.join(_few(cut_lineage(pivots)), "node").select("node", "digest", "sketch", "pivot", like_pivot("sketch", "pivot_sketch").alias("like"))
+        like = cut_lineage(like)
+        share = like.groupBy("node").agg(F.avg(F.col("like").cast("int")).alias("share"))
+        dense = cut_lineage(share.select("node", ((F.col("share") >= DENSE) | F.lit(depth == DEPTH)).alias("dense")))
+        like = like.join(_few(dense), "node")
+        found.append(cut_lineage(like.filter("dense").select(F.col("digest").alias("a"), F.col("pivot").alias("b")).filter("a != b").distinct()))
+        rows = like.filter("NOT dense").select("node", "digest", "sketch").join(classes.select("digest", "tokens"), "digest")
+        rows = cut_lineage(rows.select("digest", "sketch", F.explode(_children(F.col("node"), F.col("tokens"))).alias("node")))
+    return reduce(DataFrame.union, found)
 
 
 def compare_node(node: pd.DataFrame) -> pd.DataFrame:
@@ -148,7 +255,7 @@ def compare_node(node: pd.DataFrame) -> pd.DataFrame:
 def _grouped(members: DataFrame) -> DataFrame:
     """``node``, ``digest`` and ``label``: small clusters as they are, large ones dealt into random groups.
 
-    ``members`` has ``digest``, ``cluster`` and ``size``, which is NULL for small clusters.
+    ``members`` has ``digest``, ``cluster`` and ``size`` (the sum of weights), which is NULL for small clusters.
     """
     groups = F.ceil(F.col("size") / F.lit(max(1, NODE_SIZE - SHARED))).cast("long")
     everywhere = F.pmod(F.xxhash64(F.lit("shared"), "digest"), F.col("size")) < SHARED
@@ -165,11 +272,11 @@ def _unconnected(large: DataFrame, labels: DataFrame) -> DataFrame:
     are a node, except those of one label, so a cluster that is connected already costs nothing more.
     """
     half = max(1, NODE_SIZE // 2)
-    rows = large.select("digest", "cluster").join(labels.withColumnRenamed("item", "digest"), "digest", "left")
+    rows = large.select("digest", "cluster", "weight").join(labels.withColumnRenamed("item", "digest"), "digest", "left")
     rows = cut_lineage(rows.withColumn("label", F.coalesce("label", "digest")))
-    wide = rows.groupBy("cluster", "label").agg(F.count("*").alias("n")).filter(F.col("n") > half).select("label", F.col("label").alias("own"))
+    wide = rows.groupBy("cluster", "label").agg(F.sum("weight").alias("n")).filter(F.col("n") > half).select("label", F.col("label").alias("own"))
     rows = rows.join(_few(wide), "label", "left").withColumn("own", F.coalesce(F.hex("own"), F.lit("")))
-    parts = rows.groupBy("cluster", "own").agg(F.ceil(F.count("*") / half).cast("long").alias("parts"))
+    parts = rows.groupBy("cluster", "own").agg(F.ceil(F.sum("weight") / half).cast("long").alias("parts"))
     rows = rows.join(_few(parts), ["cluster", "own"]).withColumn("block", F.concat_ws("/", "own", F.pmod(F.xxhash64("digest"), F.col("parts"))))
     blocks = parts.select("cluster", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("k"))
     blocks = cut_lineage(blocks.select("cluster", "own", F.concat_ws("/", "own", "k").alias("block")))
@@ -180,13 +287,13 @@ def _unconnected(large: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that connect all similar classes of each cluster; ``members`` has ``digest`` and ``cluster``."""
+    """Links that connect all similar classes of each cluster; ``members`` has ``digest``, ``cluster`` and ``weight``."""
 
     def compare(nodes: DataFrame) -> DataFrame:
         rows = texts.join(nodes, "digest").select("node", "digest", "text", "label")
         return cut_lineage(rows.groupBy("node").applyInPandas(compare_node, "a binary, b binary"))
 
-    sizes = cut_lineage(members.groupBy("cluster").agg(F.count("*").alias("size")).filter(F.col("size") > NODE_SIZE))
+    sizes = cut_lineage(members.groupBy("cluster").agg(F.ceil(F.sum("weight")).alias("size")).filter(F.col("size") > NODE_SIZE))
     # Large clusters are few, so their members need not gather in one task to learn the size.
     members = members.join(_few(sizes), "cluster", "left")
     links = compare(_grouped(members))
@@ -207,15 +314,17 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     words are linked with nothing.  Repeated rows have equal results.
     """
     text_key = F.xxhash64("text")
-    describe = F.pandas_udf(_describe, "n_shingles long, digest binary, tokens array<long>")
+    describe = F.pandas_udf(_describe, "n_shingles long, digest binary, tokens array<int>, sketch binary")
     described = docs.select("doc_id", text_key.alias("text_key"), describe("text").alias("d")).select("doc_id", "text_key", "d.*")
     described = cut_lineage(described)
     # All rows of a class have the same tokens, so any will do.
     first = F.min(F.struct("doc_id", "text_key"))
-    classes = described.filter("n_shingles > 0").groupBy("digest").agg(first.alias("first"), F.first("tokens").alias("tokens"), F.min("doc_id").alias("least_id"))
+    classes = described.filter("n_shingles > 0").groupBy("digest").agg(
+        first.alias("first"), F.min("doc_id").alias("least_id"),
+        F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch"),
+    )
     classes = cut_lineage(classes)
-    paths = classes.select("digest", F.explode(_paths(F.col("tokens"))).alias("path"))
-    clusters = connected(_nodes_to_links(paths, ["path"], "digest"))
+    clusters = connected(_candidates(classes))
     members = classes.join(clusters.select(F.col("item").alias("digest"), F.col("label").alias("cluster")), "digest")
     members = cut_lineage(members)
     places = members.select("digest", "first.doc_id", "first.text_key")
@@ -223,12 +332,13 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         _few(places).alias("p"), F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("t.text_key") == F.col("p.text_key"))
     )
     texts = texts.groupBy("p.digest").agg(F.first("t.text").alias("text"))  # a repeated row counts once
-    labels = connected(_links(members.select("digest", "cluster"), texts))
+    weight = 1 + F.col("n_shingles") / WEIGHT
+    labels = connected(_links(members.select("digest", "cluster", weight.alias("weight")), texts))
     joined = classes.select("digest", "least_id").join(labels.withColumnRenamed("item", "digest"), "digest", "left")
     joined = joined.withColumn("label", F.coalesce("label", "digest"))
     components = joined.groupBy("label").agg(F.min("least_id").alias("component_id"))
     of_class = joined.join(components, "label").select("digest", "component_id")
-    found = described.drop("tokens").join(of_class, "digest", "left")
+    found = described.drop("tokens", "sketch").join(of_class, "digest", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "text_key", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))

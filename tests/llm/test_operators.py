@@ -145,6 +145,7 @@ def test_pairs_at_the_threshold_are_found_in_a_large_sparse_cluster(spark, monke
     rng.shuffle(ids)
     docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
     monkeypatch.setattr(near_duplicates, "NODE_SIZE", 20)
+    monkeypatch.setattr(near_duplicates, "LEAF_SIZE", 20)
     found = {r.doc_id: r.component_id for r in near_duplicates.duplicate_classes(docs).collect()}
     assert found == {d: min(ids[i - i % 2], ids[i - i % 2 + 1]) for i, d in enumerate(ids)}
 
