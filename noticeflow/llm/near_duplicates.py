@@ -137,7 +137,8 @@ def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def compare_leaves(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links ``a``, ``b`` that connect what is alike in each node; ``rows`` (``node``, ``digest``, ``sketch``) are sorted by node.
+    """Links ``a``, ``b`` that connect what is alike in each node; ``rows`` (``node``, ``digest``, ``sketch``) are sorted by node
+    and digest.
 
     All pairs of a node are compared, those at the same distance from each other at once.  A class is linked with
     the first one that it is connected with, so a node gives fewer links than it has rows.
@@ -190,32 +191,46 @@ def _children(node: Column, tokens: Column) -> Column:
     return F.when(F.pmod(F.xxhash64(node), F.lit(3)) == 0, F.array(child(1), child(2))).otherwise(F.array(child(1)))
 
 
+def _fewer(links: DataFrame) -> DataFrame:
+    """The same connections with about one link an item.
+
+    ``a`` is linked with the least item of each of its nodes, at most one a branch.  It keeps the least of these
+    only, and so do the others, so a large group does not take one link an item for each tree.
+    """
+    met = links.groupBy(F.col("a").alias("own")).agg(F.collect_set("b").alias("met"))
+    least = met.select(F.explode(F.array_union(F.array("own"), "met")).alias("a"), F.array_min("met").alias("b"))
+    return least.filter(F.col("a") != F.col("b")).distinct()
+
+
 def _candidates(classes: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect classes (``digest``, ``tokens``, ``sketch``) which are alike by their sketches."""
-    roots = F.transform(F.slice("tokens", 1, BRANCHES), lambda token, order: F.xxhash64(order, token))
-    rows = classes.select("digest", "sketch", F.explode(roots).alias("node"))
     like_pivot = F.pandas_udf(_like_pivot, "boolean")
+    sketches = classes.select("digest", "sketch")
+    roots = F.transform(F.slice("tokens", 1, BRANCHES), lambda token, order: F.xxhash64(order, token))
+    rows = classes.select("digest", F.explode(roots).alias("node"))
     found = []
     for depth in range(1, DEPTH + 1):
+        # Most nodes hold one class only; sketches go with the others alone.
         sizes = cut_lineage(rows.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1"))
-        small = rows.join(sizes.filter(F.col("n") <= LEAF_SIZE), "node").select("node", "digest", "sketch")
-        links = small.repartition("node").sortWithinPartitions("node").mapInPandas(_leaves, "a binary, b binary")
+        shared = cut_lineage(rows.join(_few(sizes), "node"))
+        small = shared.filter(F.col("n") <= LEAF_SIZE).join(sketches, "digest").select("node", "digest", "sketch")
+        links = small.repartition("node").sortWithinPartitions("node", "digest").mapInPandas(_leaves, "a binary, b binary")
         found.append(cut_lineage(links.distinct()))
-        large = sizes.filter(F.col("n") > LEAF_SIZE).select("node")
+        large = shared.filter(F.col("n") > LEAF_SIZE).select("node", "digest")
         if large.isEmpty():
             break
-        rows = cut_lineage(rows.join(_few(large), "node"))
-        one = F.min(F.struct(F.xxhash64("digest", "node"), "digest", "sketch"))
-        pivots = rows.groupBy("node").agg(one.alias("p")).select("node", F.col("p.digest").alias("pivot"), F.col("p.sketch").alias("pivot_sketch"))
-        like = rows.join(_few(cut_lineage(pivots)), "node").select("node", "digest", "sketch", "pivot", like_pivot("sketch", "pivot_sketch").alias("like"))
-        like = cut_lineage(like)
+        one = F.min(F.struct(F.xxhash64("digest", "node"), "digest"))
+        pivots = large.groupBy("node").agg(one.alias("p"), F.min("digest").alias("least")).select("node", "least", F.col("p.digest").alias("digest"))
+        pivots = cut_lineage(pivots.join(sketches, "digest").select("node", "least", F.col("sketch").alias("pivot")))
+        like = large.join(_few(pivots), "node").join(sketches, "digest")
+        like = cut_lineage(like.select("node", "digest", "least", like_pivot("sketch", "pivot").alias("like")))
         share = like.groupBy("node").agg(F.avg(F.col("like").cast("int")).alias("share"))
         dense = cut_lineage(share.select("node", ((F.col("share") >= DENSE) | F.lit(depth == DEPTH)).alias("dense")))
         like = like.join(_few(dense), "node")
-        found.append(cut_lineage(like.filter("dense").select(F.col("digest").alias("a"), F.col("pivot").alias("b")).filter("a != b").distinct()))
-        rows = like.filter("NOT dense").select("node", "digest", "sketch").join(classes.select("digest", "tokens"), "digest")
-        rows = cut_lineage(rows.select("digest", "sketch", F.explode(_children(F.col("node"), F.col("tokens"))).alias("node")))
-    return reduce(DataFrame.union, found)
+        found.append(like.filter("dense AND digest != least").select(F.col("digest").alias("a"), F.col("least").alias("b")))
+        rows = like.filter("NOT dense").select("node", "digest").join(classes.select("digest", "tokens"), "digest")
+        rows = cut_lineage(rows.select("digest", F.explode(_children(F.col("node"), F.col("tokens"))).alias("node")))
+    return _fewer(reduce(DataFrame.union, found))
 
 
 def compare_node(node: pd.DataFrame) -> pd.DataFrame:
