@@ -53,7 +53,7 @@ def collect_run(
 
     records_path = f"{out_dir}/records"
     combined_path = f"{out_dir}/combined"
-    export_json(bids, records_path, partition_by=["bid_id"])
+    export_json(bids, records_path, partition_by="bid_id")
     export_json(bids, combined_path)
 
     plan = plan_attachments(bids)
