@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noticeflow.runtime import cut_lineage
 
-# Similarities in per cent at which a search may stop, from the cheapest pass to the one that looks at every word.
-PASSES = (70, 45, 20, 0)
+# Words of all sets in a block; a task compares one block with another.
+BLOCK_WORDS = 500_000
 
 
 def letter_words(text: Column) -> Column:
@@ -16,18 +20,40 @@ def letter_words(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"(\p{L}+)"))))
 
 
-def _rarest_first(sets: DataFrame, counts: DataFrame) -> DataFrame:
-    """``words`` and ``ordered``: the same words, those in the fewest known sets first."""
-    words = sets.select("words", F.explode("words").alias("word")).join(counts, "word", "left")
-    place = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")
-    return words.groupBy("words").agg(F.array_sort(F.collect_list(place)).alias("o")).select("words", F.col("o.word").alias("ordered"))
+def _blocks(sets: DataFrame, least: int = 1) -> int:
+    """Blocks that ``sets`` are dealt into, so that each holds about ``BLOCK_WORDS`` words at most."""
+    words = sets.agg(F.sum(F.size("words"))).first()[0] or 0
+    return max(least, math.ceil(words / BLOCK_WORDS))
+
 
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("words"), F.lit(blocks)).cast("int")
 
-def _prefixes(sets: DataFrame, least: int) -> DataFrame:
-    """One row per word that two sets of at least this similarity cannot both lack."""
-    size = F.size("ordered")
-    length = size - F.greatest(F.ceil(size * least / 100), F.lit(1)) + 1
-    return sets.select("words", F.explode(F.slice("ordered", F.lit(1), length.cast("int"))).alias("word"))
+
+def _closest(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """For each asked set the most similar other known set of one block; ties go to the smallest ``place``.
+
+    The known sets that hold a word are listed once per word, so an asked set counts its common words with all of
+    them by its own lists.
+    """
+    rows = []
+    if len(asked) and len(known):
+        known = known.sort_values("place")
+        sizes = known["words"].map(len).to_numpy()
+        codes, vocabulary = pd.factorize(np.concatenate(known["words"].tolist()))
+        owners = np.repeat(np.arange(len(known)), sizes)[np.argsort(codes, kind="stable")]
+        holders = dict(zip(vocabulary, np.split(owners, np.cumsum(np.bincount(codes))[:-1]), strict=True))
+        places, block = known["place"].to_numpy(), known["known_block"].iat[0]
+        for words in asked["words"]:
+            held = [holders[w] for w in words if w in holders]
+            if held:
+                common = np.bincount(np.concatenate(held), minlength=len(known))
+                union = len(words) + sizes - common
+                similarity = np.where(common == union, 0, common / union)  # an equal set is not another one
+                best = similarity.argmax()
+                if similarity[best] > 0:
+                    rows.append((words, similarity[best], block, places[best]))
+    return pd.DataFrame(rows, columns=["words", "similarity", "known_block", "place"])
 
 
 def closest_sets(asked: DataFrame, known: DataFrame) -> DataFrame:
@@ -37,28 +63,24 @@ def closest_sets(asked: DataFrame, known: DataFrame) -> DataFrame:
     the greatest ``value`` is taken.  Returns ``words``, ``similarity`` and ``value``; sets that share no word with
     another known set are left out.
 
-    Sets of some similarity share one of their rarest words, so the first pass joins on few, rare words.  What finds
-    a set as similar as the pass promises is settled; only the rest goes on to a pass with more words.
+    Both sides are dealt into blocks, and each two blocks are compared in one task.  A pair costs a few additions and
+    is never a row, so words that stand in most sets need no special care and memory is bounded by the blocks.
     """
-    counts = cut_lineage(known.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")))
-    values = known.select(F.col("words").alias("other"), "value")
-    left, known = cut_lineage(_rarest_first(asked, counts)), cut_lineage(_rarest_first(known, counts))
-    found = []
-    for least in PASSES:
-        pairs = _prefixes(left, least).join(_prefixes(known, least).withColumnRenamed("words", "other"), "word")
-        a, b = F.size("words"), F.size("other")
-        pairs = pairs.filter((F.col("words") != F.col("other")) & (100 * F.least(a, b) >= least * F.greatest(a, b)))
-        common = F.size(F.array_intersect("words", "other"))
-        pairs = pairs.select("words", "other", (common / (a + b - common)).alias("similarity")).filter(F.col("similarity") * 100 >= least)
-        # Sets with a lower similarity are dropped before their values are looked up.
-        top = pairs.groupBy("words").agg(F.max("similarity").alias("similarity"))
-        best = cut_lineage(pairs.distinct().join(top, ["words", "similarity"]).join(values, "other"))
-        best = best.groupBy("words", "similarity").agg(F.max("value").alias("value"))
-        found.append(best)
-        left = cut_lineage(left.join(best, "words", "left_anti"))
-        if left.isEmpty():
-            break
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    asked = cut_lineage(asked.select("words"))
+    known_blocks, asked_blocks = _blocks(known), _blocks(asked, 2 * asked.sparkSession.sparkContext.defaultParallelism)
+    order = Window.partitionBy("known_block").orderBy(F.col("value").desc())
+    known = known.select("words", "value", _block(known_blocks).alias("known_block"))
+    known = cut_lineage(known.withColumn("place", F.row_number().over(order)))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    left = asked.select("words", _block(asked_blocks).alias("asked_block"), every(known_blocks).alias("known_block"))
+    right = known.select("words", "place", "known_block", every(asked_blocks).alias("asked_block"))
+    pair, tasks = ["asked_block", "known_block"], asked_blocks * known_blocks
+    near = left.repartition(tasks, *pair).groupBy(*pair).cogroup(right.repartition(tasks, *pair).groupBy(*pair)).applyInPandas(
+        _closest, "words array<string>, similarity double, known_block int, place int"
+    )
+    found = cut_lineage(near).join(known.select("known_block", "place", "value"), ["known_block", "place"])
+    best = found.groupBy("words").agg(F.max(F.struct("similarity", "value")).alias("best"))
+    return best.select("words", "best.similarity", "best.value")

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from noticeflow.operators import similar
 from noticeflow.operators.similar import closest_sets
 
 
-def test_equals_comparing_all_pairs(spark):
+@pytest.mark.parametrize("block_words", [similar.BLOCK_WORDS, 300])
+def test_equals_comparing_all_pairs(spark, monkeypatch, block_words):
+    monkeypatch.setattr(similar, "BLOCK_WORDS", block_words)
     rng = random.Random(3)
     # Made-up words; the first ones stand in nearly every set.
     words = [f"w{i:02d}" for i in range(60)]
@@ -31,3 +36,20 @@ def test_no_known_sets(spark):
     asked = spark.createDataFrame([(["a"],)], "words array<string>")
     known = spark.createDataFrame([], "words array<string>, value struct<v: long>")
     assert closest_sets(asked, known).count() == 0
+
+
+def test_common_words_make_no_row_per_pair(spark, monkeypatch):
+    # Made-up sets: two of three words are in all of them, so every set is equally similar to every other one.
+    asked = spark.range(400).selectExpr("array('all', 'every', concat('x', id)) AS words")
+    known = spark.range(300).selectExpr("array('all', 'every', concat('y', id)) AS words", "struct(id AS v) AS value")
+    kept, cut = [], similar.cut_lineage
+
+    def counted(df):
+        out = cut(df)
+        kept.append(out.count())
+        return out
+
+    monkeypatch.setattr(similar, "cut_lineage", counted)
+    rows = closest_sets(asked, known).collect()
+    assert len(rows) == 400 and {(r.similarity, r.value.v) for r in rows} == {(0.5, 299)}
+    assert max(kept) == 400
