@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from noticeflow.operators.merge import OVERWRITE, merge
 from noticeflow.functions import global_id
 from noticeflow.operators.normalize import latest_fetch, latest_order, normalize_bids, to_notices
-from noticeflow.runtime import cut_lineage
+from noticeflow.runtime import stored
 from noticeflow.source import Source
 from noticeflow.sources.export import TIMESTAMP_FORMAT
 from noticeflow.sources.payloads import PAYLOAD_SCHEMA
@@ -75,14 +75,14 @@ def upsert_payload_batch(
         first.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target_dir)
     table = spark.read.parquet(target_dir)
 
-    loaded = latest.select(global_id(source.key, F.col("BidID")).alias("global_notice_id"), applied.alias(APPLIED))
-    rows = to_notices(normalize_bids(latest, source), source, now).join(loaded, "global_notice_id")
-    rows = cut_lineage(rows.withColumn(BUCKET, _bucket(buckets)))
-    # At most one value per bucket; the filter prunes the other partitions from every scan.
-    current = table.filter(F.col(BUCKET).isin([r[0] for r in rows.select(BUCKET).distinct().collect()]))
+    keys = batch.select(global_id(source.key, F.col("BidID")).alias("global_notice_id")).filter("global_notice_id IS NOT NULL")
+    # At most one value per bucket; the filter prunes the other partitions from the scan.
+    current = table.filter(F.col(BUCKET).isin([r[0] for r in keys.select(_bucket(buckets)).distinct().collect()]))
     before = current.select("global_notice_id", F.col(APPLIED).alias("_before"))
-    newer = rows.join(before, "global_notice_id", "left").filter(F.col("_before").isNull() | (F.col(APPLIED) > F.col("_before"))).drop("_before")
-    newer = cut_lineage(newer)
+    rows = to_notices(normalize_bids(latest.withColumn(APPLIED, applied), source, [APPLIED]), source, now, [APPLIED])
+    rows = rows.filter("global_notice_id IS NOT NULL").join(before, "global_notice_id", "left")
+    newer = rows.filter(F.col("_before").isNull() | (F.col(APPLIED) > F.col("_before"))).drop("_before")
+    newer = stored(newer.withColumn(BUCKET, _bucket(buckets)))
     touched = [r[0] for r in newer.select(BUCKET).distinct().collect()]
     if not touched:
         return
@@ -93,8 +93,8 @@ def upsert_payload_batch(
         policies={c: OVERWRITE for c in [*INGEST_UPDATE_COLUMNS, APPLIED]},
         stamps={"modified_on": F.lit(now).cast("timestamp")},
     )
-    # The partitions are read before they are overwritten.
-    merged = cut_lineage(merged.repartition(BUCKET))
+    # A dynamic overwrite moves its partitions into place after all of them are written, so it may read what it replaces.
+    merged = merged.repartition(BUCKET)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target_dir)
 
 
