@@ -36,7 +36,7 @@ from noticeflow.operators.normalize import to_notices
 from noticeflow.operators.ordering import first_per_key
 from noticeflow.operators.repair import clear_leaked_urls, mark_purge, rewrite_keys, uuid_ids_of
 from noticeflow.operators.upserts import number_missing_ids, upsert_notices
-from noticeflow.runtime import cut_lineage, work_path
+from noticeflow.runtime import stored, work_path
 from noticeflow.sources.files import bid_files_only, new_objects, scan_files, skipped_folders, store_files
 from noticeflow.sources.tables import append_table, write_table
 
@@ -85,25 +85,25 @@ def load_staging_run(
     # Step 3: notice rows of every collected bid folder with a record.
     files = table(spark, data_dir, "bid_files", "path", "length", "content")
     records = first_per_key(folder_records(spark, data_dir), ["bid_id"], ["folder"])
-    batch = to_notices(records, src, now)
+    batch = stored(to_notices(records, src, now))
     new_notices = upsert_notices(notices, batch, now)
 
     # Step 4: store the collected files; only new objects are written.
     collected = bid_files_only(files).withColumn("target_path", target_path(src.store_prefix))
     store = table(spark, data_dir, "blob_store")
-    status = cut_lineage(store_files(collected, store, overwrite=False))
+    status = stored(store_files(collected, store, overwrite=False))
     added_objects = new_objects(status, collected, ts).select(*store.columns)
 
     # Steps 5-6: document rows upserted on store path; leaked upstream URLs flagged, then blanked.
-    doc_rows = collected_docs(spark, data_dir, now).withColumn("batch_order", F.col("path")).drop("path")
+    doc_rows = stored(collected_docs(spark, data_dir, now).withColumn("batch_order", F.col("path")).drop("path"))
     upserted, rejected = upsert_docs_by_path(docs, doc_rows, now)
     leaked = F.coalesce((F.col("source_name") == src.name) & F.col("blob_url").contains(src.upstream_marker), F.lit(False))
     new_docs = clear_leaked_urls(upserted.withColumn("leaked", leaked), src.name, src.upstream_marker, now)
 
     # Step 7: what is written is counted while it is written; only duplicates need the table again.
     uuid = F.coalesce(is_uuid(F.col("notice_id")), F.lit(False))
-    numbered_notices = number_missing_ids(cut_lineage(new_notices), ["global_notice_id"])
-    numbered_docs = number_missing_ids(cut_lineage(new_docs), ["global_notice_id", "file_name"])
+    numbered_notices = number_missing_ids(stored(new_notices), ["global_notice_id"])
+    numbered_docs = number_missing_ids(stored(new_docs), ["global_notice_id", "file_name"])
     written = write_counted(numbered_notices, f"{out}/notices_staging", {"uuid_notice_ids": uuid, "staged_notices": None})
     written |= write_counted(numbered_docs, f"{out}/notice_files_staging", {"leaked_urls_cleared": F.col("leaked"), "staged_docs": None}, drop="leaked")
     append_table(added_objects, f"{out}/blob_store_added")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from noticeflow.jobs.common import table
+from noticeflow.jobs.runs import load_staging_run
 from noticeflow.jobs.tables import clone_staging_table
 from noticeflow.plans.collect import collect_run
 from noticeflow.source import STATE_FINANCE
@@ -39,3 +40,9 @@ def test_collection_run_writes_every_output(spark, data_root, tmp_path):
     paths = [r.p for r in per_bid.select(F.col("_metadata.file_path").alias("p")).collect()]
     folders = {p.split("bid_id=")[1].split("/")[0] for p in paths}
     assert len(folders) == bids
+
+
+def test_staging_counts_do_not_build_the_batches_again(spark, data_root, tmp_path):
+    counts = load_staging_run(spark, f"{data_root}/sf0.001", out_dir=str(tmp_path / "out"))
+    assert not [path for path in counts.inputFiles() if "portal_bids" in path]
+    assert {r.metric: r.value for r in counts.collect()}["docs_upserted"] > 0
