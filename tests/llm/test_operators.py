@@ -78,6 +78,14 @@ def test_encoding_equals_the_library_and_decodes(spark):
         assert own.decode(ids) == text
 
 
+def test_a_word_is_remembered_once():
+    own = bpe.TokenAutomaton.from_file(vocabulary_file())
+    text = " ".join(a + b + c for a in "bcdfghjklm" for b in "aeiou" for c in "npqrstvwxz")
+    ids = own.encode(text)
+    assert len(own.words) + len(own.pieces) + len(own.pieces_before) == 500
+    assert own.encode(text) == ids and own.decode(ids) == text
+
+
 def test_context_limits_match_plain_sums(spark):
     lengths = [0, 3, 3, 5, 2000, 2000, 5000]
     histogram = spark.createDataFrame([(n, lengths.count(n)) for n in set(lengths)], "n_tokens long, n_docs long")
