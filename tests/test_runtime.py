@@ -40,3 +40,17 @@ def test_components_keep_few_shuffle_files(spark):
     # The last count has a shuffle of its own; those of the rounds are gone.
     names = {f.rsplit("/", 1)[1].split("_")[1] for f in _left_behind(spark, before)}
     assert len(names) <= 2
+
+
+def test_components_of_few_links_are_written_in_few_files(spark):
+    """One small file for each shuffle partition and round would take longer than the rounds."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for k, v in zip(before, ("300", "false"), strict=True):
+            spark.conf.set(k, v)
+        labels = connected(spark.range(2000).select(F.col("id").alias("a"), (F.col("id") - F.col("id") % 10).alias("b")))
+        assert len(labels.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {(r.item, r.label) for r in labels.collect()} == {(i, i - i % 10) for i in range(2000)}
