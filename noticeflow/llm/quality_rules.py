Quality rules (op7_quality_rules): count groups of words before single words

Symptom: Finding the common words of each language shuffled every different word of the corpus, to keep at most 12 for each language.
Evidence: On 51,282 documents (0.10 GB) that step wrote 3.7 million rows, all but a few of them rare words.
Fix: Words are counted by groups of their hashes first. The group of a common word is at least as common, so only words of such groups are counted one by one; the words found are the same. Texts are also split in one step, which makes up for reading them twice.
Effect: at 0.6 GB of input CPU 749 -> 731 s, shuffle 0.26 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.81 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 134 -> 34 MB; at 6 GB of input CPU 5135 -> 4603 s, shuffle 1.83 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 18.09 GB, longest task 77 -> 70 s, peak JVM execution memory of a task 235 -> 67 MB; with hot keys, at 0.6 GB of input CPU 405 -> 401 s, shuffle 0.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.53 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 84 -> 34 MB.

@@ -17,6 +17,9 @@ from noticeflow.runtime import cut_lineage
 # The most common words of a language describe it; each makes up at least this share of all its words.
 COMMON_WORDS, LEAST_SHARE = 12, 0.005
 
+# Words are counted by groups of their hashes first; most groups must be rarer than a common word.
+WORD_GROUPS = 4096
+
 # Texts of fewer words say too little about their distribution, and fail anyway.
 LEAST_WORDS = 50
 
@@ -56,21 +59,28 @@ def _same(windows: Column, placed: Column, neighbour: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.translate(text, _WHITE[1:], " " * 5), " "), "")
+    return F.array_remove(F.split(text, f"[{_WHITE}]+"), "")
 
 
 def common_words(docs: DataFrame) -> dict[str, list[str]]:
     """The most common words of each language, from all documents that name theirs.
 
     Only words of letters count.  A language whose words are all rare, or not parted by spaces, has none.
+
+    The group of a common word is at least as common, so only the words of such groups are counted one by one:
+    a corpus has far too many different words to shuffle them all.
     """
     if "lang" not in docs.columns:
         return {}
     words = docs.filter(F.col("lang").isNotNull()).select("lang", F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.groupBy("lang", "word").count()
-    counts = cut_lineage(counts)
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    often = counts.join(F.broadcast(totals), "lang").filter((F.col("count") >= LEAST_SHARE * F.col("total")) & F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+    words = words.withColumn("group", F.pmod(F.xxhash64("word"), F.lit(WORD_GROUPS)))
+    groups = cut_lineage(words.groupBy("lang", "group").count())
+    totals = groups.groupBy("lang").agg(F.sum("count").alias("total"))
+    is_common = F.col("count") >= LEAST_SHARE * F.col("total")
+    # At most 1 / LEAST_SHARE groups per language.
+    common_groups = groups.join(F.broadcast(totals), "lang").filter(is_common).drop("count")
+    counts = words.join(F.broadcast(common_groups), ["lang", "group"]).groupBy("lang", "word", "total").count()
+    often = counts.filter(is_common & F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
     found: dict[str, list[str]] = {}
     # At most 1 / LEAST_SHARE rows per language.
     for r in sorted(often.collect(), key=lambda r: (-r["count"], r["word"])):

@@ -17,6 +17,7 @@ from noticeflow.llm import (
     bpe, decontamination, language, licenses, near_duplicates, quality_model, quality_rules, secrets, token_counts, toxicity,
 )
 from noticeflow.llm.queries import vocabulary_file
+from noticeflow.runtime import cut_lineage
 
 ODD = [(None, "no id"), (1, None), (2, ""), (3, " \n\t "), (4, "word"), (4, "word"), (5, "é漢🎉 <|endoftext|> it's 12"), (6, "ab" * 50_000)]
 
@@ -189,6 +190,19 @@ def test_rule_counts_match_plain_python(spark):
         assert (r.n_dup_lines, r.n_repeat_words) == (len(lines) - len(set(lines)), len(again))
 
 
+def test_common_words_are_exact_without_storing_every_word(spark, monkeypatch):
+    """Made-up texts: a few common words among thousands that occur once, and words with marks."""
+    stored = []
+    monkeypatch.setattr(quality_rules, "cut_lineage", lambda df: stored.append(cut_lineage(df)) or stored[-1])
+    rows = [(f"the\tof {i}x  and, the\nw{i} \x0b{'a b' if i % 50 else 'q r s'}\r", "en") for i in range(5000)]
+    rows += [("le la", "fr"), ("", "fr"), (None, "fr"), ("the", None), ("1 2", "xx")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    for groups in (1, 64, quality_rules.WORD_GROUPS):
+        monkeypatch.setattr(quality_rules, "WORD_GROUPS", groups)
+        assert quality_rules.common_words(docs) == {"en": ["the", "of", "a", "b"], "fr": ["la", "le"]}
+        assert stored.pop().count() <= 3 * groups
+
+
 def test_clean_texts_of_any_language_are_kept(spark):
     """Made-up prose: Greek with common words, and a language whose words are all rare."""
     rng = random.Random(8)
