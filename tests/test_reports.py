@@ -8,6 +8,7 @@ import pytest
 
 from noticeflow.functions.documents import extract
 from noticeflow.jobs import files, tables, texts
+from noticeflow.operators.collection import plan_collection
 from noticeflow.operators.downloads import finished_keys
 from noticeflow.sources.payloads import PAYLOAD_SCHEMA
 
@@ -68,6 +69,17 @@ def test_collection_totals(spark, tables_dir, tmp_path):
     assert _read(spark, tmp_path / "totals") == [(3, 2)]
 
 
+def test_collection_is_planned_once_for_result_and_reports(spark, tables_dir, tmp_path, monkeypatch):
+    planned = []
+    monkeypatch.setattr(files, "plan_op", lambda *args: planned.append(plan_collection(*args)) or planned[-1])
+    summary = files.collection_summary(spark, tables_dir, str(tmp_path))
+    assert len(planned) == 1
+    # The stored rows are read back, not joined and grouped again.
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    assert sorted((r.rfx_type, r.n_files, len(r.files)) for r in summary.collect()) == [("RFP", 2, 2), ("Unknown", 1, 1)]
+
+
 def test_store_totals(spark, tables_dir, tmp_path):
     files.reconcile_store(spark, tables_dir, str(tmp_path))
     totals = spark.read.parquet(str(tmp_path / "totals")).first()
