@@ -61,10 +61,9 @@ def collect_run(
     manifest_path = f"{out_dir}/done_keys"
     write_table(manifest, manifest_path)
 
-    pending = plan.join(done_keys.select("key").distinct(), "key", "left_anti")
-    per_bid = (
-        plan.groupBy("bid_id").agg(F.count(F.lit(1)).alias("_planned"))
-        .join(pending.groupBy("bid_id").agg(F.count(F.lit(1)).alias("_pending")), "bid_id", "left")
+    done = done_keys.select("key").distinct().withColumn("_done", F.lit(True))
+    per_bid = plan.join(done, "key", "left").groupBy("bid_id").agg(
+        F.count(F.lit(1)).alias("_planned"), F.count_if(F.col("_done").isNull()).alias("_pending")
     )
     summary = bids.join(per_bid, "bid_id", "left").select(
         "bid_id",

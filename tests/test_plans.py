@@ -61,6 +61,13 @@ def test_plan_shape(spark, data_root, module, name):
     assert not unaggregated_global_windows(plan), name
 
 
+def test_planned_and_pending_downloads_are_counted_together(spark, data_root):
+    df = collection.collect_bids_run(spark, f"{data_root}/sf0.001")
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Generate ") == 1
+    assert df.filter("pending_downloads > attachment_count").count() == 0
+    assert df.filter("pending_downloads < attachment_count").count() > 0
+
+
 def test_checks_catch_bad_plans(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
